@@ -28,6 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def describe(spark: SparkSession, path: str) -> list[int]:
+    """The bytes, file count and last change of a path or glob: enough to notice new contents."""
+    system, location = _resolve(spark, path)
+    size = files = changed = 0
+    for status in system.globStatus(location) or []:
+        contents = system.getContentSummary(status.getPath())
+        size, files = size + contents.getLength(), files + contents.getFileCount()
+        changed = max(changed, status.getModificationTime())
+    return [size, files, changed]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
