@@ -8,7 +8,8 @@ from candlewick.schema import PRICE_FIELDS
 
 # One field and the comma after it: either quoted, with quotes doubled inside, or plain.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_BYTE_ORDER_MARK = "﻿"
+_FILE_ID = r"/file_id=(-?[0-9]+)/[^/]+$"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _fields(line: Column) -> Column:
@@ -23,19 +24,18 @@ def _unquote(field: Column) -> Column:
 
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/file_id=<n>/<name>`` files as text fields, each by its own header.
+    """Read every file under ``folder`` as text fields, each by its own header.
 
     Spark's CSV reader applies one header to all files, so this reads lines, takes each file's first
     as its header, and looks the layout up for the others. Large files are split across tasks like
     any text. Headers match in any order and case; absent columns and fields are null, and unknown
-    ones are ignored. ``line_position`` orders the lines of a file.
+    ones are ignored. ``line_position`` orders the lines of a file, and ``file_id`` is the number
+    of the ``file_id=<n>`` folder that it lies in, if any.
     """
     line = F.col("line")
     lines = (
-        spark.read.schema("value STRING, file_id BIGINT")
-        .text(folder, lineSep="\n")
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(
-            "file_id",
             F.col("_metadata.file_path").alias("file"),
             F.struct(
                 F.col("_metadata.file_block_start").alias("split"),
@@ -53,6 +53,7 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
         .agg(names.alias("names"), F.min("line_position").alias("header_position"))
         .select(
             "file",
+            F.regexp_extract("file", _FILE_ID, 1).try_cast("long").alias("file_id"),
             "header_position",
             *((F.array_position("names", name) - 1).alias(f"{name}_at") for name in PRICE_FIELDS),
         )
