@@ -2,21 +2,35 @@
 
 from dataclasses import dataclass
 
+ONE = "1D"
+
+
+def as_number(name: str) -> str:
+    return f"double(`{name}`)"
+
 
 @dataclass(frozen=True)
 class Factor:
-    """A categorical column. Each of its levels gets an indicator and its own ``slopes``."""
+    """A categorical column. Each of its levels gets an indicator and its own ``slopes``.
+
+    The indicator is 1 on the level's rows, unless ``indicator`` names a column with its value.
+    """
 
     column: str
     slopes: tuple[str, ...] = ()
+    indicator: str | None = None
+
+    @property
+    def terms(self) -> list[str]:
+        """SQL for the features that a row has at its own level."""
+        return [as_number(self.indicator) if self.indicator else ONE, *map(as_number, self.slopes)]
 
 
 @dataclass(frozen=True)
 class Design:
     """A label, the numbers with one slope for all rows, and any factors.
 
-    ``Design("y", ("x",), (Factor("k", ("x",)),))`` is the R formula ``y ~ x + k + k:x``. A factor's
-    slopes must be among ``numbers``.
+    ``Design("y", ("x",), (Factor("k", ("x",)),))`` is the R formula ``y ~ x + k + k:x``.
     """
 
     label: str
@@ -27,13 +41,10 @@ class Design:
     def variables(self) -> tuple[str, ...]:
         return (*self.numbers, self.label)
 
-    @property
-    def factor_columns(self) -> tuple[str, ...]:
-        return tuple(factor.column for factor in self.factors)
-
     @property
     def columns(self) -> tuple[str, ...]:
-        return (*self.variables, *self.factor_columns)
+        of_factors = (name for factor in self.factors for name in (factor.column, *factor.slopes))
+        return tuple(dict.fromkeys((*self.variables, *of_factors)))
 
 
 _RANGE = ("high", "low", "close")

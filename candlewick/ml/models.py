@@ -5,18 +5,17 @@ the return model's ``min_daily_return`` equals its label. They describe how the
 ``by_year.walk_forward_forecast`` looks only backward.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick import settings
 from candlewick.ml import design as designs
 from candlewick.ml import features, split
 from candlewick.ml.design import Design
 from candlewick.ml.effects import EffectsModel, fit_effects
-from candlewick.ml.encoding import Encoding
+from candlewick.ml.encoding import Encoding, scale_design
 from candlewick.ml.evaluation import regression_metrics, with_rounded_prediction
 from candlewick.ml.solver import ElasticNet
 from candlewick.operators.filters import complete_rows
@@ -33,23 +32,36 @@ Model = LinearRegressionModel | EffectsModel
 
 @dataclass(frozen=True)
 class Regression:
-    """A model, and its input rows with ``subset``, ``features``, ``label`` and ``prediction``."""
+    """A model, and its input rows with ``subset``, ``label`` and ``prediction``.
+
+    ``designs`` names the feature vectors that the rows hold as separate columns.
+    """
 
     model: Model
     predictions: DataFrame
+    designs: dict[str, Design] = field(default_factory=dict)
 
     @property
     def metrics(self) -> DataFrame:
         """The RMSE and R² of each subset: ``all``, or ``train`` and ``test``."""
         return regression_metrics(self.predictions, "subset")
 
+    def with_features(self) -> DataFrame:
+        """The predictions with the ``features`` vector, and ``old_features`` if it was scaled."""
+        if not self.designs:
+            return self.predictions
+        encoding = Encoding.fit(self.predictions.where(_is_training()), self.designs["features"])
+        return encoding.encode(self.predictions, **self.designs)
+
+
+def _is_training() -> Column:
+    return F.col("subset") != split.TEST
 
-def fit_elastic_net(
-    training: DataFrame, net: ElasticNet, solver: str = "auto"
-) -> LinearRegressionModel:
+
+def fit_elastic_net(training: DataFrame, net: ElasticNet) -> LinearRegressionModel:
     """Fit MLlib's linear regression, with an intercept, to ``features`` and ``label``."""
     return LinearRegression(
-        maxIter=net.max_iter, regParam=net.penalty, elasticNetParam=net.l1_share, solver=solver
+        maxIter=net.max_iter, regParam=net.penalty, elasticNetParam=net.l1_share
     ).fit(training)
 
 
@@ -68,6 +80,7 @@ def fit_regression(
 ) -> Regression:
     """Fit a design or an R formula to the bars that have all its columns, and score them.
 
+    A formula goes to MLlib and suits a few thousand levels; a design takes any number of them.
     ``scale`` divides each feature by its standard deviation first. ``holdout`` is the share of
     bars to keep for testing; they take no part in encoding, scaling or fitting. ``bars`` is scanned
     more than once, so it should be a table or a light projection of one.
@@ -77,27 +90,20 @@ def fit_regression(
         if holdout
         else bars.withColumn("subset", F.lit(ALL_ROWS))
     )
-    is_training = F.col("subset") != split.TEST
+    is_training = _is_training()
     if isinstance(design, str):
-        encoded = features.formula_features(marked, design, is_training if holdout else None)
-        encoded = features.scale_features(encoded, is_training) if scale else encoded
-        model = _fit_sparse(encoded.where(is_training), net)
-        return Regression(model, predict(model, encoded))
-
-    rows = complete_rows(marked, design.columns)
-    encoding = Encoding.fit(rows.where(is_training), design)
-    encoded = encoding.vectors(rows, scale)
-    training = encoded.where(is_training)
-    if encoding.width > settings.MODEL_MAX_FEATURES.get(bars.sparkSession) or training.isEmpty():
-        model = fit_effects(training, design, net)
-    else:
-        model = _fit_sparse(training, net)
-    return Regression(model, predict(model, encoded))
-
+        rows = features.formula_features(marked, design, is_training if holdout else None)
+        rows = features.scale_features(rows, is_training) if scale else rows
+        model = fit_elastic_net(rows.where(is_training), net)
+        return Regression(model, predict(model, rows))
 
-def _fit_sparse(training: DataFrame, net: ElasticNet) -> LinearRegressionModel:
-    """Normal equations would cost every task a dense matrix of the width squared."""
-    return fit_elastic_net(training, net, solver="l-bfgs")
+    rows = complete_rows(marked, design.columns).withColumn("label", F.col(design.label))
+    vectors = {"features": design}
+    if scale:
+        rows, scaled = scale_design(rows, rows.where(is_training), design)
+        vectors = {"old_features": design, "features": scaled}
+    model = fit_effects(rows.where(is_training), vectors["features"], net)
+    return Regression(model, predict(model, rows), vectors)
 
 
 def model_returns(
@@ -124,8 +130,5 @@ def model_open_from_range(prices: DataFrame) -> Regression:
     """Explain the open from high, low and close alone, and round the predictions to cents."""
     design = designs.OPEN_FROM_RANGE
     rows = features.assemble_features(prices, design.numbers, design.label)
-    if rows.isEmpty():
-        model = fit_effects(rows, design, OPEN_FROM_RANGE_NET)
-    else:
-        model = fit_elastic_net(rows, OPEN_FROM_RANGE_NET)
+    model = EffectsModel() if rows.isEmpty() else fit_elastic_net(rows, OPEN_FROM_RANGE_NET)
     return Regression(model, predict(model, rows.withColumn("subset", F.lit(ALL_ROWS)), decimals=2))

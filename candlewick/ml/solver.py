@@ -118,3 +118,62 @@ class Moments(NamedTuple):
         scaled = lines.slopes * self.spreads[:, :-1]
         penalty = lasso * abs(scaled).sum(axis=1) + ridge * (scaled**2).sum(axis=1) / 2
         return self.mean_squared_error(lines) / 2 + penalty
+
+
+def _spread(mean_square: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """A standard deviation from raw moments; what rounding alone could have left counts as 0."""
+    variance = mean_square - mean**2
+    return np.sqrt(np.where(variance > 1e-12 * mean_square, variance, 0))
+
+
+class Products(NamedTuple):
+    """For a batch of a factor's levels, the summed products of each two terms over all rows' count.
+
+    The terms are the constant 1, the features with shared slopes, the level's ``own`` features
+    with its indicator first, and the target.
+    """
+
+    matrices: np.ndarray
+    own: int
+
+    @classmethod
+    def of(cls, triangles: np.ndarray, own: int, row_count: float) -> "Products":
+        """From one upper triangle of sums per level, in row order."""
+        size = int(np.sqrt(2 * triangles.shape[1]))
+        rows, columns = np.triu_indices(size)
+        matrices = np.empty((len(triangles), size, size))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = triangles / row_count
+        return cls(matrices, own)
+
+    @property
+    def _parts(self) -> tuple[slice, slice]:
+        return slice(0, -1 - self.own), slice(-1 - self.own, -1)
+
+    @property
+    def target_spread(self) -> np.ndarray:
+        return _spread(self.matrices[:, -1, -1], self.matrices[:, 0, -1])
+
+    def fit_own(self, coefficients: np.ndarray, has_indicator: np.ndarray, weights) -> np.ndarray:
+        """Each level's best effects, given the intercept and the shared slopes."""
+        shared, own = self._parts
+        gram = self.matrices[:, own, own]
+        target = self.matrices[:, own, -1] - self.matrices[:, own, shared] @ coefficients
+        # A level's feature is 0 on all other rows, and its spread is taken over all rows.
+        spread = _spread(np.einsum("gii->gi", gram), self.matrices[:, 0, own])
+        spread[:, 0] *= has_indicator
+        return minimise(gram, target, spread, *weights)
+
+    def explained(self, effects: np.ndarray) -> np.ndarray:
+        """How much of each shared term's product with the target these effects account for."""
+        shared, own = self._parts
+        return np.einsum("gij,gj->i", self.matrices[:, shared, own], effects)
+
+    def fit_shared(self, explained: np.ndarray, weights) -> np.ndarray:
+        """The best intercept and shared slopes, given what the levels' effects explain."""
+        shared, _ = self._parts
+        total = self.matrices.sum(axis=0)
+        gram, rest = total[shared, shared], total[shared, -1] - explained
+        means, spread = gram[0, 1:], _spread(gram.diagonal()[1:], gram[0, 1:])
+        centred = gram[1:, 1:] - np.outer(means, means), rest[1:] - means * rest[0]
+        [slopes] = minimise(*(part[None] for part in (*centred, spread)), *weights)
+        return np.array([rest[0] - means @ slopes, *slopes])

@@ -1,5 +1,8 @@
 """Joining a large, skewed table to a lookup table of any size."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +15,37 @@ UNKNOWN = "not value"
 _ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured, uncompressed size is within the broadcast limit."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= settings.BROADCAST_MAX_BYTES.get(table.sparkSession)
+@dataclass(frozen=True)
+class Lookup:
+    """A table that is unique on ``key``. Its size is measured once, however often it is joined."""
 
+    table: DataFrame
+    key: str
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, skewed: bool = True) -> DataFrame:
-    """Add the columns of ``table``, which is unique on ``key``; nulls where it has no match.
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the table's uncompressed size is within the broadcast limit."""
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        return size <= settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
 
-    A null key matches a null key. A small table is broadcast. With a large one both sides are
-    shuffled, and the rows of hot keys are salted over many tasks; pass ``skewed=False`` to skip
-    the search for hot keys when ``rows`` cannot have any.
-    """
-    same = [F.col(key).eqNullSafe(F.col("_table_key"))]
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    elif skewed and (hot := find_hot_keys(rows, key)):
-        salts = F.when(hot.matches(), hot.pieces).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
-        table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        same.append(F.col("_salt") == F.col("_table_salt"))
-    joined = rows.join(table.withColumnRenamed(key, "_table_key"), same, "left")
-    return joined.drop("_table_key", "_salt", "_table_salt")
+    def onto(self, rows: DataFrame, skewed: bool = True) -> DataFrame:
+        """Add the table's columns to ``rows``; nulls where it has no match. Null matches null.
+
+        A small table is broadcast. With a large one both sides are shuffled, and the rows of hot
+        keys are salted over many tasks. ``skewed=False`` skips the search for hot keys, for rows
+        that cannot have any.
+        """
+        table, same = self.table, [F.col(self.key).eqNullSafe(F.col("_table_key"))]
+        if self.fits_broadcast:
+            table = F.broadcast(table)
+        elif skewed and (hot := find_hot_keys(rows, self.key)):
+            salts = F.when(hot.matches(), hot.pieces).otherwise(1)
+            rows = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+            table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            same.append(F.col("_salt") == F.col("_table_salt"))
+        joined = rows.join(table.withColumnRenamed(self.key, "_table_key"), same, "left")
+        return joined.drop("_table_key", "_salt", "_table_salt")
 
 
 def with_company_field(
@@ -52,7 +62,8 @@ def with_company_field(
     default.
     """
     known = companies.where(F.col("ticker").isNotNull()).select("ticker", F.col(field).alias(name))
-    return lookup(rows, known, "ticker", skewed).withColumn(name, F.coalesce(name, F.lit(default)))
+    joined = Lookup(known, "ticker").onto(rows, skewed)
+    return joined.withColumn(name, F.coalesce(name, F.lit(default)))
 
 
 def describe_tickers(

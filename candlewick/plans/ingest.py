@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import quality
 from candlewick.operators.filters import complete_rows
-from candlewick.operators.lookup import lookup
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.prices import latest_per_key, type_prices
 from candlewick.operators.trades import bars_from_trades, usable_trades
 from candlewick.plans.exports import export_parquet
@@ -53,7 +53,7 @@ def backfill_from_files(table: StoredTable, folder: str, deliveries: DataFrame)
     """
     lines = type_prices(read_price_files(table.spark, folder))
     usable = complete_rows(lines, [*BAR_KEY, "open", "close"])
-    dated = lookup(usable, deliveries.select("file_id", "delivered_at"), "file_id")
+    dated = Lookup(deliveries.select("file_id", "delivered_at"), "file_id").onto(usable)
     recency = "delivered_at", "file_id", "line_position"
     offered = latest_per_key(dated, BAR_KEY, recency, [*FIGURES, "file_id"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators import versions
-from candlewick.operators.lookup import lookup
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.returns import return_history, with_daily_return
 from candlewick.sources.scratch import materialize
 from candlewick.sources.stored_table import StoredTable
@@ -44,7 +44,7 @@ def refresh_history(table: StoredTable, new_prices: DataFrame) -> None:
 
     def recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
         changed = new.select("ticker", F.lit(True).alias("_changed")).distinct()
-        marked = lookup(stored, changed, "ticker")
+        marked = Lookup(changed, "ticker").onto(stored)
         earlier = marked.where("_changed").join(new.select("bar_id"), "bar_id", "left_anti")
         bars = materialize(earlier.select(*_HISTORY_INPUTS).unionByName(new))
         unchanged = marked.where(F.col("_changed").isNull()).drop("_changed")

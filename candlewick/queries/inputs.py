@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators.filters import complete_rows
 from candlewick.operators.prices import current_bars, type_prices
 from candlewick.operators.returns import daily_returns, return_history, with_daily_return
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_spread, read_table
 
 # The stocks that get their own pivot columns, and the share family that is followed closely.
 WATCHLIST = ("KELMQ", "NUVIQ", "TARQO", "VEXQO", "ZORVA")
@@ -16,6 +16,11 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_bars")
 
 
+def spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bars for work that is heavy per row."""
+    return read_spread(spark, data_dir, "price_bars", "bar_id")
+
+
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "companies")
 

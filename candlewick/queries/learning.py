@@ -17,6 +17,7 @@ from candlewick.ml.design import (
 from candlewick.ml.effects import fit_effects
 from candlewick.ml.encoding import Encoding
 from candlewick.operators.filters import complete_rows, keep_where
+from candlewick.operators.prices import type_prices
 from candlewick.plans.regression_job import HOLDOUT
 from candlewick.queries import inputs
 from candlewick.schema import BAR_COLUMNS
@@ -34,6 +35,11 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.prices(spark, data_dir).select(*BAR_COLUMNS)
 
 
+def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bars, parsed once for a model that passes over them several times."""
+    return materialize(type_prices(inputs.spread_bars(spark, data_dir)).select(*BAR_COLUMNS))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.history(spark, data_dir))
 
@@ -49,16 +55,13 @@ def _reported(name: str, regression: models.Regression) -> DataFrame:
 
 def _encoded(bars: DataFrame, design: Design) -> DataFrame:
     rows = complete_rows(bars, design.columns)
-    return (
-        Encoding.fit(rows, design)
-        .sparse(rows)
-        .select(
-            "bar_id",
-            "label",
-            F.col("features.size").alias("feature_count"),
-            F.col("features.indices").alias("positions"),
-            F.col("features.values").alias("feature_values"),
-        )
+    encoded = Encoding.fit(rows, design).encode(rows, features=design)
+    return encoded.select(
+        "bar_id",
+        F.col(design.label).alias("label"),
+        F.col("features.size").alias("feature_count"),
+        F.col("features.indices").alias("positions"),
+        F.col("features.values").alias("feature_values"),
     )
 
 
@@ -168,7 +171,7 @@ def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_price_model_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model on features scaled to unit spread."""
-    regression = models.model_open_price(_prices(spark, data_dir), scale=True)
+    regression = models.model_open_price(_stored_prices(spark, data_dir), scale=True)
     return _reported("scaled open model", regression).select(*_SCORED)
 
 
@@ -180,21 +183,21 @@ def open_price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_price_model_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model with a separate effect for each date and each volume."""
-    prices = materialize(_prices(spark, data_dir))
+    prices = _stored_prices(spark, data_dir)
     regression = models.model_open_price(prices, design=OPEN_PRICE_CATEGORICAL)
     return _reported("categorical open model", regression).select(*_SCORED)
 
 
 def open_from_range_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open as explained by high, low and close alone, also rounded to cents."""
-    regression = models.model_open_from_range(materialize(_prices(spark, data_dir).drop("volume")))
+    regression = models.model_open_from_range(_stored_prices(spark, data_dir))
     return _reported("range model", regression).select(*_SCORED, "prediction_round")
 
 
 def open_price_ticker_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each ticker adds to the market-wide intercept and slopes of the opening-price model."""
+    """The tickers that depart from the opening-price model's shared line, and by how much."""
     rows = complete_rows(_prices(spark, data_dir), OPEN_PRICE.columns)
     [(factor, effects)] = fit_effects(rows, OPEN_PRICE, models.OPEN_PRICE_NET).effects.items()
     names = "intercept", *(f"{name}_slope" for name in factor.slopes)
-    shifts = (F.col("effect")[slot].alias(f"{name}_shift") for slot, name in enumerate(names))
-    return effects.select("ticker", *shifts)
+    shifts = (F.col("ticker_effect")[slot].alias(f"{n}_shift") for slot, n in enumerate(names))
+    return effects.table.select("ticker", *shifts)

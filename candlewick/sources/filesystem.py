@@ -1,10 +1,17 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    size: int
+    files: int
+    changed_at: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,7 +35,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def describe(spark: SparkSession, path: str) -> list[int]:
+def describe(spark: SparkSession, path: str) -> Contents:
     """The bytes, file count and last change of a path or glob: enough to notice new contents."""
     system, location = _resolve(spark, path)
     size = files = changed = 0
@@ -36,7 +43,7 @@ def describe(spark: SparkSession, path: str) -> list[int]:
         contents = system.getContentSummary(status.getPath())
         size, files = size + contents.getLength(), files + contents.getFileCount()
         changed = max(changed, status.getModificationTime())
-    return [size, files, changed]
+    return Contents(size, files, changed)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

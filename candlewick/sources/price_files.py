@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators.lookup import lookup
+from candlewick.operators.lookup import Lookup
 from candlewick.schema import PRICE_FIELDS
+from candlewick.sources.scratch import materialize
 
 # One field and the comma after it: either quoted, with quotes doubled inside, or plain.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -59,7 +60,8 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return (
-        lookup(lines, layouts, "file")
+        Lookup(materialize(layouts), "file")
+        .onto(lines)
         .where(F.col("line_position") != F.col("header_position"))
         .withColumn("fields", _fields(line))
         .select(

@@ -2,6 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.sources import filesystem
+
+_MEGABYTE = 1024 * 1024
+
+# By default Spark makes no file split smaller than this.
+_SMALLEST_SPLIT = 4 * _MEGABYTE
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -9,3 +16,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
+    """As ``read_table``, but a table too small to give every core a split is dealt out evenly.
+
+    A few megabytes of Parquet can hold enough text to keep one task parsing for seconds. Larger
+    tables are never shuffled here.
+    """
+    rows = read_table(spark, data_dir, name)
+    size = filesystem.describe(spark, table_path(data_dir, name)).size
+    cores = spark.sparkContext.defaultParallelism
+    if not 2 * _MEGABYTE <= size < cores * _SMALLEST_SPLIT / 2:
+        return rows
+    return rows.repartition(min(cores, 1 + size // _MEGABYTE), unique_key)
