@@ -9,11 +9,35 @@ def percent_change(start: Column, end: Column) -> Column:
     return F.try_divide(end - start, start) * 100
 
 
-def exact_sum(name: str) -> Column:
-    """The sum of a whole-number column as a 38-digit decimal, whatever the order of its rows."""
+def round_half_away(value: Column, decimals: int) -> Column:
+    """``F.round``, which rounds a double's shortest decimal form, so 1.005 gives 1.01.
+
+    Writing that form out is slow, and matters only next to a half. Elsewhere arithmetic agrees.
+    """
+    if not 0 <= decimals <= 15:
+        return F.round(value, decimals)
+    shifted = value * 10.0**decimals
+    clear = (F.abs(shifted) < 1e9) & (F.abs(shifted - F.rint(shifted)) < 0.49999)
+    return F.when(clear, F.rint(shifted) / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+
+
+def decimal_sum(name: str) -> Column:
+    """The exact sum of a whole-number column as one aggregate, for use over a window."""
     return F.sum(F.col(name).cast("decimal(28, 0)"))
 
 
+def exact_sum(name: str) -> Column:
+    """The exact sum of a 64-bit column as a decimal, whatever the order of its rows.
+
+    Adding decimals row by row is slow. So the values' 16-bit parts are added as longs, which
+    cannot overflow below 10**14 rows, and are put together once per group.
+    """
+    parts = {shift: f"shiftright(bigint(`{name}`), {shift}) & 65535" for shift in (0, 16, 32)}
+    parts[48] = f"shiftright(bigint(`{name}`), 48)"
+    sums = (f"CAST(sum({part}) AS DECIMAL(19, 0)) * {2**shift}BD" for shift, part in parts.items())
+    return F.expr(" + ".join(sums))
+
+
 def whole_sum(name: str) -> Column:
     """The sum of a whole-number column; null if it needs more than 64 bits."""
     return exact_sum(name).try_cast("long")

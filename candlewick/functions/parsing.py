@@ -13,29 +13,38 @@ _DAY = r"\A *(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|\z)"
 _LONG_FRACTION = r"([1-9][0-9]*+\.[0-9]{18}|\.0*+[0-9]{19})[0-9]+"
 
 
-def _price_sql(text: str) -> str:
-    # Text that starts with a digit and still parses with an exponent appended is a plain decimal,
-    # and a short one is finite. Nearly every price takes this path, at half the cost of a regex.
-    plain = f"""CASE WHEN {text} >= '0' AND octet_length({text}) < 300
-                     THEN try_cast({text} || 'e0' AS DOUBLE) END"""
+def _plain_number(text: str) -> str:
+    """SQL that reads most numbers at half the cost of a regex, and gives null for the rest.
+
+    Text that starts with a sign, point or digit and still parses with an exponent appended is a
+    plain decimal, and a short one is finite.
+    """
+    return f"""CASE WHEN {text} >= '+' AND {text} < ':' AND octet_length({text}) < 300
+                    THEN try_cast({text} || 'e0' AS DOUBLE) END"""
+
+
+def _any_number(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    general = f"""CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('Infinity')
-                       THEN {value} END"""
-    return f"coalesce({plain}, {general})"
+    return f"""CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('Infinity')
+                    THEN {value} END"""
 
 
 def parse_price(name: str) -> Column:
     """A finite decimal number with optional sign, point and exponent, as a double."""
-    return F.expr(f"{_price_sql(f'`{name}`')} AS `{name}`")
+    text = f"`{name}`"
+    return F.expr(f"coalesce({_plain_number(text)}, {_any_number(text)}) AS {text}")
+
+
+def parse_if_number(name: str) -> Column:
+    """As ``parse_price``, for columns that may hold few numbers: a cast that fails is slow."""
+    return F.expr(f"{_any_number(f'`{name}`')} AS `{name}`")
 
 
 def parse_statistic(name: str) -> Column:
     """A computed double from an export. Unlike a price, it may have overflowed."""
     text = f"`{name}`"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_NUMBER}' OR {text} IN ('Infinity', '-Infinity')
-                 THEN try_cast({text} AS DOUBLE) END AS {text}"""
-    )
+    infinite = f"CASE WHEN {text} IN ('Infinity', '-Infinity') THEN double({text}) END"
+    return F.expr(f"coalesce({_plain_number(text)}, {_any_number(text)}, {infinite}) AS {text}")
 
 
 def parse_volume(name: str) -> Column:

@@ -20,6 +20,11 @@ class Factor:
     slopes: tuple[str, ...] = ()
     indicator: str | None = None
 
+    @property
+    def effect(self) -> str:
+        """The name of the column with a level's fitted coefficients."""
+        return f"{self.column}_effect"
+
     @property
     def terms(self) -> list[str]:
         """SQL for the features that a row has at its own level."""

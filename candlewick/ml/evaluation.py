@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.arithmetic import varies
+from candlewick.functions.arithmetic import round_half_away, varies
 
 
 def with_rounded_prediction(predictions: DataFrame, decimals: int = 2) -> DataFrame:
-    return predictions.withColumn("prediction_round", F.round("prediction", decimals))
+    rounded = round_half_away(F.col("prediction"), decimals)
+    return predictions.withColumn("prediction_round", rounded)
 
 
 def residuals(predictions: DataFrame) -> DataFrame:

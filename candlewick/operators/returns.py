@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import periods
-from candlewick.functions.arithmetic import percent_change
+from candlewick.functions.arithmetic import percent_change, round_half_away
 from candlewick.functions.statistics import stats
 from candlewick.operators.filters import filter_ticker, is_one_of
 from candlewick.operators.running import Running, with_running_totals
-from candlewick.schema import HISTORY_COLUMNS, TIE_BREAKERS
+from candlewick.schema import HISTORY_COLUMNS, HISTORY_INPUTS, TIE_BREAKERS
 
 DEFAULT_TICKER_TEXT = "GOOG"
 
@@ -37,7 +37,7 @@ def with_daily_return(prices: DataFrame) -> DataFrame:
 
 def daily_returns(prices: DataFrame, decimals: int = 2) -> DataFrame:
     """Add ``daily_return`` and ``percentage_rounded``, its copy with halves rounded outward."""
-    rounded = F.round("daily_return", decimals)
+    rounded = round_half_away(F.col("daily_return"), decimals)
     return with_daily_return(prices).withColumn("percentage_rounded", rounded)
 
 
@@ -57,7 +57,8 @@ def cumulative_returns(returns: DataFrame) -> DataFrame:
 
 def return_history(returns: DataFrame) -> DataFrame:
     """Each bar with its ranked statistics and cumulative return: the input of the other jobs."""
-    history = with_running_totals(returns, "ticker", BEST_TO_WORST, OLDEST_TO_NEWEST)
+    bars = returns.select(*HISTORY_INPUTS, "daily_return")
+    history = with_running_totals(bars, "ticker", BEST_TO_WORST, OLDEST_TO_NEWEST)
     return history.select(*HISTORY_COLUMNS)
 
 

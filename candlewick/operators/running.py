@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
-from candlewick.functions.arithmetic import exact_sum
+from candlewick.functions.arithmetic import decimal_sum
 from candlewick.operators.skew import HotKeys, find_hot_keys
+from candlewick.sources.scratch import materialize
 
 _SAMPLES_PER_SLICE = 16
 
@@ -48,7 +49,8 @@ def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> Da
     """Add each walk's figures, within each value of ``key``, or over all rows if it is None.
 
     Walks passed together share one shuffle of the ordinary groups. ``rows`` is scanned more than
-    once, so it should be a table or a light projection of one.
+    once and its hot rows are stored, so it should be a projection of a table with no more columns
+    than are needed.
     """
     if key is None:
         whole = rows.withColumn("_whole", F.lit(0))
@@ -61,10 +63,10 @@ def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> Da
     if not hot:
         return ordinary
 
-    hot_rows = sliced = rows.where(hot.matches())
-    for walk, slice_number in zip(walks, _slice_numbers(hot_rows, hot, walks)):
-        earlier = _earlier_slices(hot_rows.withColumn("_slice", slice_number), key, walk)
-        sliced = _across_slices(sliced.withColumn("_slice", slice_number), earlier, key, walk)
+    hot_rows = sliced = materialize(rows.where(hot.matches()))
+    for walk, cuts in zip(walks, _cut_points(hot_rows, hot, walks)):
+        earlier = _earlier_slices(_with_slice(hot_rows, key, walk, cuts), key, walk)
+        sliced = _across_slices(_with_slice(sliced, key, walk, cuts), earlier, key, walk)
     return ordinary.unionByName(sliced)
 
 
@@ -81,7 +83,7 @@ def _is_whole(rows: DataFrame, name: str) -> bool:
 
 
 def _aggregates(rows: DataFrame, value: str) -> dict[str, Column]:
-    total = exact_sum(value) if _is_whole(rows, value) else F.sum(value)
+    total = decimal_sum(value) if _is_whole(rows, value) else F.sum(value)
     return dict(zip(_names("own"), (F.count(value), total, F.max(value), F.min(value))))
 
 
@@ -111,39 +113,35 @@ def _sort_key(rows: DataFrame, key: str, walk: Running) -> Column:
     return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
 
 
-def _slice_numbers(hot_rows: DataFrame, hot: HotKeys, walks: Sequence[Running]) -> list[Column]:
-    """For each walk, an expression that gives a hot row's slice.
+def _cut_points(hot_rows: DataFrame, hot: HotKeys, walks: Sequence[Running]) -> list[list[str]]:
+    """For each walk, the ascending sort keys, as JSON, that cut the hot rows into even slices.
 
-    The cut points come from a sample whose size follows the number of shuffle partitions, not of
-    rows. They enter the plan as constants, so a retried task puts every row in the same slice.
+    They come from a sample whose size follows the number of shuffle partitions, not of rows.
     """
-    sort_keys = [_sort_key(hot_rows, hot.key, walk) for walk in walks]
     fraction = min(1.0, _SAMPLES_PER_SLICE * hot.pieces / hot.rows)
     step = max(1, round(fraction * hot.rows / hot.pieces))
-    sample = hot_rows.sample(fraction, seed=0).select(
-        *(sort_key.alias(f"walk{index}") for index, sort_key in enumerate(sort_keys))
-    )
-
-    def cut_points(name: str) -> Column:
-        cuts = F.filter(F.sort_array(F.collect_list(name)), lambda _, index: index % step == 0)
-        return F.struct(F.size(cuts).alias("size"), F.to_json(cuts).alias("json"))
 
-    found = sample.agg(*map(cut_points, sample.columns)).first()
-    return [
-        _count_at_most(F.from_json(F.lit(cuts.json), ArrayType(field.dataType)), cuts.size, key)
-        for cuts, field, key in zip(found, sample.schema, sort_keys)
-    ]
+    def cuts(walk: Running) -> Column:
+        sample = F.sort_array(F.collect_list(_sort_key(hot_rows, hot.key, walk)))
+        evenly_spaced = F.filter(sample, lambda _, index: (index + 1) % step == 0)
+        return F.transform(evenly_spaced, lambda sort_key: F.to_json(sort_key))
 
+    return list(hot_rows.sample(fraction, seed=0).agg(*map(cuts, walks)).first())
 
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(1, size.bit_length())))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
+def _with_slice(rows: DataFrame, key: str, walk: Running, cuts: list[str]) -> DataFrame:
+    """Add ``_slice``: how many cuts lie at or before the row, by an unrolled binary search.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    The cuts enter the plan as constants, so a retried task puts every row in the same slice.
+    """
+    rows = rows.withColumns({"_sort_key": _sort_key(rows, key, walk), "_slice": F.lit(0)})
+    sort_keys, passed = ArrayType(rows.schema["_sort_key"].dataType), F.col("_slice")
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = cuts[2**bit - 1 :: 2 ** (bit + 1)]
+        midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), sort_keys), passed)
+        beyond = F.when(midpoint <= F.col("_sort_key"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", 2 * passed + beyond)
+    return rows.drop("_sort_key")
 
 
 def _earlier_slices(rows: DataFrame, key: str, walk: Running) -> DataFrame:

@@ -7,11 +7,15 @@ calendar, and a plain window per ticker cannot grow with the number of reported
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlewick.functions import periods
-from candlewick.functions.arithmetic import exact_sum, percent_change, whole_sum
+from candlewick.functions.arithmetic import decimal_sum, percent_change, whole_sum
 from candlewick.functions.statistics import stats
 from candlewick.operators.prices import latest_per_key
 from candlewick.operators.returns import with_daily_return
@@ -60,37 +64,23 @@ def moving_averages(
     A trailing mean is null until that many bars exist. ``smoothed_close`` starts at the first
     close and then gives each new one the weight ``2 / (span + 1)``.
     """
-    closes = (
-        bars.where(F.col("close").isNotNull())
-        .select("ticker", "date", "close")
-        .withColumn("_position", F.row_number().over(_by_date()))
-    )
-    means = {
-        f"average_close_{length}": F.when(
-            F.col("_position") >= length,
-            F.avg("close").over(_by_date().rowsBetween(1 - length, Window.currentRow)),
-        )
-        for length in lengths
-    }
-    return _with_smoothed_close(closes.withColumns(means), 2 / (span + 1)).drop("_position")
+    closes = bars.where(F.col("close").isNotNull()).select("ticker", "date", "close")
+    names = [*(f"average_close_{length}" for length in lengths), "smoothed_close"]
 
+    def average(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        close = series["close"].to_numpy()
+        position = np.arange(len(close))
+        means = [
+            pa.array(np.convolve(close, np.ones(n))[position] / n, mask=position < n - 1)
+            for n in lengths
+        ]
+        smoothed = pd.Series(close).ewm(span=span, adjust=False).mean().to_numpy()
+        return pa.table([*series.columns, *means, smoothed], [*series.column_names, *names])
 
-def _with_smoothed_close(closes: DataFrame, weight: float) -> DataFrame:
-    """Unroll the recursion of the exponential average by doubling, which needs only ``lag``.
-
-    After each step a row holds the weighted sum of twice as many closes. The steps end when the
-    weight of older closes is zero in double precision, so nothing is cut off. All of them reuse
-    one sort.
-    """
-    close, smoothed = F.col("close"), F.col("smoothed_close")
-    own_share = F.when(F.col("_position") == 1, close).otherwise(weight * close)
-    closes = closes.withColumn("smoothed_close", own_share)
-    reach = 1
-    while (decay := (1 - weight) ** reach) > 0:
-        older = F.lag(smoothed, reach, 0.0).over(_by_date())
-        closes = closes.withColumn("smoothed_close", smoothed + decay * older)
-        reach *= 2
-    return closes
+    # Each exponential average depends on the one before, which no window function expresses.
+    schema = StructType([*closes.schema, *(StructField(name, DoubleType()) for name in names)])
+    return closes.groupBy("ticker").applyInArrow(average, schema)
 
 
 def max_drawdown(returns: DataFrame) -> DataFrame:
@@ -116,7 +106,7 @@ def volume_spikes(bars: DataFrame, lookback: int = 20, multiple: int = 3) -> Dat
     baseline = recent.cast("double") / lookback
     spikes = (
         with_daily_return(bars.where(volume >= 0))
-        .withColumn("total", exact_sum("volume").over(_to_date()))
+        .withColumn("total", decimal_sum("volume").over(_to_date()))
         .withColumn("recent", before - F.lag(before, lookback).over(_by_date()))
         .where((recent > 0) & (volume.cast("decimal(20, 0)") * lookback > recent * multiple))
     )

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from candlewick.operators import versions
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.returns import return_history, with_daily_return
+from candlewick.schema import HISTORY_INPUTS
 from candlewick.sources.scratch import materialize
 from candlewick.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-_HISTORY_INPUTS = ("bar_id", "date", "open", "close", "volume", "ticker")
-
 
 def merge_versions(table: StoredTable, changes: DataFrame) -> None:
     """Merge bar versions into a table that keeps the latest one per ticker and date."""
@@ -46,11 +45,11 @@ def refresh_history(table: StoredTable, new_prices: DataFrame) -> None:
         changed = new.select("ticker", F.lit(True).alias("_changed")).distinct()
         marked = Lookup(changed, "ticker").onto(stored)
         earlier = marked.where("_changed").join(new.select("bar_id"), "bar_id", "left_anti")
-        bars = materialize(earlier.select(*_HISTORY_INPUTS).unionByName(new))
+        bars = materialize(earlier.select(*HISTORY_INPUTS).unionByName(new))
         unchanged = marked.where(F.col("_changed").isNull()).drop("_changed")
         return unchanged.unionByName(return_history(with_daily_return(bars)))
 
     if table.exists():
-        table.merge(materialize(new_prices.select(*_HISTORY_INPUTS)), recompute)
+        table.merge(materialize(new_prices.select(*HISTORY_INPUTS)), recompute)
     else:
         table.replace(return_history(with_daily_return(new_prices)))

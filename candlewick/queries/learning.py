@@ -199,5 +199,5 @@ def open_price_ticker_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_rows(_prices(spark, data_dir), OPEN_PRICE.columns)
     [(factor, effects)] = fit_effects(rows, OPEN_PRICE, models.OPEN_PRICE_NET).effects.items()
     names = "intercept", *(f"{name}_slope" for name in factor.slopes)
-    shifts = (F.col("ticker_effect")[slot].alias(f"{n}_shift") for slot, n in enumerate(names))
+    shifts = (F.col(factor.effect)[slot].alias(f"{n}_shift") for slot, n in enumerate(names))
     return effects.table.select("ticker", *shifts)

@@ -36,14 +36,12 @@ def filter_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's running return statistics, from its best day down to its worst."""
-    ranked = returns.ranked_return_stats(inputs.returns(spark, data_dir))
-    return ranked.select(*_SERIES, "average_daily_return", "max_daily_return", "min_daily_return")
+    return returns.ranked_return_stats(inputs.returns(spark, data_dir).select(*_SERIES))
 
 
 def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's running total of returns in date order."""
-    totals = returns.cumulative_returns(inputs.returns(spark, data_dir))
-    return totals.select(*_SERIES, "cumulative_return")
+    return returns.cumulative_returns(inputs.returns(spark, data_dir).select(*_SERIES))
 
 
 def return_history(spark: SparkSession, data_dir: str) -> DataFrame:

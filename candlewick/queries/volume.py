@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import lookup, volume
 from candlewick.queries import inputs
-from candlewick.schema import ACTIVITY_COLUMNS, VOLUME_FIGURES
+from candlewick.schema import ACTIVITY_COLUMNS, HISTORY_INPUTS
+
+
+def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.returns(spark, data_dir).select(*HISTORY_INPUTS, "daily_return")
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volume.trading_activity(volume.ranked_volume_stats(inputs.returns(spark, data_dir)))
+    return volume.trading_activity(volume.ranked_volume_stats(_returns(spark, data_dir)))
 
 
 def _activity_with_mean_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = volume.ranked_return_and_volume_stats(inputs.returns(spark, data_dir))
-    return volume.trading_activity(ranked)
+    return volume.trading_activity(volume.ranked_return_and_volume_stats(_returns(spark, data_dir)))
 
 
 def describe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +27,8 @@ def describe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's running volume statistics, from its busiest day down to its quietest."""
-    ranked = volume.ranked_volume_stats(inputs.prices(spark, data_dir))
-    return ranked.select("bar_id", "ticker", "date", "volume", *VOLUME_FIGURES)
+    bars = inputs.prices(spark, data_dir).select("bar_id", "ticker", "date", "volume")
+    return volume.ranked_volume_stats(bars)
 
 
 def trading_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def trading_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highest_average_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars with the largest running mean volume."""
-    volumes = volume.ranked_return_and_volume_stats(inputs.returns(spark, data_dir))
+    volumes = volume.ranked_return_and_volume_stats(_returns(spark, data_dir))
     return volume.highest_average_volume(volumes, inputs.companies(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ TIE_BREAKERS = ("date", "ticker", "bar_id")
 RETURN_COLUMNS = (*BAR_COLUMNS, "daily_return", "percentage_rounded")
 RETURN_MEASURES = (*FIGURES, "daily_return", "percentage_rounded")
 
+HISTORY_INPUTS = ("bar_id", "date", "open", "close", "volume", "ticker")
 HISTORY_FIGURES = (
     "daily_return",
     "average_daily_return",

@@ -1,5 +1,8 @@
 """The landed market tables: one Parquet table per name in a data folder."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.sources import filesystem
@@ -30,3 +33,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str)
     if not 2 * _MEGABYTE <= size < cores * _SMALLEST_SPLIT / 2:
         return rows
     return rows.repartition(min(cores, 1 + size // _MEGABYTE), unique_key)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[str]], *columns: str) -> DataFrame:
+    """A few rows of text as part of the plan, where a list of tuples would start Python workers."""
+    schema = pa.schema([(name, pa.string()) for name in columns])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))

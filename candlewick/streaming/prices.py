@@ -49,7 +49,7 @@ def maintain_market_days(
             *whole_stats("volume", "sum", "average"),
         )
     )
-    return progress.for_each_batch(days, table.replace, "complete")
+    return progress.for_each_batch(days, table.replace, "complete", cache=False)
 
 
 def maintain_ticker_totals(
@@ -93,4 +93,4 @@ def maintain_highest_returns(
         )
         table.replace(describe_tickers(best, companies, skewed=False))
 
-    return progress.for_each_batch(raw_bars, store)
+    return progress.for_each_batch(raw_bars, store, cache=False)

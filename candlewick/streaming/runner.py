@@ -23,14 +23,20 @@ class Progress:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        store: Callable[[DataFrame], None],
+        output_mode: str = "append",
+        cache: bool = True,
     ) -> StreamingQuery:
-        """Pass each batch to ``store``, which must tolerate the same batch twice after a stop."""
+        """Pass each batch to ``store``, which must tolerate the same batch twice after a stop.
+
+        ``cache`` keeps the batch for a ``store`` that reads it more than once.
+        """
 
         def store_batch(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
             try:
-                store(batch)
+                store(batch.persist() if cache else batch)
             finally:
                 batch.unpersist()
 
