@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_EXPORTED = r"\A(?:[ 0-9.eE+-]++|-?Infinity)\z"
 _DIGITS = r"\A[0-9]++\z"
 _DAY = r"\A *(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|\z)"
 _LONG_FRACTION = r"([1-9][0-9]*+\.[0-9]{18}|\.0*+[0-9]{19})[0-9]+"
@@ -43,8 +44,9 @@ def parse_if_number(name: str) -> Column:
 def parse_statistic(name: str) -> Column:
     """A computed double from an export. Unlike a price, it may have overflowed."""
     text = f"`{name}`"
-    infinite = f"CASE WHEN {text} IN ('Infinity', '-Infinity') THEN double({text}) END"
-    return F.expr(f"coalesce({_plain_number(text)}, {_any_number(text)}, {infinite}) AS {text}")
+    return F.expr(
+        f"CASE WHEN {text} RLIKE r'{_EXPORTED}' THEN try_cast({text} AS DOUBLE) END AS {text}"
+    )
 
 
 def parse_volume(name: str) -> Column:

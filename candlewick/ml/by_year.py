@@ -95,7 +95,8 @@ def walk_forward_forecast(returns: DataFrame) -> DataFrame:
         for index in range(1, len(years)):
             past = Moments.of(years).pooled(np.arange(index))
             lines, trust = past.fit(net), past.count[0] / (past.count[0] + half_trust)
-            models.append((years["year"][index], trust * lines.intercept[0], trust * lines.slopes[0]))
+            year = years["year"][index]
+            models.append((year, trust * lines.intercept[0], trust * lines.slopes[0]))
         return models
 
     schema = "year INT, intercept DOUBLE, slopes ARRAY<DOUBLE>"

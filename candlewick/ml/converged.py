@@ -18,7 +18,7 @@ from candlewick.operators.filters import complete_rows
 
 
 def moments(rows: DataFrame, design: Design, *keys: str | Column) -> DataFrame:
-    """Per key, the ``row_count``, ``means`` and flattened ``covariances`` of the design's variables.
+    """Per key, the ``row_count``, ``means`` and flattened ``covariances`` of the variables.
 
     ``rows`` must have no nulls in them. A constant variable has covariances of exactly 0, where
     merging partial results could leave a trace that standardising would blow up.

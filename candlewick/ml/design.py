@@ -60,6 +60,11 @@ DAILY_RETURN = Design(
     ("open", "close", *_RANKED, "cumulative_return", "volume"),
     (Factor("ticker", _RANKED),),
 )
+DAILY_RETURN_CATEGORICAL = Design(
+    "daily_return",
+    ("open", "close", *_RANKED),
+    (Factor("ticker", _RANKED), Factor("date"), Factor("cumulative_return"), Factor("volume")),
+)
 OPEN_PRICE = Design("open", (*_RANGE, "volume"), (Factor("ticker", _RANGE),))
 OPEN_PRICE_CATEGORICAL = Design(
     "open", _RANGE, (Factor("ticker", _RANGE), Factor("date"), Factor("volume"))

@@ -5,7 +5,7 @@ the return model's ``min_daily_return`` equals its label. They describe how the
 ``by_year.walk_forward_forecast`` looks only backward.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -34,12 +34,12 @@ Model = LinearRegressionModel | EffectsModel
 class Regression:
     """A model, and its input rows with ``subset``, ``label`` and ``prediction``.
 
-    ``designs`` names the feature vectors that the rows hold as separate columns.
+    With a ``design``, the rows hold its features as separate columns instead of one vector.
     """
 
     model: Model
     predictions: DataFrame
-    designs: dict[str, Design] = field(default_factory=dict)
+    design: Design | None = None
 
     @property
     def metrics(self) -> DataFrame:
@@ -47,11 +47,11 @@ class Regression:
         return regression_metrics(self.predictions, "subset")
 
     def with_features(self) -> DataFrame:
-        """The predictions with the ``features`` vector, and ``old_features`` if it was scaled."""
-        if not self.designs:
+        """The predictions with the ``features`` vector that the model saw."""
+        if self.design is None:
             return self.predictions
-        encoding = Encoding.fit(self.predictions.where(_is_training()), self.designs["features"])
-        return encoding.encode(self.predictions, **self.designs)
+        encoding = Encoding.fit(self.predictions.where(_is_training()), self.design)
+        return encoding.encode(self.predictions, features=self.design)
 
 
 def _is_training() -> Column:
@@ -98,12 +98,10 @@ def fit_regression(
         return Regression(model, predict(model, rows))
 
     rows = complete_rows(marked, design.columns).withColumn("label", F.col(design.label))
-    vectors = {"features": design}
     if scale:
-        rows, scaled = scale_design(rows, rows.where(is_training), design)
-        vectors = {"old_features": design, "features": scaled}
-    model = fit_effects(rows.where(is_training), vectors["features"], net)
-    return Regression(model, predict(model, rows), vectors)
+        rows, design = scale_design(rows, rows.where(is_training), design)
+    model = fit_effects(rows.where(is_training), design, net)
+    return Regression(model, predict(model, rows), design)
 
 
 def model_returns(

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from candlewick import settings
 from candlewick.operators.skew import find_hot_keys
@@ -15,6 +16,14 @@ UNKNOWN = "not value"
 _ROW_OVERHEAD_BYTES = 32
 
 
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) + 8
+    return F.lit(8)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that is unique on ``key``. Its size is measured once, however often it is joined."""
@@ -25,7 +34,7 @@ class Lookup:
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the table's uncompressed size is within the broadcast limit."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        row_bytes = sum(map(_bytes_of, self.table.schema), F.lit(_ROW_OVERHEAD_BYTES))
         size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
         return size <= settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
 
@@ -40,9 +49,10 @@ class Lookup:
         if self.fits_broadcast:
             table = F.broadcast(table)
         elif skewed and (hot := find_hot_keys(rows, self.key)):
-            salts = F.when(hot.matches(), hot.pieces).otherwise(1)
-            rows = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
-            table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+            table = hot.with_pieces(table).withColumn("_table_salt", salts).drop("_pieces")
+            salt = F.pmod(F.hash(*rows.columns), F.col("_pieces"))
+            rows = hot.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
             same.append(F.col("_salt") == F.col("_table_salt"))
         joined = rows.join(table.withColumnRenamed(self.key, "_table_key"), same, "left")
         return joined.drop("_table_key", "_salt", "_table_salt")

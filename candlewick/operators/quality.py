@@ -1,11 +1,13 @@
-"""Checks of landed bars: unusable rows, repeats and missing days."""
+"""Checks of landed bars: unusable rows, repeats, missing days and doubtful prices."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.arithmetic import percent_change, round_half_away
 from candlewick.operators.filters import complete_rows, keep_where
 from candlewick.operators.prices import type_prices
 from candlewick.operators.running import Running, with_running_totals
+from candlewick.operators.series import split_adjusted_returns
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, PRICE_FIELDS, PRICES
 
 OK = "ok"
@@ -68,3 +70,34 @@ def missing_bar_gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
         .join(open_days.toDF("last_missing", "last_day"), "last_day")
         .select("ticker", "first_missing", "last_missing", length.cast("int").alias("missing_days"))
     )
+
+
+def compare_sources(current: DataFrame, delivered: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Per ticker of a second source, how its closes compare with the current bars'.
+
+    Both inputs have one row per ticker and date. Differences are in percent of the current close,
+    and a day differs if that exceeds ``tolerance``.
+    """
+    ours = current.select(*BAR_KEY, F.col("close").alias("our_close"))
+    difference = F.abs(percent_change(F.col("our_close"), F.col("close")))
+    return (
+        delivered.join(ours, list(BAR_KEY), "left")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("delivered_days"),
+            F.count(difference).alias("compared_days"),
+            F.count_if(difference > tolerance).alias("differing_days"),
+            F.max(difference).alias("max_difference"),
+        )
+    )
+
+
+def unexplained_jumps(bars: DataFrame, notices: DataFrame, limit: float = 25.0) -> DataFrame:
+    """The current bars whose close moved over ``limit`` percent even after adjusting for splits.
+
+    Each is a bad print, a split without a usable notice, or news worth a look.
+    """
+    adjusted = split_adjusted_returns(bars, notices)
+    # Rounding keeps the last digits of a split factor from deciding a move of exactly the limit.
+    move = round_half_away(F.abs("close_return"), 6)
+    return adjusted.where(move > limit).drop("factor", "adjusted_volume")

@@ -107,8 +107,10 @@ def _sort_key(rows: DataFrame, key: str, walk: Running) -> Column:
     parts = [F.col(key)]
     if walk.largest_first:
         leading = F.col(walk.largest_first)
-        flipped = F.bitwise_not(leading) if _is_whole(rows, walk.largest_first) else -leading
-        parts += [leading.isNull(), flipped]
+        if _is_whole(rows, walk.largest_first):
+            parts += [leading.isNull(), F.bitwise_not(leading)]
+        else:
+            parts += [leading.isNull(), ~F.isnan(leading), -leading]
     parts += map(F.col, walk.order)
     return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
 
@@ -118,15 +120,14 @@ def _cut_points(hot_rows: DataFrame, hot: HotKeys, walks: Sequence[Running]) ->
 
     They come from a sample whose size follows the number of shuffle partitions, not of rows.
     """
-    fraction = min(1.0, _SAMPLES_PER_SLICE * hot.pieces / hot.rows)
-    step = max(1, round(fraction * hot.rows / hot.pieces))
+    step = min(_SAMPLES_PER_SLICE, hot.piece_rows)
 
     def cuts(walk: Running) -> Column:
         sample = F.sort_array(F.collect_list(_sort_key(hot_rows, hot.key, walk)))
         evenly_spaced = F.filter(sample, lambda _, index: (index + 1) % step == 0)
         return F.transform(evenly_spaced, lambda sort_key: F.to_json(sort_key))
 
-    return list(hot_rows.sample(fraction, seed=0).agg(*map(cuts, walks)).first())
+    return list(hot_rows.sample(step / hot.piece_rows, seed=0).agg(*map(cuts, walks)).first())
 
 
 def _with_slice(rows: DataFrame, key: str, walk: Running, cuts: list[str]) -> DataFrame:
@@ -172,6 +173,6 @@ def _across_slices(rows: DataFrame, offsets: DataFrame, key: str, walk: Running)
         F.col(key).eqNullSafe(F.col("_for_key")),
         F.col("_slice").eqNullSafe(F.col("_for_slice")),
     ]
-    # The offsets are bounded: about ten rows per shuffle partition at most.
+    # The offsets are bounded: about six rows per shuffle partition at most.
     joined = _within(rows, [key, "_slice"], walk).join(F.broadcast(offsets), same_slice, "left")
     return _finish(joined, walk, totals).drop("_slice", "_for_key", "_for_slice")

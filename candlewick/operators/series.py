@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlewick.functions import periods
-from candlewick.functions.arithmetic import decimal_sum, percent_change, whole_sum
+from candlewick.functions.arithmetic import decimal_sum, percent_change, varies, whole_sum
 from candlewick.functions.statistics import stats
 from candlewick.operators.prices import latest_per_key
 from candlewick.operators.returns import with_daily_return
@@ -33,7 +33,8 @@ def _to_date() -> WindowSpec:
 
 def volatility_by_year(returns: DataFrame) -> DataFrame:
     """Per year and ticker, the sample standard deviation of the returns, annualised."""
-    volatility = F.stddev_samp("daily_return") * math.sqrt(TRADING_DAYS_PER_YEAR)
+    spread = F.stddev_samp("daily_return") * varies("daily_return").cast("int")
+    volatility = spread * math.sqrt(TRADING_DAYS_PER_YEAR)
     return returns.groupBy(periods.year(), "ticker").agg(
         F.count("daily_return").alias("day_count"),
         *stats("daily_return", "average"),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +15,29 @@ _SAMPLES_PER_HOT_KEY = 400
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key column, their estimated rows, and the pieces to split these into."""
+    """The hot values of a key column, each with the ``_pieces`` to split its rows into."""
 
     key: str
-    values: tuple = ()
-    rows: int = 0
-    pieces: int = 1
+    found: pa.Table | None = None
+    piece_rows: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return self.found is not None and len(self.found) > 0
+
+    @property
+    def values(self) -> list:
+        return self.found[self.key].to_pylist()
 
     def matches(self) -> Column:
         """True on the rows of hot keys, false on all others. Null can be a hot key."""
         return is_one_of(self.key, self.values)
 
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_pieces`` of each row's key, which is 1 unless it is hot."""
+        hot = rows.sparkSession.createDataFrame(self.found).toDF("_hot_key", "_pieces")
+        joined = rows.join(F.broadcast(hot), F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot_key")
+
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys with more than half of an average shuffle partition's rows.
@@ -42,14 +52,13 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     )
     if total <= limit:
         return HotKeys(key)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
+    fraction, piece_rows = min(1.0, _SAMPLES_PER_HOT_KEY / limit), max(1, limit // 2)
     found = (
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
-        .agg((F.count("*") / fraction).alias("estimate"))
-        .where(F.col("estimate") > limit)
-        .collect()
+        .agg((F.count("*") / fraction).alias("_rows"))
+        .where(F.col("_rows") > limit)
+        .select(key, F.ceil(F.col("_rows") / piece_rows).cast("int").alias("_pieces"))
     )
-    hot_rows = int(sum(row.estimate for row in found))
-    return HotKeys(key, tuple(row[key] for row in found), hot_rows, 1 + 4 * hot_rows // limit)
+    return HotKeys(key, found.toArrow(), piece_rows)

@@ -5,7 +5,7 @@ therefore the only merge rule, and neither the order of batches nor their replay
 deletion is kept as a version too, so that an older upsert cannot bring the bar back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.filters import complete_rows
@@ -41,10 +41,14 @@ def corrected_versions(raw_corrections: DataFrame) -> DataFrame:
     )
 
 
+def _precedence() -> Column:
+    """Any correction beats any load; then the later time wins, and then the higher id."""
+    return F.struct(F.col("correction_id").isNotNull(), "changed_at", "correction_id", "bar_id")
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One version per bar: any correction beats any load, then the later time, then the higher id."""
-    precedence = [F.col("correction_id").isNotNull(), "changed_at", "correction_id", "bar_id"]
-    return latest_per_key(versions, BAR_KEY, precedence, _VERSION_COLUMNS)
+    """The version that prevails for each ticker and date."""
+    return latest_per_key(versions, BAR_KEY, [_precedence()], _VERSION_COLUMNS)
 
 
 def live_bars(versions: DataFrame) -> DataFrame:
@@ -52,19 +56,17 @@ def live_bars(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted"))
 
 
-def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: how many bars corrections have inserted, replaced and deleted between two states."""
-    old = before.select(
-        *BAR_KEY, (~F.col("is_deleted")).alias("was_live"), F.col("correction_id").alias("old_id")
-    )
-    changed = (
-        after.where(F.col("correction_id").isNotNull())
-        .join(old, list(BAR_KEY), "left")
-        .where(~F.col("correction_id").eqNullSafe(F.col("old_id")))
-    )
+def count_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row: how many bars merging would insert, replace and delete. Both sides are latest."""
     was_live, is_live = F.col("was_live").eqNullSafe(True), ~F.col("is_deleted")
-    return changed.agg(
-        F.count_if(is_live & ~was_live).alias("inserted"),
-        F.count_if(is_live & was_live).alias("replaced"),
-        F.count_if(~is_live & was_live).alias("deleted"),
+    old = stored.select(*BAR_KEY, is_live.alias("was_live"), _precedence().alias("to_beat"))
+    prevailing = F.col("to_beat").isNull() | (_precedence() > F.col("to_beat"))
+    return (
+        changes.join(old, list(BAR_KEY), "left")
+        .where(prevailing)
+        .agg(
+            F.count_if(is_live & ~was_live).alias("inserted"),
+            F.count_if(is_live & was_live).alias("replaced"),
+            F.count_if(~is_live & was_live).alias("deleted"),
+        )
     )

@@ -45,18 +45,22 @@ def load_price_files(spark: SparkSession, folder: str, output: str) -> DataFrame
     return export_parquet(typed.select("file_id", *PRICE_FIELDS), output)
 
 
-def backfill_from_files(table: StoredTable, folder: str, deliveries: DataFrame) -> DataFrame:
-    """Append the delivered bars whose ticker and date the table lacks, and return them.
+def delivered_bars(folder: str, deliveries: DataFrame) -> DataFrame:
+    """The second source's last word on each ticker and date, with the ``file_id`` that holds it.
 
     A usable line has a ticker, a date, an open and a close. Of several, the one delivered last
     wins, by ``deliveries(file_id, delivered_at)`` and then by its place in the file.
     """
-    lines = type_prices(read_price_files(table.spark, folder))
+    lines = type_prices(read_price_files(deliveries.sparkSession, folder))
     usable = complete_rows(lines, [*BAR_KEY, "open", "close"])
     dated = Lookup(deliveries.select("file_id", "delivered_at"), "file_id").onto(usable)
     recency = "delivered_at", "file_id", "line_position"
-    offered = latest_per_key(dated, BAR_KEY, recency, [*FIGURES, "file_id"])
+    return latest_per_key(dated, BAR_KEY, recency, [*FIGURES, "file_id"])
+
 
+def backfill_from_files(table: StoredTable, folder: str, deliveries: DataFrame) -> DataFrame:
+    """Append the ``delivered_bars`` whose ticker and date the table lacks, and return them."""
+    offered = delivered_bars(folder, deliveries)
     stored = table.read()
     present = stored.select(*BAR_KEY).distinct()
     missing = materialize(offered.join(present, list(BAR_KEY), "left_anti"))

@@ -27,9 +27,9 @@ def upsert_bars(table: StoredTable, raw_bars: DataFrame) -> None:
 
 def apply_corrections(table: StoredTable, raw_corrections: DataFrame) -> dict[str, int]:
     """Merge a correction feed, and return how many bars it inserted, replaced and deleted."""
-    before = table.read()
-    merge_versions(table, versions.corrected_versions(raw_corrections))
-    counts = versions.count_changes(before, table.read()).first().asDict()
+    changes = materialize(versions.latest_versions(versions.corrected_versions(raw_corrections)))
+    counts = versions.count_changes(table.read_partitions_of(changes), changes).first().asDict()
+    merge_versions(table, changes)
     log.info("applied corrections: %s", counts)
     return counts
 

@@ -9,8 +9,8 @@ DESCRIPTION = "coalesce(description, 'not value') AS company_description"
 
 
 def price(text: str) -> str:
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    value, readable = f"try_cast({text} AS DOUBLE)", f"regexp_full_match({text}, '{_NUMBER}')"
+    return f"CASE WHEN {readable} AND isfinite({value}) THEN {value} END"
 
 
 def whole_sum(column: str) -> str:
@@ -39,8 +39,9 @@ WITH RECURSIVE
 prices AS (SELECT bar_id, {TYPED_FIELDS}, loaded_at FROM price_bars),
 changes AS (SELECT *, (close - open) / nullif(open, 0) * 100 AS daily_return FROM prices),
 returns AS (
-    SELECT *, coalesce(round(try_cast(daily_return::VARCHAR AS DECIMAL(38, 22)), 2)::VARCHAR::DOUBLE,
-                       daily_return) AS percentage_rounded
+    SELECT *,
+           coalesce(round(try_cast(daily_return::VARCHAR AS DECIMAL(38, 22)), 2)::VARCHAR::DOUBLE,
+                    daily_return) AS percentage_rounded
     FROM changes)"""
 
 WITH_HISTORY = f"""{WITH_RETURNS},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.ml import by_year, converged, evaluation, features, models, split
 from candlewick.ml.design import (
     DAILY_RETURN,
+    DAILY_RETURN_CATEGORICAL,
     OPEN_FROM_RANGE,
     OPEN_PRICE,
     OPEN_PRICE_CATEGORICAL,
@@ -17,6 +18,7 @@ from candlewick.ml.design import (
 from candlewick.ml.effects import fit_effects
 from candlewick.ml.encoding import Encoding
 from candlewick.operators.filters import complete_rows, keep_where
+from candlewick.operators.lookup import with_company_field
 from candlewick.operators.prices import type_prices
 from candlewick.plans.regression_job import HOLDOUT
 from candlewick.queries import inputs
@@ -163,6 +165,12 @@ def return_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported("hold-out return model", regression).select(*_SCORED_BY_SUBSET)
 
 
+def return_model_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return model with a separate effect for each date, cumulative return and volume."""
+    regression = models.model_returns(_history(spark, data_dir), design=DAILY_RETURN_CATEGORICAL)
+    return _reported("categorical return model", regression).select(*_SCORED)
+
+
 def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open as explained by the day's other figures, with slopes per ticker."""
     regression = models.model_open_price(_prices(spark, data_dir))
@@ -194,6 +202,15 @@ def open_from_range_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported("range model", regression).select(*_SCORED, "prediction_round")
 
 
+def open_price_model_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening-price model with slopes per sector, which also fit a newly listed ticker."""
+    prices, companies = _stored_prices(spark, data_dir), inputs.companies(spark, data_dir)
+    formula = "open ~ high + low + close + sector + sector:high + sector:low + sector:close"
+    bars = with_company_field(prices, companies, "sector", "sector")
+    regression = models.model_open_price(bars, design=formula)
+    return _reported("sector open model", regression).select(*_ROW, "sector", "label", "prediction")
+
+
 def open_price_ticker_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that depart from the opening-price model's shared line, and by how much."""
     rows = complete_rows(_prices(spark, data_dir), OPEN_PRICE.columns)

@@ -13,7 +13,13 @@ from candlewick.queries import inputs
 from candlewick.schema import BAR_KEY, FIGURES
 from candlewick.sources import files, landing
 from candlewick.sources.scratch import scratch_folder
-from candlewick.sources.stored_table import BY_QUARTER, UNPARTITIONED, StoredTable, by_ticker
+from candlewick.sources.stored_table import (
+    UNPARTITIONED,
+    Partitioning,
+    StoredTable,
+    by_date,
+    by_ticker,
+)
 from candlewick.sources.tables import read_table
 from candlewick.streaming import corrections, prices, trades
 from candlewick.streaming.runner import Progress, replay
@@ -25,7 +31,7 @@ def _rebuild(
     rows: DataFrame,
     arrival: str,
     job: Callable[[DataFrame, StoredTable, Progress], StreamingQuery],
-    partition_by: str = UNPARTITIONED,
+    partition_by: Partitioning = UNPARTITIONED,
 ) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stream")
@@ -77,15 +83,15 @@ def stream_highest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every corrected bar, deletions included."""
     feed = read_table(spark, data_dir, "bar_corrections")
-    state = _rebuild(feed, "issued_at", corrections.follow_corrections, BY_QUARTER)
+    state = _rebuild(feed, "issued_at", corrections.follow_corrections, by_date())
     return state.select(*BAR_KEY, *FIGURES, "correction_id", "is_deleted")
 
 
 def stream_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars, kept current as trades are reported."""
-    ledger = StoredTable(spark, scratch_folder(spark, "ledger"), BY_QUARTER)
+    ledger = StoredTable(spark, scratch_folder(spark, "ledger"), by_date())
 
     def job(reported: DataFrame, bars: StoredTable, progress: Progress) -> StreamingQuery:
         return trades.maintain_bars(reported, ledger, bars, progress)
 
-    return _rebuild(read_table(spark, data_dir, "trades"), "received_at", job, BY_QUARTER)
+    return _rebuild(read_table(spark, data_dir, "trades"), "received_at", job, by_date())

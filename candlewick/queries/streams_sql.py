@@ -14,7 +14,8 @@ SELECT ticker, count(*) AS bar_count, avg(daily_return) AS average_daily_return,
        max(daily_return) AS max_daily_return, min(daily_return) AS min_daily_return,
        sum(daily_return) AS cumulative_return,
        max(date) FILTER (close IS NOT NULL) AS last_date,
-       last(close ORDER BY date, bar_id) FILTER (close IS NOT NULL AND date IS NOT NULL) AS last_close
+       last(close ORDER BY date, bar_id)
+           FILTER (close IS NOT NULL AND date IS NOT NULL) AS last_close
 FROM returns GROUP BY ticker"""
 
 PLACED_HIGHEST_RETURNS_SQL = f"""{WITH_RETURNS}

@@ -11,7 +11,7 @@ from candlewick.queries import inputs
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FIGURES
 from candlewick.sources import landing
 from candlewick.sources.scratch import scratch_folder
-from candlewick.sources.stored_table import BY_QUARTER, StoredTable, by_ticker
+from candlewick.sources.stored_table import StoredTable, by_date, by_ticker
 from candlewick.sources.tables import read_table
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -40,7 +40,7 @@ def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars with which the second source fills holes in the price table."""
     folder = scratch_folder(spark, "backfill")
     deliveries = read_table(spark, data_dir, "price_files")
-    table = StoredTable(spark, f"{folder}/prices", BY_QUARTER)
+    table = StoredTable(spark, f"{folder}/prices", by_date())
     run_together(
         spark,
         lambda: table.replace(inputs.prices(spark, data_dir).select(*BAR_COLUMNS)),
@@ -49,6 +49,20 @@ def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.backfill_from_files(table, f"{folder}/delivered", deliveries)
 
 
+def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, how far the second source's closes are from the current bars'."""
+    folder, deliveries = scratch_folder(spark, "files"), read_table(spark, data_dir, "price_files")
+    landing.stage_price_files(deliveries, folder)
+    current = inputs.current(spark, data_dir, "close")
+    return quality.compare_sources(current, ingest.delivered_bars(folder, deliveries))
+
+
+def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that moved more than 25% without a split notice to explain it."""
+    bars = inputs.current(spark, data_dir, "close", "volume")
+    return quality.unexplained_jumps(bars, read_table(spark, data_dir, "stock_splits"))
+
+
 def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars made from single trades, also exported as a price CSV."""
     path = f"{scratch_folder(spark, 'trade-bars')}/prices"
@@ -57,7 +71,7 @@ def daily_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bars after merging in the landed ones year by year."""
-    table = StoredTable(spark, scratch_folder(spark, "current-bars"), BY_QUARTER)
+    table = StoredTable(spark, scratch_folder(spark, "current-bars"), by_date())
     for batch in landing.batches_by_year(inputs.raw_bars(spark, data_dir), "loaded_at"):
         maintenance.upsert_bars(table, batch)
     return live_bars(table.read()).select(*BAR_KEY, *FIGURES, "bar_id")
@@ -65,7 +79,7 @@ def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bars after applying the correction feed."""
-    table = StoredTable(spark, scratch_folder(spark, "current-bars"), BY_QUARTER)
+    table = StoredTable(spark, scratch_folder(spark, "current-bars"), by_date())
     maintenance.upsert_bars(table, inputs.raw_bars(spark, data_dir))
     maintenance.apply_corrections(table, read_table(spark, data_dir, "bar_corrections"))
     return live_bars(table.read()).select(*BAR_KEY, *FIGURES, "correction_id")

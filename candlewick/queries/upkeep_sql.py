@@ -1,5 +1,6 @@
 """What the queries in ``upkeep`` compute, in DuckDB SQL."""
 
+from candlewick.queries.analytics_sql import SPLIT_ADJUSTED_RETURNS_SQL
 from candlewick.queries.inputs_sql import TYPED_FIELDS, WITH_CURRENT_BARS, WITH_RETURNS, whole_sum
 from candlewick.schema import PRICE_FIELDS
 
@@ -10,7 +11,8 @@ _FILE_LINES = rf"""
 numbered AS (
     SELECT file_id, delivered_at, number, regexp_replace(text, '\r$', '') AS line
     FROM price_files,
-         unnest(string_split(ltrim(csv_text, chr(65279)), chr(10))) WITH ORDINALITY t(text, number)),
+         unnest(string_split(ltrim(csv_text, chr(65279)), chr(10)))
+             WITH ORDINALITY t(text, number)),
 split AS (
     SELECT *, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
                FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
@@ -25,7 +27,8 @@ file_lines AS (
 
 LATEST_CORRECTIONS = f"""
 corrections AS (
-    SELECT * FROM (SELECT correction_id, change_type, issued_at, {TYPED_FIELDS} FROM bar_corrections)
+    SELECT *
+    FROM (SELECT correction_id, change_type, issued_at, {TYPED_FIELDS} FROM bar_corrections)
     WHERE ticker IS NOT NULL AND date IS NOT NULL AND change_type IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY ticker, date
                                ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1)"""
@@ -51,11 +54,27 @@ FROM steps JOIN open_days ON day > previous AND day < date GROUP BY ticker, date
 
 LOAD_PRICE_FILES_SQL = f"WITH {_FILE_LINES} SELECT * EXCLUDE (delivered_at, number) FROM file_lines"
 
-BACKFILL_FROM_FILES_SQL = f"""{WITH_RETURNS}, {_FILE_LINES}
-SELECT {_BAR}, file_id FROM file_lines ANTI JOIN prices USING (ticker, date)
-WHERE ticker IS NOT NULL AND date IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY ticker, date
-                           ORDER BY delivered_at DESC, file_id DESC, number DESC) = 1"""
+_DELIVERED = f"""{_FILE_LINES},
+delivered AS (
+    SELECT {_BAR}, file_id FROM file_lines
+    WHERE ticker IS NOT NULL AND date IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, date
+                               ORDER BY delivered_at DESC, file_id DESC, number DESC) = 1)"""
+
+BACKFILL_FROM_FILES_SQL = f"""{WITH_RETURNS}, {_DELIVERED}
+SELECT * FROM delivered ANTI JOIN prices USING (ticker, date)"""
+
+RECONCILE_PRICE_SOURCES_SQL = f"""{WITH_CURRENT_BARS}, {_DELIVERED},
+compared AS (
+    SELECT ticker, abs((d.close - c.close) / nullif(c.close, 0) * 100) AS difference
+    FROM delivered d LEFT JOIN current_bars c USING (ticker, date))
+SELECT ticker, count(*) AS delivered_days, count(difference) AS compared_days,
+       count(*) FILTER (difference > 0.1) AS differing_days, max(difference) AS max_difference
+FROM compared GROUP BY ticker"""
+
+UNEXPLAINED_PRICE_JUMPS_SQL = f"""
+SELECT ticker, date, adjusted_close, close_return FROM ({SPLIT_ADJUSTED_RETURNS_SQL})
+WHERE round(abs(close_return), 6) > 25"""
 
 BARS_FROM_TRADES_SQL = f"""
 WITH usable AS (

@@ -40,13 +40,15 @@ def trading_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highest_average_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars with the largest running mean volume."""
-    volumes = volume.ranked_return_and_volume_stats(_returns(spark, data_dir))
+    contenders = volume.highest_volume_contenders(_returns(spark, data_dir))
+    volumes = volume.ranked_return_and_volume_stats(contenders)
     return volume.highest_average_volume(volumes, inputs.companies(spark, data_dir))
 
 
 def most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars with the largest trading frequency."""
-    activity = _activity_with_mean_return(spark, data_dir)
+    contenders = volume.most_traded_contenders(_returns(spark, data_dir))
+    activity = volume.trading_activity(volume.ranked_return_and_volume_stats(contenders))
     return volume.most_traded(activity, inputs.companies(spark, data_dir))
 
 

@@ -12,7 +12,8 @@ from candlewick.queries.inputs_sql import (
 
 _WITH_ACTIVITY = f"""{WITH_HISTORY},
 volumes AS (
-    SELECT *, (sum(volume) OVER busy // nullif(count(volume) OVER busy, 0))::BIGINT AS average_volume,
+    SELECT *,
+           (sum(volume) OVER busy // nullif(count(volume) OVER busy, 0))::BIGINT AS average_volume,
            try_cast(sum(volume) OVER busy AS BIGINT) AS sum_volume,
            max(volume) OVER busy AS max_volume,
            min(volume) OVER busy AS min_volume

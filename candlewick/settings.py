@@ -27,7 +27,7 @@ MODEL_MAX_LOCAL_LEVELS = Limit("spark.candlewick.model.maxLocalLevels", 10_000)
 FORMULA_MAX_LEVELS = Limit("spark.candlewick.formula.maxLevels", 100_000)
 
 # The most tickers that a pivot discovers by itself; each one takes six columns.
-PIVOT_MAX_TICKERS = Limit("spark.candlewick.pivot.maxTickers", 1_000)
+PIVOT_MAX_TICKERS = Limit("spark.candlewick.pivot.maxTickers", 2_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,6 +10,7 @@ from candlewick.sources import filesystem
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -20,6 +21,9 @@ MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 # Keeps each CSV file small enough for one task to read.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# The names of the data files, markers, checksums and staging folders that Spark writes.
+_EXPORT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,__magic*}"
+
 
 class IncompleteExportError(RuntimeError):
     """The export is still being written, or its writer stopped halfway."""
@@ -31,7 +35,13 @@ def require_complete(spark: SparkSession, path: str) -> None:
         raise IncompleteExportError(f"{path} has no _SUCCESS marker")
 
 
-def _overwriting(rows: DataFrame, single_file: bool) -> DataFrameWriter:
+def _overwriting(rows: DataFrame, path: str, single_file: bool) -> DataFrameWriter:
+    """A writer that replaces an earlier export. A mistyped path must not cost any other files."""
+    spark = rows.sparkSession
+    if filesystem.exists(spark, path) and not (
+        filesystem.is_folder(spark, path) and filesystem.holds_only(spark, path, _EXPORT_FILES)
+    ):
+        raise FileExistsError(f"{path} exists and is not an earlier export")
     return (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
 
 
@@ -41,17 +51,17 @@ def _save_csv(writer: DataFrameWriter, path: str) -> None:
 
 def write_parquet(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a Parquet export. ``single_file`` writes from one task, so it suits small reports."""
-    _overwriting(rows, single_file).parquet(path)
+    _overwriting(rows, path, single_file).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a JSON-lines export. Nulls are written out, so that inference sees every column."""
-    _overwriting(rows, single_file).json(path, ignoreNullFields=False)
+    _overwriting(rows, path, single_file).json(path, ignoreNullFields=False)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a headered CSV export."""
-    _save_csv(_overwriting(rows, single_file), path)
+    _save_csv(_overwriting(rows, path, single_file), path)
 
 
 def append_csv(rows: DataFrame, path: str) -> None:
@@ -81,7 +91,7 @@ def read_prices(spark: SparkSession, path: str, multiline: bool = False) -> Data
 
     All files must share one header, or the read fails; ``read_price_files`` takes mixed layouts.
     Set ``multiline`` for files whose quoted values may hold line breaks. Lines without a
-    ``bar_id`` are numbered as they are read.
+    ``bar_id`` are numbered as they are read; store the result to keep those numbers fixed.
     """
     options = {**CSV_OPTIONS, **(MULTILINE_OPTIONS if multiline else {})}
     text = spark.read.options(**options, enforceSchema=False).csv(path)

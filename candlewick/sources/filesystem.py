@@ -35,6 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name directly inside a folder matches a glob."""
+    system, location = _resolve(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(location, matching)) == len(system.listStatus(location))
+
+
 def describe(spark: SparkSession, path: str) -> Contents:
     """The bytes, file count and last change of a path or glob: enough to notice new contents."""
     system, location = _resolve(spark, path)

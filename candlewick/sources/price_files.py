@@ -13,17 +13,16 @@ _FILE_ID = r"/file_id=(-?[0-9]+)/[^/]+$"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)
 
 
+def _fields(line: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+
+
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as text fields, each by its own header.
 
@@ -34,7 +33,8 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     of the ``file_id=<n>`` folder that it lies in, if any.
     """
     line = F.col("line")
-    lines = (
+    # Line numbers depend on how the files were split, so both readers below must see one scan.
+    lines = materialize(
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("file"),
@@ -48,7 +48,7 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     header = F.ltrim(F.min_by(line, "line_position"), F.lit(_BYTE_ORDER_MARK))
-    names = F.transform(_fields(header), lambda name: F.lower(F.trim(_unquote(F.trim(name)))))
+    names = F.transform(_fields(header), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
     layouts = (
         lines.groupBy("file")
         .agg(names.alias("names"), F.min("line_position").alias("header_position"))
@@ -67,6 +67,6 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "file_id",
             "line_position",
-            *(_unquote(F.get("fields", f"{name}_at")).alias(name) for name in PRICE_FIELDS),
+            *(F.get("fields", f"{name}_at").alias(name) for name in PRICE_FIELDS),
         )
     )

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,30 @@ from pyspark.sql.types import StructType
 
 from candlewick.sources import filesystem
 
-# Partitioning rules: SQL for a whole number with a bounded count of values.
-UNPARTITIONED = "0"
-BY_MONTH = "coalesce(year(date) * 100 + month(date), 0)"
-BY_QUARTER = "coalesce(year(date) * 10 + quarter(date), 0)"
-
 _PARTITION = "part"
 
 
-def by_ticker(buckets: int = 16) -> str:
-    return f"pmod(hash(ticker), {buckets})"
+class Partitioning(NamedTuple):
+    """How a table is divided. ``rule`` is SQL for a whole number with a bounded count of values.
+
+    ``gather`` spends a shuffle to write each partition as few files instead of one per task.
+    """
+
+    rule: str
+    gather: bool = False
+
+
+UNPARTITIONED = Partitioning("0")
+
+
+def by_date(days: int = 91) -> Partitioning:
+    """Periods of ``days`` days, counted from 1970. Choose fewer days for a larger market."""
+    return Partitioning(f"coalesce(floor(unix_date(date) / {days}), 0)", gather=True)
+
+
+def by_ticker(buckets: int = 16) -> Partitioning:
+    """Hash buckets of tickers. Rows that were just shuffled by ticker need no gathering."""
+    return Partitioning(f"pmod(hash(ticker), {buckets})")
 
 
 class StoredTable:
@@ -33,7 +48,7 @@ class StoredTable:
     replaced; other changes follow the rule that it was stored with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = UNPARTITIONED):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Partitioning = UNPARTITIONED):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
@@ -95,7 +110,7 @@ class StoredTable:
         return json.loads(filesystem.read_text(self.spark, f"{folder}/{names[-1]}"))
 
     def _partitions_of(self, rows: DataFrame, version: dict) -> set[str]:
-        found = rows.select(F.expr(version["partition_by"])).distinct().collect()
+        found = rows.selectExpr(Partitioning(*version["partition_by"]).rule).distinct().collect()
         return {str(row[0]) for row in found}
 
     def _scan(self, version: dict, partitions: Iterable[str]) -> DataFrame:
@@ -112,14 +127,11 @@ class StoredTable:
         return {n.removeprefix(prefix): f"data/{write}/{n}" for n in names if n.startswith(prefix)}
 
     def _commit(self, base: dict, rows: DataFrame) -> None:
-        write = uuid.uuid4().hex
-        (
-            rows.withColumn(_PARTITION, F.expr(base["partition_by"]))
-            # Rebalancing gathers each partition into few files, yet splits an oversized one.
-            .hint("rebalance", _PARTITION)
-            .write.partitionBy(_PARTITION)
-            .parquet(f"{self.path}/data/{write}")
-        )
+        write, partitioning = uuid.uuid4().hex, Partitioning(*base["partition_by"])
+        placed = rows.withColumn(_PARTITION, F.expr(partitioning.rule))
+        # Unlike a repartition, rebalancing splits a partition that is too large for one task.
+        placed = placed.hint("rebalance", _PARTITION) if partitioning.gather else placed
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
         partitions = dict(base["partitions"])
         for key, name in self._folders_of(write).items():
             partitions[key] = [*partitions.get(key, []), name]

@@ -5,8 +5,6 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources import filesystem
-
 _MEGABYTE = 1024 * 1024
 
 # By default Spark makes no file split smaller than this.
@@ -28,7 +26,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str)
     tables are never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
-    size = filesystem.describe(spark, table_path(data_dir, name)).size
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     cores = spark.sparkContext.defaultParallelism
     if not 2 * _MEGABYTE <= size < cores * _SMALLEST_SPLIT / 2:
         return rows
@@ -38,4 +36,5 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str)
 def local_table(spark: SparkSession, rows: Iterable[Sequence[str]], *columns: str) -> DataFrame:
     """A few rows of text as part of the plan, where a list of tuples would start Python workers."""
     schema = pa.schema([(name, pa.string()) for name in columns])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

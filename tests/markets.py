@@ -135,7 +135,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     texts = [
         csv_text(list(_FIELDS), "\n"),
-        "﻿\r\n" + csv_text([" Ticker ", "DATE", "close", "open"], "\r\n") + "\r\n",
+        "\ufeff\r\n" + csv_text([" Ticker ", "DATE", "close", "open"], "\r\n") + "\r\n",
         csv_text(["remark", "ticker", "date", "open", "Open", "close", "volume"], "\n"),
         "date,open\n",
         "",

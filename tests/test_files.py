@@ -1,10 +1,9 @@
 """Exports and price files. The tickers and the damaged files here are made up."""
 
 from datetime import date
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from candlewick.operators.prices import type_history, type_prices
 from candlewick.plans import exports
@@ -14,7 +13,7 @@ from candlewick.sources.price_files import read_price_files
 from candlewick.sources.scratch import materialize
 from tests.support import assert_same_rows, column, session_settings
 
-TEXTS = st.text(' ,"\\\n\r\t#aé😀\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}', min_size=1, max_size=6)
+AWKWARD = ' ,"\\\n\r\t\0#a😀\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}'
 
 
 @pytest.fixture
@@ -23,11 +22,9 @@ def report(spark):
     return spark.createDataFrame(rows, "date DATE, mean DOUBLE, missing DOUBLE").repartition(3)
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.none() | TEXTS, st.none() | TEXTS), min_size=150, max_size=200))
-def test_csv_keeps_any_text(spark, tmp_path_factory, texts):
-    rows = [(n, *pair) for n, pair in enumerate(texts)]
-    path = str(tmp_path_factory.mktemp("csv") / "prices")
+def test_csv_keeps_any_text(spark, tmp_path):
+    texts = [None, *("".join(text) for n in range(1, 5) for text in product(AWKWARD, repeat=n))]
+    rows, path = [(n, text, text) for n, text in enumerate(texts)], str(tmp_path / "prices")
     files.write_csv(spark.createDataFrame(rows, "bar_id BIGINT, date STRING, ticker STRING"), path)
     assert sorted(map(tuple, files.read_prices(spark, path, multiline=True).collect())) == rows
 
@@ -42,6 +39,14 @@ def test_exporting_again_leaves_one_copy(report, tmp_path, export):
     assert set(read_back.collect()) == set(report.collect())
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_an_export_replaces_nothing_but_an_export(report, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        files.write_csv(report, str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_inferred_json_has_dates_as_text(spark, report, tmp_path):
     files.write_json(report, str(tmp_path / "report"))
     inferred = files.read_json(spark, str(tmp_path / "report")).select(*report.columns)
@@ -82,9 +87,8 @@ def test_a_history_file_may_use_either_name(spark, tmp_path, cumulative):
 
 
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(
-        '\N{BYTE ORDER MARK}\r\n"Ticker", OPEN ,open,note\r\n"A, ""old""",1,9,x,surplus\r\n\r\nB\r\n'.encode()
-    )
+    lines = ["", '"Ticker", OPEN ,open,note', '"A, ""old""",1,9,x,surplus', "", "B", ""]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "b.csv").write_text('close,ticker\n2, C \nclose,ticker\n"",""')
     assert_same_rows(
         type_prices(read_price_files(spark, str(tmp_path))).select("ticker", "open", "close"),

@@ -28,7 +28,8 @@ SLOPES = Design("y", ("x", "z"), (Factor("kind", ("x",)),))
 def examples(spark):
     """Made-up rows in which each kind has its own line and each shift its own offset."""
     rng = np.random.default_rng(4)
-    kind, shift = rng.choice(4, 400, p=[0.5, 0.25, 0.15, 0.1]), rng.choice(3, 400, p=[0.5, 0.3, 0.2])
+    kind = rng.choice(4, 400, p=[0.5, 0.25, 0.15, 0.1])
+    shift = rng.choice(3, 400, p=[0.5, 0.3, 0.2])
     x, z, noise = rng.normal(size=(3, 400))
     y = 2 + (1 + 2 * (kind == 1) - (kind == 2)) * x + 3 * (kind == 2) + 2 * (shift == 1) + noise / 2
     rows = zip(range(400), map(str, kind), map(str, shift), x.tolist(), z.tolist(), y.tolist())
@@ -123,8 +124,8 @@ def test_metrics_and_residuals_of_the_converged_model(spark, odd_market):
     overall = len(bars), math.sqrt(mean_square), 1 - mean_square / bars["open"].var(ddof=0)
     assert tuple(learning.regression_metrics(spark, odd_market).first()) == pytest.approx(overall)
 
-    found = {r.ticker or "": r[1:] for r in learning.residuals_by_ticker(spark, odd_market).collect()}
-    assert found == {
+    found = learning.residuals_by_ticker(spark, odd_market).collect()
+    assert {row.ticker or "": row[1:] for row in found} == {
         ticker: pytest.approx((len(e), e.mean(), math.sqrt((e**2).mean()), e.abs().max()))
         for ticker, e in bars["error"].groupby(bars["ticker"].fillna(""))
     }
@@ -160,8 +161,8 @@ def test_encoding_and_scaling_agree_with_mllib(examples):
     encoded = Encoding.fit(rows, SLOPES).encode(scaled_rows, old_features=SLOPES, features=scaled)
     ours = as_mllib_vectors(encoded, "old_features", "features")
     for name in ("old_features", "features"):
-        left, right = ([v.toArray() for v in column(t.orderBy("bar_id"), name)] for t in (ours, mllib))
-        np.testing.assert_allclose(left, right)
+        left, right = (column(table.orderBy("bar_id"), name) for table in (ours, mllib))
+        np.testing.assert_allclose([v.toArray() for v in left], [v.toArray() for v in right])
 
 
 @pytest.mark.parametrize("extra", [(), (Factor("shift"),)], ids=["one factor", "two factors"])
@@ -169,10 +170,11 @@ def test_effects_converge_to_the_mllib_fit(examples, extra):
     design = Design("y", SLOPES.numbers, (*SLOPES.factors, *extra))
     encoded = Encoding.fit(examples, design).encode(examples, features=design)
     vectors = as_mllib_vectors(encoded, "features")
-    mllib = LinearRegression(labelCol="y", regParam=0.3, elasticNetParam=0.3, tol=1e-12).fit(vectors)
+    vectors = vectors.withColumn("label", F.col("y"))
+    mllib = LinearRegression(regParam=0.3, elasticNetParam=0.3, tol=1e-12).fit(vectors)
     ours = fit_effects(examples, design, ElasticNet(0.3, 0.3, max_iter=300))
-    left, right = (column(m.transform(vectors).orderBy("bar_id"), "prediction") for m in (ours, mllib))
-    assert left == pytest.approx(right, abs=0.005)
+    left, right = (m.transform(vectors).select("bar_id", "prediction") for m in (ours, mllib))
+    assert dict(left.collect()) == pytest.approx(dict(right.collect()), abs=0.005)
 
 
 def test_effects_solved_in_tasks_equal_those_solved_locally(spark, examples):
@@ -202,10 +204,11 @@ def test_the_split_is_even_and_depends_only_on_ticker_and_date(spark, larger_mar
     assert (set(column(train, "before")), set(column(test, "before"))) == ({"train"}, {"test"})
 
 
-@pytest.mark.parametrize("design", [OPEN_PRICE, "open ~ . + ticker:close"], ids=["design", "formula"])
+@pytest.mark.parametrize("design", [OPEN_PRICE, "open ~ . + ticker:close"])
 def test_test_rows_do_not_affect_a_holdout_model(spark, odd_market, design):
     prices = inputs.prices(spark, odd_market)
-    tampered = split.with_subset(prices).withColumn("close", F.expr("if(subset = 'test', 9, close)"))
+    other_close = F.expr("if(subset = 'test', 9, close)")
+    tampered = split.with_subset(prices).withColumn("close", other_close)
     left, right = (
         models.model_open_price(bars, scale=True, holdout=0.3, design=design)
         .predictions.where("subset = 'train'")
@@ -229,6 +232,7 @@ def test_a_formula_with_too_many_levels_is_refused(spark, examples):
         (learning.open_price_model_scaled, ["volume", "ticker"]),
         (learning.open_price_model_holdout, ["volume", "ticker"]),
         (learning.open_price_model_categorical, ["volume", "ticker", "date"]),
+        (learning.open_price_model_by_sector, ["volume", "ticker"]),
         (learning.open_from_range_model, []),
     ],
 )
@@ -271,6 +275,12 @@ def test_return_models_fit_well_and_scaling_changes_nothing(spark, request, fold
     assert min(r2(plain), *(r2(part) for _, part in holdout.groupby("subset"))) > 0.9
 
 
+def test_the_categorical_return_model_scores_every_complete_row(spark, odd_market):
+    scored = learning.return_model_categorical(spark, odd_market).toPandas()
+    assert len(scored.dropna()) == inputs.history(spark, odd_market).dropna().count()
+    assert r2(scored) > 0.9
+
+
 def test_ticker_effects_explain_the_departure_from_the_shared_line(spark, odd_market):
     regression = models.model_open_price(inputs.prices(spark, odd_market))
     shared = sum(slope * F.col(name) for name, slope in regression.model.slopes.items())
@@ -288,7 +298,7 @@ def test_the_forecast_covers_later_years_and_is_no_worse_than_zero(spark, larger
     bars = inputs.current_returns(spark, larger_market).orderBy("date").toPandas()
     later = bars[bars.duplicated("ticker") & (bars["date"].map(lambda day: day.year) > 2020)]
     found = learning.walk_forward_return_forecast(spark, larger_market).toPandas()
-    assert sorted(zip(found["ticker"], found["date"])) == sorted(zip(later["ticker"], later["date"]))
+    assert sorted(zip(found.ticker, found.date)) == sorted(zip(later.ticker, later.date))
     assert np.isfinite(found["prediction"]).all()
     assert ((found["label"] - found["prediction"]) ** 2).mean() <= (found["label"] ** 2).mean()
 

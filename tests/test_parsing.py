@@ -69,12 +69,12 @@ def test_random_texts_read_as_python_reads_them(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices("0019.+-eE df", k=rng.randint(1, 7))) for _ in range(20_000)]
     number = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
-    values = [Decimal(t) if number.fullmatch(t) and math.isfinite(float(t)) else None for t in texts]
+    readable = {text for text in texts if number.fullmatch(text) and math.isfinite(float(text))}
+    prices = {text: float(text) for text in readable}
+    volumes = {text: int(Decimal(text)) for text in readable if abs(float(text)) < LARGEST}
 
-    assert parsed(spark, parsing.parse_price, texts) == [v if v is None else float(v) for v in values]
-    assert parsed(spark, parsing.parse_volume, texts) == [
-        None if v is None or abs(v) > LARGEST else int(v) for v in values
-    ]
+    assert parsed(spark, parsing.parse_price, texts) == list(map(prices.get, texts))
+    assert parsed(spark, parsing.parse_volume, texts) == list(map(volumes.get, texts))
 
 
 def test_rounding_follows_the_shortest_decimal_form(spark):

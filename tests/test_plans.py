@@ -51,3 +51,10 @@ def test_top_lists_do_not_sort_the_table(spark, sample_market, query):
 def test_a_filtered_field_is_parsed_once(spark, sample_market):
     plan = plan_of(analytics.best_and_worst_by_day(spark, sample_market))
     assert len(re.findall(r"RLIKE\(date#", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [returns.daily_returns, returns.history_csv_export])
+def test_generated_parsers_are_small_enough_to_be_compiled(spark, sample_market, query):
+    """The JVM only interprets a method of more than 8,000 bytes, at several times the cost."""
+    stages = query(spark, sample_market)._jdf.queryExecution().debug().codegenToSeq()
+    assert stages.head()._3().maxMethodCodeSize() < 8000

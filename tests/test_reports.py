@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick import settings
 from candlewick.operators import pivot, returns, volume
@@ -100,8 +101,8 @@ def test_reports_are_sorted(spark, odd_market, report, order):
         value = row[name.lstrip("-")]
         return (value is None, -(value or 0)) if name[0] == "-" else (value is not None, value)
 
-    activity = volume.trading_activity(volume.ranked_volume_stats(inputs.returns(spark, odd_market)))
-    rows = report(activity).collect()
+    volumes = volume.ranked_volume_stats(inputs.returns(spark, odd_market))
+    rows = report(volume.trading_activity(volumes)).collect()
     assert rows == sorted(rows, key=lambda row: [place(row, name) for name in order])
 
 
@@ -112,6 +113,31 @@ def test_top_lists_keep_their_order_after_the_lookup(spark, bars):
     assert column(volume.highest_average_volume(activity, companies, 3), "bar_id") == [2, 4, 1]
 
 
+@pytest.mark.parametrize("n", [1, 2, 10, 50])
+@pytest.mark.parametrize(
+    "contenders, top",
+    [
+        (volume.highest_volume_contenders, volume.highest_average_volume),
+        (volume.most_traded_contenders, volume.most_traded),
+    ],
+)
+def test_narrowing_to_contenders_changes_no_top_list(spark, odd_market, contenders, top, n):
+    def ranked(bars):
+        activity = volume.trading_activity(volume.ranked_return_and_volume_stats(bars))
+        return top(activity, read_companies(spark), n)
+
+    odd = inputs.returns(spark, odd_market)
+    all_tied = odd.withColumns({"close": F.lit(2.0), "volume": F.lit(5).cast("long")})
+    for bars in (odd, all_tied):
+        assert_same_rows(ranked(contenders(bars, n)), ranked(bars))
+
+
+def test_few_tickers_contend_for_a_top_list(spark, larger_market):
+    bars = inputs.returns(spark, larger_market)
+    for contenders in (volume.highest_volume_contenders, volume.most_traded_contenders):
+        assert contenders(bars).select("ticker").distinct().count() < 15
+
+
 def test_the_pivot_keeps_years_without_a_listed_ticker(bars):
     wide = pivot.yearly_ticker_pivot(bars, ["GOOG", "NONE"])
     assert wide.select("year", "GOOG_sum_volume", "NONE_sum_volume").collect() == [

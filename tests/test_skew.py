@@ -1,12 +1,12 @@
 """Hot keys are spread over tasks, and the results stay those of the plain computation."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick import settings
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.running import Running, with_running_totals
 from candlewick.operators.skew import find_hot_keys
@@ -82,7 +82,7 @@ def test_a_large_lookup_table_is_joined_with_salt(spark):
 
     with session_settings(spark, AS_ON_A_CLUSTER):
         salted = Lookup(table, "key").onto(rows)
-        assert "Broadcast" not in plan_of(salted)
+        assert re.search(r"SortMergeJoin .*_salt", plan_of(salted))
         assert largest_task_share(salted) < 0.2
         assert_same_rows(salted, broadcast)
     assert broadcast.where("key IS NULL AND found = 1").count() == 3000

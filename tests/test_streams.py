@@ -1,4 +1,4 @@
-"""A stream that stops after storing a batch, but before recording it, loses and doubles nothing."""
+"""A stream that stops just before or just after storing a batch loses and doubles nothing."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from candlewick.queries import inputs, returns_sql, streams_sql, upkeep_sql
 from candlewick.sources import files, landing
-from candlewick.sources.stored_table import BY_QUARTER, UNPARTITIONED, StoredTable, by_ticker
+from candlewick.sources.stored_table import UNPARTITIONED, StoredTable, by_date, by_ticker
 from candlewick.sources.tables import read_table
 from candlewick.streaming import corrections, prices, trades
 from candlewick.streaming.runner import Progress, replay
@@ -28,13 +28,13 @@ def highest_returns(market):
 
 
 def bars_from_trades(stream, table, progress):
-    ledger = StoredTable(table.spark, f"{table.path}-ledger", BY_QUARTER)
+    ledger = StoredTable(table.spark, f"{table.path}-ledger", by_date())
     return trades.maintain_bars(stream, ledger, table, progress)
 
 
-@pytest.mark.parametrize("stops_before_storing", [False, True])
+@pytest.mark.parametrize("stored", [False, True])
 @pytest.mark.parametrize("name", ["days", "tickers", "highest", "corrections", "trades"])
-def test_resuming_after_a_stop(spark, odd_market, tmp_path, monkeypatch, name, stops_before_storing):
+def test_resuming_after_a_stop(spark, odd_market, tmp_path, monkeypatch, name, stored):
     source, job, partition_by, sql = {
         "days": (
             "price_bars",
@@ -57,10 +57,10 @@ def test_resuming_after_a_stop(spark, odd_market, tmp_path, monkeypatch, name, s
         "corrections": (
             "bar_corrections",
             corrections.follow_corrections,
-            BY_QUARTER,
+            by_date(),
             streams_sql.CORRECTION_STATES_SQL,
         ),
-        "trades": ("trades", bars_from_trades, BY_QUARTER, upkeep_sql.BARS_FROM_TRADES_SQL),
+        "trades": ("trades", bars_from_trades, by_date(), upkeep_sql.BARS_FROM_TRADES_SQL),
     }[name]
     rows, inbox = read_table(spark, odd_market, source), str(tmp_path / "inbox")
     table = StoredTable(spark, str(tmp_path / "table"), partition_by)
@@ -75,7 +75,7 @@ def test_resuming_after_a_stop(spark, odd_market, tmp_path, monkeypatch, name, s
         return job(stream, table, Progress(str(tmp_path / "checkpoint")))
 
     def stop(*arguments):
-        if not stops_before_storing:
+        if stored:
             commit(*arguments)
         raise RuntimeError("stopped")
 

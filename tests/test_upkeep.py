@@ -1,7 +1,6 @@
 """Stored tables and the jobs that maintain them, on made-up bars."""
 
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from candlewick.plans import ingest, maintenance
 from candlewick.queries import inputs, returns_sql, upkeep_sql
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FIGURES, PRICE_FIELDS
 from candlewick.sources import files, filesystem, landing
-from candlewick.sources.stored_table import BY_MONTH, BY_QUARTER, StoredTable, by_ticker
+from candlewick.sources.stored_table import StoredTable, by_date, by_ticker
 from candlewick.sources.tables import read_table
 from tests.markets import NEW_YEAR
 from tests.support import assert_matches_sql, assert_same_rows, column, raw_bars, table
@@ -23,7 +22,7 @@ FEBRUARY = "2021-02-01,3,4,3,4,10,A"
 
 @pytest.fixture
 def bars(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "bars"), BY_MONTH)
+    stored = StoredTable(spark, str(tmp_path / "bars"), by_date(days=1))
     maintenance.upsert_bars(stored, raw_bars(spark, JANUARY, FEBRUARY))
     return stored
 
@@ -35,8 +34,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, bars):
     assert column(bars.read().orderBy("date"), "close") == [2.0, None]
     assert column(before.orderBy("date"), "close") == [2.0, 4.0]
     [kept] = set(before.inputFiles()) & set(bars.read().inputFiles())
-    assert "part=202101" in kept
-    assert [Path(folder).name for folder in bars.superseded_folders()] == ["part=202102"]
+    [superseded] = bars.superseded_folders()
+    assert column(spark.read.parquet(kept), "date") == [date(2021, 1, 4)]
+    assert column(spark.read.parquet(superseded), "close") == [4.0]
 
 
 def test_a_failed_write_leaves_the_earlier_table(bars):
@@ -75,7 +75,7 @@ def test_a_reopened_table_keeps_its_partitioning(spark, bars):
 
 
 def test_batch_order_and_replays_do_not_matter(spark, odd_market, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), BY_QUARTER)
+    stored = StoredTable(spark, str(tmp_path), by_date())
     batches = landing.batches_by_year(inputs.raw_bars(spark, odd_market), "loaded_at")
     assert len(batches) == 3
     for batch in [*reversed(batches), batches[1]]:
@@ -106,7 +106,7 @@ def test_corrections_are_counted_and_outlast_later_loads(spark, bars):
 def test_backfill_keeps_existing_files_and_then_has_nothing_to_add(spark, odd_market, tmp_path):
     deliveries, folder = read_table(spark, odd_market, "price_files"), str(tmp_path / "files")
     landing.stage_price_files(deliveries, folder)
-    prices = StoredTable(spark, str(tmp_path / "prices"), BY_QUARTER)
+    prices = StoredTable(spark, str(tmp_path / "prices"), by_date())
     prices.replace(inputs.prices(spark, odd_market).select(*BAR_COLUMNS))
     before = prices.read()
 
