@@ -1,5 +1,7 @@
 """Size limits at which operators switch strategy. Set them like any other Spark setting."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,3 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is first spread."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,7 +1,6 @@
 """Helpers that build small inputs and compare tables."""
 
 import math
-from contextlib import contextmanager
 from datetime import timedelta
 
 import duckdb
@@ -24,21 +23,6 @@ _SPARK_TYPES = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: dict):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(markets.arrow_table(name, rows))
 

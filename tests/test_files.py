@@ -5,13 +5,14 @@ from itertools import product
 
 import pytest
 
+from candlewick import settings
 from candlewick.operators.prices import type_history, type_prices
 from candlewick.plans import exports
 from candlewick.sources import files
 from candlewick.sources.companies import read_companies
 from candlewick.sources.price_files import read_price_files
 from candlewick.sources.scratch import materialize
-from tests.support import assert_same_rows, column, session_settings
+from tests.support import assert_same_rows, column
 
 AWKWARD = ' ,"\\\n\r\t\0#a😀\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}'
 
@@ -106,7 +107,7 @@ def test_a_large_delivered_file_is_split_and_keeps_its_line_order(spark, tmp_pat
     (tmp_path / "file_id=7").mkdir()
     volumes = [str(n) for n in range(5000)]
     (tmp_path / "file_id=7" / "big.csv").write_text("\n".join(["volume", *volumes]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         lines = read_price_files(spark, str(tmp_path))
         assert lines.select("file_id", "line_position.split").distinct().count() > 10
         assert column(lines.where("file_id = 7").orderBy("line_position"), "volume") == volumes

@@ -16,7 +16,7 @@ from candlewick.ml.encoding import Encoding, as_mllib_vectors, scale_design
 from candlewick.ml.solver import ElasticNet
 from candlewick.queries import inputs, learning
 from candlewick.schema import PRICES
-from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, column, session_settings
+from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, column
 
 RANGE = ["high", "low", "close"]
 RANGE_NET = models.OPEN_FROM_RANGE_NET
@@ -180,7 +180,7 @@ def test_effects_converge_to_the_mllib_fit(examples, extra):
 def test_effects_solved_in_tasks_equal_those_solved_locally(spark, examples):
     design, net = Design("y", ("x",), (*SLOPES.factors, Factor("shift"))), ElasticNet(0.1, 0.5, 2)
     local = fit_effects(examples, design, net).transform(examples)
-    with session_settings(spark, IN_TASKS):
+    with settings.overridden(spark, IN_TASKS):
         assert_same_rows(fit_effects(examples, design, net).transform(examples), local)
 
 
@@ -219,7 +219,7 @@ def test_test_rows_do_not_affect_a_holdout_model(spark, odd_market, design):
 
 
 def test_a_formula_with_too_many_levels_is_refused(spark, examples):
-    with session_settings(spark, {settings.FORMULA_MAX_LEVELS.key: 5}):
+    with settings.overridden(spark, {settings.FORMULA_MAX_LEVELS.key: 5}):
         with pytest.raises(ValueError, match="too many for a formula"):
             features.formula_features(examples, "y ~ .")
 

@@ -9,10 +9,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick import settings
 from candlewick.functions import parsing
 from candlewick.functions.arithmetic import round_half_away, whole_mean, whole_sum
 from tests.markets import LARGEST
-from tests.support import session_settings
 
 NOT_NUMBERS = ["", " ", "n/a", "NaN", "Infinity", "-inf", "12,50", "$4.10", "1.2K", "1f", "1d"]
 NOT_NUMBERS += ["0x1p3", "1e", "e5", ".", "+", "1 2", "1\n", "\t1", "١٢", "1_000", "1e999", None]
@@ -61,7 +61,7 @@ def parsed(spark, parser, texts) -> list:
     ],
 )
 def test_known_texts(spark, ansi, parser, cases):
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with settings.overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, parsed(spark, parser, cases))) == cases
 
 

@@ -11,7 +11,7 @@ from candlewick.operators.filters import filter_ticker
 from candlewick.operators.lookup import describe_tickers
 from candlewick.queries import inputs
 from candlewick.sources.companies import SAMPLE_DESCRIPTIONS, read_companies
-from tests.support import assert_same_rows, column, returns_of, session_settings
+from tests.support import assert_same_rows, column, returns_of
 
 
 @pytest.fixture(scope="module")
@@ -164,7 +164,7 @@ def test_pivot_prefixes_differ_even_when_case_is_ignored():
 
 
 def test_a_market_too_wide_to_pivot_is_given_in_long_form(spark, bars):
-    with session_settings(spark, {settings.PIVOT_MAX_TICKERS.key: 2}):
+    with settings.overridden(spark, {settings.PIVOT_MAX_TICKERS.key: 2}):
         with pytest.raises(pivot.TooManyTickersError):
             pivot.yearly_ticker_pivot(bars)
         assert_same_rows(pivot.yearly_overview(bars), pivot.yearly_ticker_measures(bars))

@@ -7,11 +7,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick import settings
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.running import Running, with_running_totals
 from candlewick.operators.skew import find_hot_keys
 from tests.markets import LARGEST
-from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, plan_of, session_settings
+from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, plan_of
 
 # Keeps Spark from merging the small test partitions or broadcasting by itself.
 AS_ON_A_CLUSTER = {
@@ -60,7 +61,7 @@ def test_sliced_totals_equal_a_walk_by_hand(spark, kind, values):
         Running("value", ["id"], all_totals("down"), largest_first="value"),
         Running("value", ["id"], all_totals("along")),
     )
-    with session_settings(spark, LARGE_TABLE_STRATEGIES):
+    with settings.overridden(spark, LARGE_TABLE_STRATEGIES):
         assert set(find_hot_keys(table, "key").values) == {"hot", None}
         found = with_running_totals(table, "key", *walks).orderBy("id").collect()
     assert [tuple(row) for row in found] == [(*row, *down[row[0]], *along[row[0]]) for row in rows]
@@ -70,7 +71,7 @@ def test_sliced_totals_equal_a_walk_by_hand(spark, kind, values):
 def test_a_group_of_tied_rows_is_spread_over_tasks(spark, key):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key", "1 AS value")
     walk = Running("value", ["id"], all_totals("down"), largest_first="value")
-    with session_settings(spark, AS_ON_A_CLUSTER):
+    with settings.overridden(spark, AS_ON_A_CLUSTER):
         assert largest_task_share(with_running_totals(rows, key, walk)) < 0.2
 
 
@@ -80,7 +81,7 @@ def test_a_large_lookup_table_is_joined_with_salt(spark):
     broadcast = Lookup(table, "key").onto(rows)
     assert "BroadcastHashJoin" in plan_of(broadcast)
 
-    with session_settings(spark, AS_ON_A_CLUSTER):
+    with settings.overridden(spark, AS_ON_A_CLUSTER):
         salted = Lookup(table, "key").onto(rows)
         assert re.search(r"SortMergeJoin .*_salt", plan_of(salted))
         assert largest_task_share(salted) < 0.2
