@@ -1,4 +1,4 @@
-"""The command line: one command per analysis job, and one for all three.
+"""The command line: the analysis jobs, alone or together, and the ready-made queries.
 
 The cluster, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or Spark's defaults.
 """
@@ -14,6 +14,8 @@ from candlewick.plans.market_run import JOBS, MarketRun
 from candlewick.plans.regression_job import run_regression_job
 from candlewick.plans.returns_job import run_returns_job
 from candlewick.plans.volume_job import run_volume_job
+from candlewick.queries.catalog import all_queries
+from candlewick.sources import files
 from candlewick.sources.companies import read_companies
 
 _OPTIONS = {
@@ -28,6 +30,8 @@ _OPTIONS = {
     },
     "multiline": {"action": "store_true", "help": "quoted price fields may hold line breaks"},
     "stop-after": {"choices": JOBS, "default": JOBS[-1], "help": "the last job to run"},
+    "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see below"},
+    "data": {"required": True, "help": "folder of landed Parquet tables"},
 }
 
 
@@ -59,11 +63,17 @@ def _all(spark: SparkSession, args: argparse.Namespace) -> None:
         run.row_counts(spark).show(truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on the landed tables, and write it to OUTPUT/NAME as Parquet."""
+    files.write_parquet(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}")
+
+
 _COMMANDS = {
     "returns": (_returns, "prices output watchlist ticker-text multiline"),
     "volume": (_volume, "history companies output"),
     "regression": (_regression, "history prices output multiline"),
     "all": (_all, "prices companies output watchlist ticker-text multiline stop-after"),
+    "query": (_query, "name data output"),
 }
 
 
@@ -75,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from candlewick import settings
 from candlewick.operators.skew import find_hot_keys
+from candlewick.sources.scratch import materialize
 
 # What reports show for a ticker that the company table does not describe.
 UNKNOWN = "not value"
@@ -83,3 +84,15 @@ def describe_tickers(
     return with_company_field(
         rows, companies, "description", "company_description", default, skewed
     )
+
+
+def describe_few(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """``describe_tickers`` for a bounded result, such as a top list or one row per date.
+
+    Its tickers are broadcast to the scan of ``companies``, which is then never shuffled.
+    """
+    few = materialize(rows)
+    wanted = companies.join(F.broadcast(few.select("ticker")), "ticker", "left_semi")
+    joined = few.join(wanted.select("ticker", "description"), "ticker", "left")
+    description = F.coalesce("description", F.lit(UNKNOWN)).alias("company_description")
+    return joined.select(*rows.columns, description)

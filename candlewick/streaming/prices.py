@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.statistics import stats, whole_stats
-from candlewick.operators.lookup import describe_tickers
+from candlewick.operators.lookup import describe_few
 from candlewick.operators.prices import type_prices
 from candlewick.operators.returns import daily_returns, highest_returns, return_stats
 from candlewick.schema import PRICE_FIELDS, RETURN_COLUMNS, TIE_BREAKERS
@@ -91,6 +91,6 @@ def maintain_highest_returns(
             .select(F.posexplode("ranked").alias("index", "bar"))
             .select((F.col("index") + 1).alias("place"), *(f"bar.{name}" for name in columns))
         )
-        table.replace(describe_tickers(best, companies, skewed=False))
+        table.replace(describe_few(best, companies))
 
     return progress.for_each_batch(raw_bars, store, cache=False)

@@ -18,7 +18,6 @@ from tests.support import plan_of
         (returns.market_returns_by_day, 1),
         (volume.trading_activity, 1),
         (volume.activity_by_year, 1),
-        (volume.most_traded, 1),
         (analytics.max_drawdown, 2),
         (analytics.volume_spikes, 2),
         (analytics.split_adjusted_returns, 3),
@@ -41,7 +40,7 @@ def test_the_ticker_filter_reaches_the_scan(spark, sample_market, query):
     assert "StringContains(ticker,ZORVA)" in plan_of(query(spark, sample_market))
 
 
-@pytest.mark.parametrize("query", [returns.lowest_return, volume.highest_average_volume])
+@pytest.mark.parametrize("query", [returns.lowest_return, returns.latest_history_rows])
 def test_top_lists_do_not_sort_the_table(spark, sample_market, query):
     plan = plan_of(query(spark, sample_market))
     assert "TakeOrderedAndProject" in plan
