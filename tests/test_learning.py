@@ -218,6 +218,11 @@ def test_test_rows_do_not_affect_a_holdout_model(spark, odd_market, design):
     assert_same_rows(left, right)
 
 
+def test_a_formula_takes_a_text_column_with_one_empty_value(examples):
+    encoded = features.formula_features(examples.withColumn("kind", F.lit("")), "y ~ x + kind")
+    assert set(column(encoded, "kind")) == {""}
+
+
 def test_a_formula_with_too_many_levels_is_refused(spark, examples):
     with settings.overridden(spark, {settings.FORMULA_MAX_LEVELS.key: 5}):
         with pytest.raises(ValueError, match="too many for a formula"):
