@@ -5,7 +5,7 @@ the return model's ``min_daily_return`` equals its label. They describe how the
 ``by_year.walk_forward_forecast`` looks only backward.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,7 @@ class Regression:
         if self.design is None:
             return self.predictions
         encoding = Encoding.fit(self.predictions.where(_is_training()), self.design)
-        return encoding.encode(self.predictions, features=self.design)
+        return encoding.encode(self.predictions)
 
 
 def _is_training() -> Column:
@@ -90,20 +90,31 @@ def fit_regression(
         if holdout
         else bars.withColumn("subset", F.lit(ALL_ROWS))
     )
-    is_training = _is_training()
-    if isinstance(design, str):
-        rows = features.formula_features(marked, design, is_training if holdout else None)
-        rows = features.scale_features(rows, is_training) if scale else rows
-        model = fit_elastic_net(rows.where(is_training), net)
-        return Regression(model, predict(model, rows))
-
-    rows = complete_rows(marked, design.columns).withColumn("label", F.col(design.label))
+    if isinstance(design, Design) and design.factors:
+        return _fit_by_levels(marked, design, net, scale)
+    if isinstance(design, Design):
+        rows = features.assemble_features(marked, design.numbers, design.label)
+    else:
+        rows = features.formula_features(marked, design, _is_training() if holdout else None)
+    return _fit_vectors(rows, net, scale)
+
+
+def _fit_by_levels(bars: DataFrame, design: Design, net: ElasticNet, scale: bool) -> Regression:
+    rows = complete_rows(bars, design.columns).withColumn("label", F.col(design.label))
     if scale:
-        rows, design = scale_design(rows, rows.where(is_training), design)
-    model = fit_effects(rows.where(is_training), design, net)
+        rows, design = scale_design(rows, rows.where(_is_training()), design)
+    model = fit_effects(rows.where(_is_training()), design, net)
     return Regression(model, predict(model, rows), design)
 
 
+def _fit_vectors(rows: DataFrame, net: ElasticNet, scale: bool) -> Regression:
+    if scale:
+        rows = features.scale_features(rows, _is_training())
+    training = rows.where(_is_training())
+    model = EffectsModel() if training.isEmpty() else fit_elastic_net(training, net)
+    return Regression(model, predict(model, rows))
+
+
 def model_returns(
     history: DataFrame,
     scale: bool = False,
@@ -126,7 +137,5 @@ def model_open_price(
 
 def model_open_from_range(prices: DataFrame) -> Regression:
     """Explain the open from high, low and close alone, and round the predictions to cents."""
-    design = designs.OPEN_FROM_RANGE
-    rows = features.assemble_features(prices, design.numbers, design.label)
-    model = EffectsModel() if rows.isEmpty() else fit_elastic_net(rows, OPEN_FROM_RANGE_NET)
-    return Regression(model, predict(model, rows.withColumn("subset", F.lit(ALL_ROWS)), decimals=2))
+    regression = fit_regression(prices, designs.OPEN_FROM_RANGE, OPEN_FROM_RANGE_NET)
+    return replace(regression, predictions=with_rounded_prediction(regression.predictions))

@@ -9,7 +9,7 @@ from candlewick.operators import versions
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.returns import return_history, with_daily_return
 from candlewick.schema import HISTORY_INPUTS
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import materialize, scratch_scope
 from candlewick.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ def upsert_bars(table: StoredTable, raw_bars: DataFrame) -> None:
     merge_versions(table, versions.loaded_versions(raw_bars))
 
 
+@scratch_scope()
 def apply_corrections(table: StoredTable, raw_corrections: DataFrame) -> dict[str, int]:
     """Merge a correction feed, and return how many bars it inserted, replaced and deleted."""
     changes = materialize(versions.latest_versions(versions.corrected_versions(raw_corrections)))
@@ -34,6 +35,7 @@ def apply_corrections(table: StoredTable, raw_corrections: DataFrame) -> dict[st
     return counts
 
 
+@scratch_scope()
 def refresh_history(table: StoredTable, new_prices: DataFrame) -> None:
     """Bring newly loaded typed bars into a return history that is stored ``by_ticker``.
 

@@ -11,13 +11,14 @@ from candlewick.plans import exports
 from candlewick.plans.parallel import run_together
 from candlewick.schema import BAR_COLUMNS, PRICE_FIELDS, RETURN_MEASURES
 from candlewick.sources import files
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import materialize, scratch_scope
 
 HISTORY = "return_history"
 MARKET_DAYS_PARQUET = "market_days_parquet_export"
 MARKET_DAYS_JSON = "market_days_json_export"
 
 
+@scratch_scope()
 def run_returns_job(
     spark: SparkSession,
     prices_path: str,

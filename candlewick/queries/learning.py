@@ -57,7 +57,7 @@ def _reported(name: str, regression: models.Regression) -> DataFrame:
 
 def _encoded(bars: DataFrame, design: Design) -> DataFrame:
     rows = complete_rows(bars, design.columns)
-    encoded = Encoding.fit(rows, design).encode(rows, features=design)
+    encoded = Encoding.fit(rows, design).encode(rows)
     return encoded.select(
         "bar_id",
         F.col(design.label).alias("label"),

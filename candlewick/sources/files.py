@@ -45,8 +45,9 @@ def _overwriting(rows: DataFrame, path: str, single_file: bool) -> DataFrameWrit
     return (rows.coalesce(1) if single_file else rows).write.mode("overwrite")
 
 
-def _save_csv(writer: DataFrameWriter, path: str) -> None:
-    writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+def _save_csv(writer: DataFrameWriter, path: str, single_file: bool = False) -> None:
+    rows_per_file = 0 if single_file else _CSV_ROWS_PER_FILE
+    writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def write_parquet(rows: DataFrame, path: str, single_file: bool = False) -> None:
@@ -61,7 +62,7 @@ def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a headered CSV export."""
-    _save_csv(_overwriting(rows, path, single_file), path)
+    _save_csv(_overwriting(rows, path, single_file), path, single_file)
 
 
 def append_csv(rows: DataFrame, path: str) -> None:

@@ -1,11 +1,16 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlewick.sources import filesystem
+from candlewick.sources.filesystem import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,9 +24,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block or decorated function when it ends.
+
+    This suits a job whose results are all stored elsewhere by then.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, _shared_folder(spark), f"candlewick-{purpose}")
+    """A new, empty shared folder that lasts until the ``scratch_scope`` or the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"candlewick-{purpose}")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewick import settings
+from candlewick.sources.scratch import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -40,6 +41,7 @@ class Progress:
         ``cache`` keeps the batch for a ``store`` that reads it more than once.
         """
 
+        @scratch_scope()
         def store_batch(batch: DataFrame, _batch_id: int) -> None:
             try:
                 store(batch.persist() if cache else batch)

@@ -8,10 +8,11 @@ import pytest
 from candlewick import settings
 from candlewick.operators.prices import type_history, type_prices
 from candlewick.plans import exports
-from candlewick.sources import files
+from candlewick.plans.parallel import run_together
+from candlewick.sources import files, filesystem
 from candlewick.sources.companies import read_companies
 from candlewick.sources.price_files import read_price_files
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import materialize, scratch_scope
 from tests.support import assert_same_rows, column
 
 AWKWARD = ' ,"\\\n\r\t\0#a😀\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}'
@@ -123,3 +124,12 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, report):
     [file, *_] = materialize(report).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.removeprefix("file:") in file
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark, report):
+    before = materialize(report)
+    with scratch_scope():
+        inside = [materialize(report), *run_together(spark, lambda: materialize(report))]
+    tables = [before, *inside, materialize(report)]
+    remaining = [filesystem.exists(spark, table.inputFiles()[0]) for table in tables]
+    assert remaining == [True, False, False, True]

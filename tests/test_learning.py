@@ -158,19 +158,18 @@ def test_encoding_and_scaling_agree_with_mllib(examples):
     rows = examples.drop("shift")
     mllib = features.scale_features(features.formula_features(rows, "y ~ x + z + kind + kind:x"))
     scaled_rows, scaled = scale_design(rows, rows, SLOPES)
-    encoded = Encoding.fit(rows, SLOPES).encode(scaled_rows, old_features=SLOPES, features=scaled)
-    ours = as_mllib_vectors(encoded, "old_features", "features")
-    for name in ("old_features", "features"):
-        left, right = (column(table.orderBy("bar_id"), name) for table in (ours, mllib))
+    for name, design in (("old_features", SLOPES), ("features", scaled)):
+        ours = as_mllib_vectors(Encoding.fit(rows, design).encode(scaled_rows))
+        left = column(ours.orderBy("bar_id"), "features")
+        right = column(mllib.orderBy("bar_id"), name)
         np.testing.assert_allclose([v.toArray() for v in left], [v.toArray() for v in right])
 
 
 @pytest.mark.parametrize("extra", [(), (Factor("shift"),)], ids=["one factor", "two factors"])
 def test_effects_converge_to_the_mllib_fit(examples, extra):
     design = Design("y", SLOPES.numbers, (*SLOPES.factors, *extra))
-    encoded = Encoding.fit(examples, design).encode(examples, features=design)
-    vectors = as_mllib_vectors(encoded, "features")
-    vectors = vectors.withColumn("label", F.col("y"))
+    encoded = Encoding.fit(examples, design).encode(examples)
+    vectors = as_mllib_vectors(encoded).withColumn("label", F.col("y"))
     mllib = LinearRegression(regParam=0.3, elasticNetParam=0.3, tol=1e-12).fit(vectors)
     ours = fit_effects(examples, design, ElasticNet(0.3, 0.3, max_iter=300))
     left, right = (m.transform(vectors).select("bar_id", "prediction") for m in (ours, mllib))
