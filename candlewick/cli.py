@@ -1,4 +1,4 @@
-"""The command line: the analysis jobs, alone or together, and the ready-made queries.
+"""The command line: the analysis jobs, the upkeep of stored tables, and the ready-made queries.
 
 The cluster, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or Spark's defaults.
 """
@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from candlewick.operators.prices import type_prices
 from candlewick.operators.returns import DEFAULT_TICKER_TEXT
+from candlewick.plans import ingest, maintenance
 from candlewick.plans.market_run import JOBS, MarketRun
 from candlewick.plans.regression_job import run_regression_job
 from candlewick.plans.returns_job import run_returns_job
@@ -17,6 +19,7 @@ from candlewick.plans.volume_job import run_volume_job
 from candlewick.queries.catalog import all_queries
 from candlewick.sources import files
 from candlewick.sources.companies import read_companies
+from candlewick.sources.stored_table import StoredTable, by_date, by_ticker
 
 _OPTIONS = {
     "prices": {"required": True, "help": "headered price CSV: a file, a folder or a glob"},
@@ -30,6 +33,11 @@ _OPTIONS = {
     },
     "multiline": {"action": "store_true", "help": "quoted price fields may hold line breaks"},
     "stop-after": {"choices": JOBS, "default": JOBS[-1], "help": "the last job to run"},
+    "bars": {"required": True, "help": "a batch of landed price bars, as Parquet"},
+    "corrections": {"required": True, "help": "a batch of landed corrections, as Parquet"},
+    "table": {"required": True, "help": "folder of the stored table; the first batch creates it"},
+    "days": {"type": int, "default": 30, "help": "days per partition of a new table (%(default)s)"},
+    "buckets": {"type": int, "default": 16, "help": "ticker buckets of a new table (%(default)s)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see below"},
     "data": {"required": True, "help": "folder of landed Parquet tables"},
 }
@@ -63,6 +71,29 @@ def _all(spark: SparkSession, args: argparse.Namespace) -> None:
         run.row_counts(spark).show(truncate=False)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the sound bars of a batch and quarantine the rest with a reason."""
+    ingest.validate_prices(spark.read.parquet(args.bars), args.output)
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a batch of bars into the table of current bars."""
+    table = StoredTable(spark, args.table, by_date(args.days))
+    maintenance.upsert_bars(table, spark.read.parquet(args.bars))
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a batch of replacements and deletions into the table of current bars."""
+    table = StoredTable(spark, args.table, by_date(args.days))
+    maintenance.apply_corrections(table, spark.read.parquet(args.corrections))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a batch of bars into the stored return history."""
+    table = StoredTable(spark, args.table, by_ticker(args.buckets))
+    maintenance.refresh_history(table, type_prices(spark.read.parquet(args.bars)))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the landed tables, and write it to OUTPUT/NAME as Parquet."""
     files.write_parquet(all_queries()[args.name](spark, args.data), f"{args.output}/{args.name}")
@@ -73,6 +104,10 @@ _COMMANDS = {
     "volume": (_volume, "history companies output"),
     "regression": (_regression, "history prices output multiline"),
     "all": (_all, "prices companies output watchlist ticker-text multiline stop-after"),
+    "validate": (_validate, "bars output"),
+    "upsert": (_upsert, "bars table days"),
+    "correct": (_correct, "corrections table days"),
+    "refresh": (_refresh, "bars table buckets"),
     "query": (_query, "name data output"),
 }
 

@@ -56,8 +56,7 @@ def missing_bar_gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
 
     day, previous = F.col("day"), F.col("previous")
     gaps = (
-        complete_rows(prices, BAR_KEY)
-        .join(open_days, "date")
+        complete_rows(prices.join(open_days, "date", "left"), ["ticker", "day"])
         .select("ticker", "day")
         .distinct()
         .withColumn("previous", F.lag(day).over(Window.partitionBy("ticker").orderBy(day)))

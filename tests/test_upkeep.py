@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick import cli
 from candlewick.operators.prices import type_prices
 from candlewick.operators.versions import live_bars
 from candlewick.plans import ingest, maintenance
@@ -12,7 +13,7 @@ from candlewick.queries import inputs, returns_sql, upkeep_sql
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FIGURES, PRICE_FIELDS
 from candlewick.sources import files, filesystem, landing
 from candlewick.sources.stored_table import StoredTable, by_date, by_ticker
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, table_path
 from tests.markets import NEW_YEAR
 from tests.support import assert_matches_sql, assert_same_rows, column, raw_bars, table
 
@@ -147,3 +148,18 @@ def test_bars_from_trades_are_exported_as_a_price_csv(spark, odd_market, tmp_pat
     made = ingest.export_bars_from_trades(read_table(spark, odd_market, "trades"), path)
     read_back = type_prices(files.read_prices(spark, path, multiline=True))
     assert_same_rows(read_back.select(*PRICE_FIELDS), made.select(*PRICE_FIELDS))
+
+
+def test_upkeep_from_the_command_line(spark, sample_market, tmp_path):
+    batch = f"--bars={table_path(sample_market, 'price_bars')}"
+    feed = f"--corrections={table_path(sample_market, 'bar_corrections')}"
+    cli.main(["validate", batch, f"--output={tmp_path}"])
+    cli.main(["correct", feed, f"--table={tmp_path}/bars", "--days=400"])
+    cli.main(["upsert", batch, f"--table={tmp_path}/bars"])
+    cli.main(["refresh", batch, f"--table={tmp_path}/history"])
+
+    current, history = (StoredTable(spark, f"{tmp_path}/{n}").read() for n in ("bars", "history"))
+    corrected = live_bars(current).select(*BAR_KEY, *FIGURES, "correction_id")
+    assert_matches_sql(corrected, upkeep_sql.CORRECTED_BARS_SQL, sample_market)
+    assert_matches_sql(history, returns_sql.RETURN_HISTORY_SQL, sample_market)
+    assert not files.read_parquet(spark, f"{tmp_path}/quarantine").isEmpty()
