@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 
 from tests import markets
 
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,9 +15,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Thousands of tiny jobs spend their time compiling, which these two make cheaper.
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
