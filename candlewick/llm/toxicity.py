@@ -5,7 +5,7 @@ decide, and a document is clean only if all its sentences are (noisy-or). Fittin
 labels moves the weight onto the few terms that account for them, however long the text around.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,12 @@ _WHOLE_WORD = "$"
 # A term takes part in the fit if its G statistic for toxic against clean documents is this high.
 _MIN_ASSOCIATION = 9.0
 
+# Each step hides this share of the sentences, or one insult per document would be all that is learnt.
+_DROPOUT = 0.6
+
+# The highest log odds of a sentence without terms: a million of them still make a clean document.
+_MAX_BIAS = -16.0
+
 _FIELDS = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -30,12 +36,14 @@ _FIELDS = "score double, offending array<struct<start: long, end: long, score: d
 class ToxicityModel:
     """A sentence's log odds are ``bias`` plus the weights of its words' terms.
 
-    Terms are lower-case stems, or whole words followed by ``$``.
+    Terms are lower-case stems, or whole words followed by ``$``. ``leak`` is the log odds that a
+    document is toxic for a reason that no term shows; without it, length alone would take the blame.
     """
 
     terms: pa.Array
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def _terms(vocabulary: pa.Array) -> pa.Array:
@@ -100,21 +108,31 @@ def _suspect_terms(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.nda
 
 @dataclass(frozen=True)
 class Bags:
-    """Training documents as bags of sentences, each with the terms that it holds."""
+    """Training documents as bags of sentences. ``plain`` counts those without any term."""
 
     toxic: np.ndarray
+    plain: np.ndarray
     bag_of: np.ndarray
     hit_sentences: np.ndarray
     hit_terms: np.ndarray
 
-    def gradients(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+    def gradients(self, weights: np.ndarray, bias: float, leak: float) -> list[np.ndarray]:
         """The gradient of the labels' negative log likelihood under noisy-or."""
         log_odds = bias + np.bincount(self.hit_sentences, weights[self.hit_terms], len(self.bag_of))
         hazard = np.bincount(self.bag_of, np.logaddexp(0, log_odds), len(self.toxic))
+        hazard = hazard + self.plain * np.logaddexp(0, bias) + np.logaddexp(0, leak)
         by_bag = np.where(self.toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
         by_sentence = by_bag[self.bag_of] * sigmoid(log_odds)
-        by_term = np.bincount(self.hit_terms, by_sentence[self.hit_sentences], len(weights))
-        return by_term, by_sentence.sum()
+        return [
+            np.bincount(self.hit_terms, by_sentence[self.hit_sentences], len(weights)),
+            by_sentence.sum() + (by_bag * self.plain).sum() * sigmoid(bias),
+            by_bag.sum() * sigmoid(leak),
+        ]
+
+    def thinned(self, random: np.random.Generator) -> "Bags":
+        """The same bags with the terms of some sentences hidden."""
+        shown = (random.random(len(self.bag_of)) >= _DROPOUT)[self.hit_sentences]
+        return replace(self, hit_sentences=self.hit_sentences[shown], hit_terms=self.hit_terms[shown])
 
 
 def _bags(texts: pa.Array, toxic: np.ndarray, terms: pa.Array) -> Bags:
@@ -123,11 +141,14 @@ def _bags(texts: pa.Array, toxic: np.ndarray, terms: pa.Array) -> Bags:
         found = _Sentences(Words(chunk), terms)
         parts.append((found.text_of + n_bags, found.hit_sentences + n_sentences, found.hit_terms))
         n_bags, n_sentences = n_bags + len(chunk), n_sentences + len(found.last)
-    return Bags(toxic, *map(np.concatenate, zip(*parts)))
+    bag_of, hit_sentences, hit_terms = map(np.concatenate, zip(*parts))
+    marked, hit_sentences = np.unique(hit_sentences, return_inverse=True)
+    plain = np.bincount(np.delete(bag_of, marked), minlength=len(toxic))
+    return Bags(toxic, plain, bag_of[marked], hit_sentences, hit_terms)
 
 
 def train_noisy_or(
-    texts: pa.Array, toxic: np.ndarray, penalty: float = 0.5, steps: int = 200
+    texts: pa.Array, toxic: np.ndarray, penalty: float = 0.5, steps: int = 400
 ) -> ToxicityModel:
     """Fit texts held in memory. Weights stay non-negative, so kind words cannot hide an insult.
 
@@ -136,14 +157,21 @@ def train_noisy_or(
     """
     terms, association = _suspect_terms(texts, toxic)
     bags = _bags(texts, toxic, terms)
-    weights, bias = np.ones(len(terms)), np.array(-8.0)
+    weights, bias, leak = np.full(len(terms), 3.0), np.array(_MAX_BIAS), np.array(-4.0)
     penalties = penalty * _MIN_ASSOCIATION / association
-    optimiser = Adam([weights, bias], rate=0.3)
-    for _ in range(steps):
-        by_term, by_bias = bags.gradients(weights, bias)
-        optimiser.step([by_term + penalties, by_bias])
+    optimiser, random = Adam([weights, bias, leak], rate=0.0), np.random.default_rng(0)
+    for step in range(steps):
+        by_term, *others = bags.thinned(random).gradients(weights, bias, leak)
+        optimiser.rate = 0.5 * (1 - step / steps)
+        optimiser.step([by_term + penalties, *others])
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(terms.filter(weights > 0), weights[weights > 0], float(bias))
+        np.minimum(bias, _MAX_BIAS, out=bias)
+
+    # Hidden sentences inflate the leak, so it is fitted once more with all of them shown.
+    optimiser = Adam([leak], rate=0.1)
+    for _ in range(100):
+        optimiser.step(bags.gradients(weights, bias, leak)[-1:])
+    return ToxicityModel(terms.filter(weights > 0), weights[weights > 0], float(bias), float(leak))
 
 
 def fit_toxicity_model(
@@ -167,10 +195,11 @@ def score_texts(model: ToxicityModel, texts: pa.Array, min_sentence_score: float
     evidence = np.bincount(found.hit_sentences, model.weights[found.hit_terms], len(found.last))
     hazards = np.logaddexp(0, model.bias + evidence)
     scores = -np.expm1(-hazards)
+    leak = np.logaddexp(0, model.leak) * (words.per_text > 0)
     flagged = np.flatnonzero(scores >= min_sentence_score)
     spans = *words.spans(found.first[flagged], found.last[flagged]), scores[flagged]
     return {
-        "score": 0.0 - np.expm1(-np.bincount(found.text_of, hazards, len(texts))),
+        "score": 0.0 - np.expm1(-leak - np.bincount(found.text_of, hazards, len(texts))),
         "offending": pa.ListArray.from_arrays(
             offsets_of(np.bincount(found.text_of[flagged], minlength=len(texts))),
             pa.StructArray.from_arrays(spans, ["start", "end", "score"]),
