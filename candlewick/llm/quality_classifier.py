@@ -19,8 +19,10 @@ _CHARACTER_KINDS = "capitals", "digits", "symbols", "exclamations", "punctuation
 # Scaling the neighbours' features down makes the penalty favour what a line says about itself.
 _NEIGHBOUR_SCALE = 0.25
 
+_DOCUMENTS_PER_CHAIN = 4
 
-def _features(lines: Lines) -> np.ndarray:
+
+def _features(lines: Lines, chain_of: np.ndarray) -> np.ndarray:
     counts = lines.counts
     own = np.column_stack(
         [
@@ -33,7 +35,7 @@ def _features(lines: Lines) -> np.ndarray:
             counts["closed"],
         ]
     )
-    linked = _NEIGHBOUR_SCALE * (np.diff(lines.text_of) == 0)[:, None]
+    linked = _NEIGHBOUR_SCALE * (np.diff(chain_of) == 0)[:, None]
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1] * linked, own[1:] * linked
     return np.column_stack([np.ones(len(own)), own, before, after])
@@ -56,14 +58,16 @@ def fit_quality_model(
 ) -> ChainModel:
     """Learn line labels from ``labels(doc_id, <label>)``, where 1 marks a good document.
 
-    The fit uses at most ``max_documents`` labelled documents, of ``max_bytes`` together.
+    The fit uses at most ``max_documents`` labelled documents, of ``max_bytes`` together. They are
+    chained several at a time, or the model would never see a good line next to a bad one.
     """
     texts, good = labelled_sample(docs, labels, label, max_documents, max_bytes)
     measured = [measure_lines(Words(chunk)) for chunk in chunks(texts)]
     firsts = offsets_of([lines.n_texts for lines in measured])
+    chained = [lines.text_of // _DOCUMENTS_PER_CHAIN for lines in measured]
     return fit_chain_model(
-        np.concatenate([_features(lines) for lines in measured]),
-        Chains(np.concatenate([lines.total() for lines in measured])),
+        np.concatenate(list(map(_features, measured, chained))),
+        Chains(np.concatenate(list(map(np.bincount, chained)))),
         np.concatenate([_line_labels(lines, good[at:]) for lines, at in zip(measured, firsts)]),
         penalty,
     )
@@ -78,7 +82,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     def measure(texts: pa.Array) -> dict:
         lines = measure_lines(Words(texts))
-        good = model.marginals(_features(lines), Chains(lines.total()))
+        good = model.marginals(_features(lines, lines.text_of), Chains(lines.total()))
         return {
             "score": np.minimum(lines.weighted_mean(good), 1.0),
             "line_scores": pa.ListArray.from_arrays(offsets_of(lines.total()), good),
