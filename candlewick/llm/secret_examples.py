@@ -109,7 +109,7 @@ class _Maker:
         else:
             options = [(each, self.stand_in) for each in (named, named, bearer, in_url)]
             options += [(each, self.identifier) for each in (bare, bare, harmless)]
-            options += [(each, self.hexadecimal) for each in (bare, harmless)]
+            options += [(each, self.hexadecimal) for each in (bare, harmless, harmless)]
         (opening, closing), make = self.pick(*options)
         return opening, make(), closing
 

@@ -105,10 +105,11 @@ def _encode(excerpts: Sequence[Excerpt]) -> tuple[np.ndarray, np.ndarray]:
     """One row of symbols per piece of each candidate, and the candidate that each row is of."""
     width, rows, owners, lengths = _BEFORE + _PIECE + _AFTER, [], [], []
     for owner, (before, value, after) in enumerate(excerpts):
+        before, after = before.lower()[-_BEFORE:].rjust(_BEFORE), after.lower()[:_AFTER]
         last = max(len(value) - _PIECE, 0)
         for start in (*range(0, last, _PIECE), last):
             piece = value[start : start + _PIECE]
-            rows.append((before[-_BEFORE:].rjust(_BEFORE) + piece + after[:_AFTER]).ljust(width))
+            rows.append((before + piece + after).ljust(width))
             owners.append(owner)
             lengths.append(len(piece))
     symbols = np.frombuffer("".join(rows).encode("ascii", "replace"), np.uint8).reshape(-1, width)
@@ -145,7 +146,7 @@ def _calibrate(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_secret_model(
-    findings: DataFrame, min_recall: float = 0.98, max_findings: int = 20_000, steps: int = 900
+    findings: DataFrame, min_recall: float = 0.98, max_findings: int = 20_000, steps: int = 1200
 ) -> SecretModel:
     """Learn from reviewed ``findings(kind, before, value, after, is_secret)``.
 
