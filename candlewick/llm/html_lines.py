@@ -15,6 +15,9 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A slash right after an unquoted value belongs to that value.
+_SELF_CLOSING = "/", " /", '"/', "'/"
+
 # Elements that hold no visible text. Tags within the first kind are not markup.
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _INVISIBLE = frozenset("audio canvas datalist object svg template video".split())
@@ -112,7 +115,7 @@ class _OpenElements:
             self.close("p")
         while tag in _ENDED_BY.get(self.top.tag, ()):
             self.close(self.top.tag)
-        if tag not in _VOID and not attributes.endswith("/"):
+        if tag not in _VOID and attributes[-2:] not in _SELF_CLOSING:
             self._stack.append(_element(tag, attributes, self.top))
             self._counts[tag] += 1
 
