@@ -61,6 +61,8 @@ def as_hex(fingerprint: str) -> Column:
 
 
 def _search(distinct: DataFrame, method: SimHash, contract: bool) -> DataFrame:
+    """The links found in each shard; ``contract`` reduces them there to one per fingerprint."""
+
     def search(shard: pa.Table) -> pa.Table:
         points = np.unique(shard["fingerprint"].to_numpy())
         pairs = close_pairs(points, method.max_distance)
@@ -76,7 +78,7 @@ def _search(distinct: DataFrame, method: SimHash, contract: bool) -> DataFrame:
 
 def linked_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Every linked pair of distinct values of ``fingerprint``: ``(lower, higher, distance)``."""
-    pairs = _search(materialize(fingerprints.select("fingerprint").distinct()), method, False)
+    pairs = _search(fingerprints.select("fingerprint").distinct(), method, contract=False)
     distance = F.bit_count(F.col("root").bitwiseXOR(F.col("node")))
     return pairs.distinct().select("root", "node", distance).toDF("lower", "higher", "distance")
 
@@ -91,7 +93,8 @@ def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
     )
-    roots = connected_components(_search(distinct, method, True)).toDF("fingerprint", "root")
+    links = _search(distinct, method, contract=True)
+    roots = connected_components(links).toDF("fingerprint", "root")
     members = roots.union(roots.select("root", "root").distinct())
     labelled = materialize(
         distinct.join(members, "fingerprint", "left").where("root IS NOT NULL OR size > 1")

@@ -126,9 +126,9 @@ def overlapping_shards(fingerprints: DataFrame, radius: int, shard_rows: int) ->
     Shards are divided until none has over ``shard_rows``, unless it is one tight cluster. Each
     level copies about a tenth of the rows per bit of radius, so the method suits small radii.
     """
-    even_share = fingerprints.count() // settings.shuffle_partitions(fingerprints.sparkSession)
+    sharded = materialize(fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint"))
+    even_share = sharded.count() // settings.shuffle_partitions(sharded.sparkSession)
     limit = min(shard_rows, max(_SMALLEST_SHARD, even_share))
-    sharded = fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint")
     while True:
         oversized = materialize(sharded.groupBy("shard").count().where(F.col("count") > limit))
         if oversized.isEmpty():
