@@ -22,7 +22,7 @@ def labelled_sample(
     """Whole texts and their 0/1 labels: at most ``max_documents``, of ``max_bytes`` together.
 
     The choice goes by a hash of the id, so it does not depend on partitioning. Null labels and
-    null ids are ignored, and a document with both labels counts as 1.
+    null ids are ignored. A repeated id counts once, with its highest label and first text.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = (
@@ -34,16 +34,15 @@ def labelled_sample(
         .limit(max_documents)
     )
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         docs.select("doc_id", "text")
         .where(size <= max_bytes)
         .join(F.broadcast(chosen), "doc_id")
-        .orderBy(*order, "text")
-        .limit(max_documents)
-        .withColumn("bytes", F.sum(size).over(so_far))
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
+        .withColumn("bytes", F.sum(size).over(Window.orderBy(*order)))
         .where(F.col("bytes") <= max_bytes)
-        .select("text", "label")
+        .select(F.make_valid_utf8("text").alias("text"), "label")
         .toArrow()
     )
     return sample["text"].combine_chunks(), sample["label"].to_numpy() > 0
