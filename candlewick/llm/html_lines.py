@@ -86,19 +86,20 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     visible = parent.visible and not hidden and tag not in _INVISIBLE
 
     signs = {tag} & _FURNITURE_TAGS
-    if values and tag not in ("html", "body", "main"):
+    if values and tag not in ("html", "body"):
         for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
             if _LAYOUT_WORDS.isdisjoint(words := _WORD.findall(name)):
                 signs.update(_FURNITURE_WORDS.intersection(words))
     if parent.mark in (MAIN, ARTICLE):
         signs.discard("header")
 
+    # Some sites wrap the whole page in a form, so the main element overrules what it lies in.
+    if "main" in (tag, values.get("role")):
+        return _Element(tag, max(parent.mark, MAIN), visible)
     if signs or parent.mark == FURNITURE:
         return _Element(tag, FURNITURE, visible)
     if tag == "article" or values.get("itemprop") == "articlebody":
         return _Element(tag, ARTICLE, visible)
-    if "main" in (tag, values.get("role")):
-        return _Element(tag, max(parent.mark, MAIN), visible)
     return _Element(tag, parent.mark, visible)
 
 
