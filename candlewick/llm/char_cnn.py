@@ -42,7 +42,8 @@ class CharCnn(NamedTuple):
 
     def _layers(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         embedded = self.embedding.take(symbols, axis=0).reshape(len(symbols), -1)
-        patches = sliding_window_view(embedded, _KERNEL * _EMBEDDING, axis=1)[:, ::_EMBEDDING].copy()
+        windows = sliding_window_view(embedded, _KERNEL * _EMBEDDING, axis=1)
+        patches = windows[:, ::_EMBEDDING].copy()
         maps = np.maximum(patches @ self.filters + self.filter_bias, 0)
         pooled = np.hstack([maps.max(axis=1), maps.mean(axis=1)])
         hidden = np.tanh(pooled @ self.hidden + self.hidden_bias)

@@ -121,13 +121,14 @@ def _seed_index(item_seeds: DataFrame, method: Tiling) -> DataFrame:
     spread = materialize(item_seeds.groupBy("seed").count().where("count > 1"))
     seeds = Lookup(spread, "seed").onto(item_seeds)
 
-    # A seed that directly follows an equally common one adds one token to what that one covers.
+    # A seed that directly follows the one before it in the item covers only one more token.
     commonest_first = Window.partitionBy("item").orderBy(F.desc("count"), "position")
     follows = F.lag("position").over(commonest_first) == F.col("position") - 1
     seeds = seeds.withColumn("adds", F.when(follows, 1).otherwise(width))
     seeds = seeds.withColumn("covered", F.sum("adds").over(commonest_first))
     needed = F.col("length") * method.min_coverage
-    assumed = F.col("count").isNotNull() & (F.col("covered") / F.col("length") < method.min_coverage)
+    falls_short = F.col("covered") / F.col("length") < method.min_coverage
+    assumed = F.col("count").isNotNull() & falls_short
     granted = F.max(F.when(assumed, F.col("covered")).otherwise(0)).over(Window.partitionBy("item"))
     seeds = seeds.withColumn("credit", width / F.greatest(needed - granted, F.lit(1)))
     return seeds.where(~assumed).groupBy("seed", "item").agg(F.sum("credit").alias("credit"))
@@ -160,8 +161,8 @@ def _tile(pairs: DataFrame, method: Tiling) -> DataFrame:
     """The pairs of excerpt and item whose tiles reach the coverage, with that ``coverage``."""
 
     def coverage(item: pa.ListScalar, excerpt: pa.ListScalar) -> float:
-        tiles = greedy_tiles(item.values.to_numpy(), excerpt.values.to_numpy(), method.shortest_tile)
-        return sum(tile.length for tile in tiles) / len(item)
+        tokens = item.values.to_numpy(), excerpt.values.to_numpy()
+        return sum(tile.length for tile in greedy_tiles(*tokens, method.shortest_tile)) / len(item)
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +194,9 @@ def _judged(docs: DataFrame, benchmark: DataFrame, method: Tiling) -> DataFrame:
     best = F.min(F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id"))["item_id"]
     leaks = _tile(pairs, method).groupBy("excerpt")
     leaks = leaks.agg(
-        F.sum("n_items").alias("n_items"), best.alias("item_id"), F.max("coverage").alias("coverage")
+        F.sum("n_items").alias("n_items"),
+        best.alias("item_id"),
+        F.max("coverage").alias("coverage"),
     )
     judged = Lookup(materialize(leaks), "excerpt").onto(suspects.select("doc_id", "key", "excerpt"))
     clean = rows.where("excerpt IS NULL").select("doc_id", "key")
@@ -217,7 +220,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, method: Tiling = Tiling())
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, method: Tiling = Tiling()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, method: Tiling = Tiling()
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, into which no item has leaked."""
     leaked = _judged(docs, benchmark, method).where("coverage IS NOT NULL")
     decisions = materialize(leaked.select("key", F.lit(True).alias("leaked")).distinct())

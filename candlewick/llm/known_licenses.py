@@ -121,7 +121,7 @@ TEXTS = {
 }
 
 # The Creative Commons conditions, by their abbreviations.
-_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_CONDITIONS = dict(BY="Attribution", SA="ShareAlike", NC="NonCommercial", ND="NoDerivatives")
 
 # The parts from which a one-line notice is put together, before the licence's name.
 _SUBJECTS = "", "This work is", "This project is", "This software is", "Content is"

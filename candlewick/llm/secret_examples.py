@@ -60,7 +60,8 @@ class _Maker:
 
     def hexadecimal(self) -> str:
         digits = self.random.randbytes(self.pick(8, 12, 16, 20, 32)).hex()
-        return self.pick(digits, digits, digits.upper(), str(uuid.UUID(int=self.random.getrandbits(128))))
+        dashed = str(uuid.UUID(int=self.random.getrandbits(128)))
+        return self.pick(digits, digits, digits.upper(), dashed)
 
     def token(self) -> str:
         encoded = base64.b64encode(self.random.randbytes(self.random.randint(18, 66))).decode()
@@ -102,7 +103,8 @@ class _Maker:
         named, bare = self.assignment(_CREDENTIAL_NAMES), ("", "")
         in_url = f"{self.pick('postgres', 'https', 'amqp')}://{self.pick(*_NAMES)}:", "@example.org"
         bearer = "Authorization: Bearer ", ""
-        harmless = self.pick(self.assignment(_HARMLESS_NAMES), (f"{self.pick(*_HARMLESS_NAMES)} ", ""))
+        mentioned = f"{self.pick(*_HARMLESS_NAMES)} ", ""
+        harmless = self.pick(self.assignment(_HARMLESS_NAMES), mentioned)
         if secret:
             options = [(named, self.token), (named, self.password), (named, self.hexadecimal)]
             options += [(bare, self.token)] * 2 + [(bearer, self.token), (in_url, self.password)]

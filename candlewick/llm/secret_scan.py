@@ -75,7 +75,7 @@ class Excerpt(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A network, the line that calibrates its log odds, and the probability each kind must reach."""
+    """A network, the line that calibrates its log odds, and a threshold for each kind."""
 
     network: CharCnn
     calibration: tuple[float, float]
@@ -178,7 +178,7 @@ def fit_secret_model(
     return SecretModel(network, (slope, shift), thresholds)
 
 
-def _accepted(model: SecretModel, scored: list[tuple[Span, float]]) -> Iterator[tuple]:
+def _accepted(model: SecretModel, scored: list[tuple[Span, float]]) -> list[tuple]:
     """The base spans, and the likely ones that do not lie within another, in order of start."""
     likely = [
         (*span, probability)
@@ -230,16 +230,17 @@ def _redacted(text: str, findings: list[tuple], marker: str) -> str:
     return "".join([*pieces, text[reach:]])
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "[secret removed]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, marker: str = "[secret removed]"
+) -> DataFrame:
     """The same rows and columns, with each finding in ``text`` replaced by ``marker``.
 
     Overlapping findings share one marker. Texts without findings, null ones too, stay as they are.
     """
 
     def measure(texts: pa.Array) -> dict:
-        scanned = zip(texts, scan_texts(model, texts))
-        changed = [_redacted(text.as_py(), found, marker) if found else None for text, found in scanned]
-        return {"redacted": changed}
+        scanned = zip(texts.to_pylist(), scan_texts(model, texts))
+        return {"redacted": [_redacted(*each, marker) if each[1] else None for each in scanned]}
 
     rows = annotate(docs.select(F.struct("*").alias("row"), "text"), measure, "redacted string")
     row = F.col("row").withField("text", F.coalesce("redacted", "text"))

@@ -23,7 +23,7 @@ _WHOLE_WORD = "$"
 # A term takes part in the fit if its G statistic for toxic against clean documents is this high.
 _MIN_ASSOCIATION = 9.0
 
-# Each step hides this share of the sentences, or one insult per document would be all that is learnt.
+# Each step hides this share of the sentences, or only one insult per document would be learnt.
 _DROPOUT = 0.6
 
 # The highest log odds of a sentence without terms: a million of them still make a clean document.
@@ -37,7 +37,7 @@ class ToxicityModel:
     """A sentence's log odds are ``bias`` plus the weights of its words' terms.
 
     Terms are lower-case stems, or whole words followed by ``$``. ``leak`` is the log odds that a
-    document is toxic for a reason that no term shows; without it, length alone would take the blame.
+    document is toxic for a reason that no term shows; without it, length would take the blame.
     """
 
     terms: pa.Array
@@ -132,7 +132,8 @@ class Bags:
     def thinned(self, random: np.random.Generator) -> "Bags":
         """The same bags with the terms of some sentences hidden."""
         shown = (random.random(len(self.bag_of)) >= _DROPOUT)[self.hit_sentences]
-        return replace(self, hit_sentences=self.hit_sentences[shown], hit_terms=self.hit_terms[shown])
+        sentences, terms = self.hit_sentences[shown], self.hit_terms[shown]
+        return replace(self, hit_sentences=sentences, hit_terms=terms)
 
 
 def _bags(texts: pa.Array, toxic: np.ndarray, terms: pa.Array) -> Bags:

@@ -9,7 +9,16 @@ from hypothesis import strategies as st
 
 from candlewick.llm import decontamination, queries
 from candlewick.llm.tiling import greedy_tiles
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, frame, ids, prose, read_rows, words
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    documents,
+    frame,
+    ids,
+    prose,
+    read_rows,
+    words,
+)
 
 BENCHMARK = "item_id long, text string"
 
@@ -49,7 +58,7 @@ def plain_leaks(docs, items):
 
 
 def flagged(rows):
-    return {row.doc_id: (row.n_items, row.item_id, row.coverage) for row in rows if row.contaminated}
+    return {row.doc_id: row[2:] for row in rows if row.contaminated}
 
 
 TOKENS = st.lists(st.sampled_from([[1], [2], [3], [1, 2] * 5, [1] * 9]), max_size=10)
@@ -111,5 +120,6 @@ def test_the_sample_corpus(spark, sample_corpus):
 
 
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
-    found = decontamination.find_leaks(documents(spark, [(1, "a b c d")]), frame(spark, [], BENCHMARK))
+    docs = documents(spark, [(1, "a b c d")])
+    found = decontamination.find_leaks(docs, frame(spark, [], BENCHMARK))
     assert found.collect() == [(1, False, 0, None, 0.0)]

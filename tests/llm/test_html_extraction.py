@@ -72,10 +72,11 @@ def test_differencing_alone_removes_each_sections_template(spark):
     quoting, quoted = unmarked_page("news", "Goodbye", "she said."), "Goodbye she said."
     alone = "Welcome to the site All about x Alone. Write to us Goodbye"
     shared = "<p>Menu</p><article><p>Both say this.</p><p>{}</p></article>"
+    one_line = " ".join(LONG_TEXT.split())
     cases += [
         ("http://big.example/news/5b", quoting, quoted),
         ("https://BIG.example/news/7?print", cases[7][1] + "<!-- again -->", cases[7][2]),
-        ("http://big.example/shop/long", unmarked_page("shop", LONG_TEXT), " ".join(LONG_TEXT.split())),
+        ("http://big.example/shop/long", unmarked_page("shop", LONG_TEXT), one_line),
         ("http://small.example/news/1", unmarked_page("x", "Alone."), alone),
         (None, unmarked_page("x", "Alone."), alone),
         ("http://blog.example/1", shared.format("One."), "Both say this. One."),

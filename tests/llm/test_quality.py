@@ -18,7 +18,7 @@ def base_figures(text):
     found, lines = WORD.findall(text or ""), (text or "").split("\n")
     windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len({at + n for at, each in enumerate(windows) if seen[each] > 1 for n in range(5)})
     worded = [line for line in lines if WORD.search(line)]
     return (
         len(found),
@@ -110,8 +110,9 @@ def test_a_third_of_the_ids_is_held_out(spark):
 
 
 def test_empty_tables(spark, line_model):
-    nothing = documents(spark, [])
-    model = quality_classifier.fit_quality_model(nothing, frame(spark, [], "doc_id long, quality int"))
+    nothing, one = documents(spark, []), documents(spark, [(1, "a")])
+    no_labels = frame(spark, [], "doc_id long, quality int")
+    model = quality_classifier.fit_quality_model(nothing, no_labels)
     assert quality_classifier.score_quality(nothing, model).collect() == []
-    assert quality_classifier.score_quality(documents(spark, [(1, "a")]), model).first().score == 0.5
+    assert quality_classifier.score_quality(one, model).first().score == 0.5
     assert quality_rules.apply_quality_rules(nothing, line_model).collect() == []

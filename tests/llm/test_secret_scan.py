@@ -24,7 +24,8 @@ from tests.llm.corpus import (
     words,
 )
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "(password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""(?ai){KEYWORD}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 TOKEN = "ghp_" + "Zx81QmPa7LrT0vKe5NcW3hJd9YbU2sGf6Ai4"
 
 
@@ -60,7 +61,8 @@ def test_backpropagation_against_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3, abs=1e-14)
 
 
-PIECES = "token", "API_KEY", "paſſword", "toKen", "=", ": ", '"', "AKIA", "ABCD1234", "abcdef01", "😀"
+KEYWORDS = "token", "API_KEY", "paſſword", "toKen"
+PIECES = *KEYWORDS, "=", ": ", '"', "AKIA", "ABCD1234", "abcdef01", "😀"
 
 
 @settings(deadline=None)

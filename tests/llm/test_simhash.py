@@ -99,7 +99,7 @@ def test_the_sample_corpus(spark, sample_corpus):
 
 
 def test_odd_rows_and_a_hot_group_of_copies(spark):
-    copies = [(n, prose(50, "hot").upper() if n else prose(50, "hot")) for n in (None, *range(7, 27))]
+    copies = [(None, prose(50, "hot")), *((n, prose(50, "hot").upper()) for n in range(7, 27))]
     docs = documents(spark, [*copies, *ODD_DOCUMENTS], "fingerprint", "first", "root")
     with overridden(spark, LARGE_TABLE_STRATEGIES):
         found = simhash.near_duplicate_groups(docs).collect()
