@@ -15,8 +15,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Lets quoted values hold line breaks. Spark cannot split a file that it reads this way.
-MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
+# How many of a folder's files are looked at to see how their lines end.
+_FILES_LOOKED_AT = 32
+
+# Fails on a record with too few or too many fields, which shows only if all are parsed.
+_WHOLE_RECORDS = {"mode": "FAILFAST", "columnPruning": False}
 
 # Keeps each CSV file small enough for one task to read.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -87,26 +90,46 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def read_prices(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Headered price CSV as text columns, found by name; ``type_prices`` types them.
+def csv_read_options(spark: SparkSession, path: str, multiline: bool) -> dict:
+    """Options for headered files whose lines end with LF or CRLF. An unexpected header fails.
 
-    All files must share one header, or the read fails; ``read_price_files`` takes mixed layouts.
-    Set ``multiline`` for files whose quoted values may hold line breaks. Lines without a
-    ``bar_id`` are numbered as they are read; store the result to keep those numbers fixed.
+    ``multiline`` lets quoted values hold line breaks, and keeps Spark from splitting a file. Those
+    stay exactly as written if the parser is told the line end. Where the files do not show one, it
+    finds each file's own, and reads a CRLF inside the quotes of a CRLF file as LF.
     """
-    options = {**CSV_OPTIONS, **(MULTILINE_OPTIONS if multiline else {})}
-    text = spark.read.options(**options, enforceSchema=False).csv(path)
+    options = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": multiline}
+    if not multiline:
+        return options
+    some = spark.read.text(path).inputFiles()[:_FILES_LOOKED_AT]
+    headers = (filesystem.first_line(spark, file) for file in some)
+    ends = {"\r\n" if header.endswith(b"\r") else "\n" for header in headers if header}
+    return options | {"lineSep": ends.pop()} if len(ends) == 1 else options
+
+
+def _read_csv(spark: SparkSession, path: str, multiline: bool, **more) -> DataFrame:
+    text = spark.read.options(**csv_read_options(spark, path, multiline), **more).csv(path)
     text = text.toDF(*(name.strip().lower() for name in text.columns))
     if "bar_id" in text.columns:
         return text.withColumn("bar_id", F.col("bar_id").try_cast("long"))
     return text.withColumn("bar_id", F.monotonically_increasing_id())
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_prices(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Headered price CSV as text columns, found by name; ``type_prices`` types them.
+
+    All files must share one header, or the read fails; ``read_price_files`` takes mixed layouts.
+    Lines end with LF or CRLF. Set ``multiline`` for files whose quoted values may hold line breaks.
+    Lines without a ``bar_id`` are numbered as they are read; store the result to fix those numbers.
+    """
+    return _read_csv(spark, path, multiline)
+
+
+def read_history(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A finished return-history export as text columns; ``type_history`` types them.
 
-    ``path`` is a folder written by the returns job, or a single CSV file from elsewhere. The
-    single file may be of any size, so it is read line by line, which lets Spark split it.
+    ``path`` is a folder written by the returns job, or a single CSV file from elsewhere. That file
+    may be of any size, so it is split at line ends unless ``multiline`` says that its quoted values
+    may hold some. A broken record fails the read.
     """
     require_complete(spark, path)
-    return read_prices(spark, path, multiline=filesystem.is_folder(spark, path))
+    return _read_csv(spark, path, multiline or filesystem.is_folder(spark, path), **_WHOLE_RECORDS)

@@ -2,6 +2,7 @@
 
 import uuid
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, uri: str) -> bytes:
+    """What a file holds before its first line feed, even if it is compressed; at most 64 KB."""
+    system, location = _resolve(spark, unquote(uri))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(location), system.open(location)
+    try:
+        start = (codec.createInputStream(stream) if codec else stream).readNBytes(64 * 1024)
+        return bytes(start).partition(b"\n")[0]
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)

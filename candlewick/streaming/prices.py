@@ -20,10 +20,16 @@ from candlewick.streaming.runner import Progress
 PRICE_CSV_SCHEMA = ", ".join(["bar_id BIGINT", *(f"{name} STRING" for name in PRICE_FIELDS)])
 
 
-def watch_price_files(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The lines of headered price CSV files as they arrive. A file with another header fails."""
-    options = {**files.CSV_OPTIONS, **(files.MULTILINE_OPTIONS if multiline else {})}
-    return spark.readStream.options(**options, enforceSchema=False).csv(folder, PRICE_CSV_SCHEMA)
+def watch_price_files(
+    spark: SparkSession, folder: str, multiline: bool = False, line_end: str | None = None
+) -> DataFrame:
+    """The lines of headered price CSV files as they arrive. A file with another header fails.
+
+    Each file may end its lines with LF or CRLF. A CRLF inside the quotes of a CRLF file is read as
+    LF, unless ``line_end`` says that all files end their lines that way.
+    """
+    reader = spark.readStream.options(**files.CSV_OPTIONS, enforceSchema=False)
+    return reader.csv(folder, PRICE_CSV_SCHEMA, multiLine=multiline, lineSep=line_end)
 
 
 def _returns(raw_bars: DataFrame) -> DataFrame:

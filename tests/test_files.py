@@ -1,5 +1,6 @@
 """Exports and price files. The tickers and the damaged files here are made up."""
 
+import csv
 from datetime import date
 from itertools import product
 
@@ -9,10 +10,13 @@ from candlewick import settings
 from candlewick.operators.prices import type_history, type_prices
 from candlewick.plans import exports
 from candlewick.plans.parallel import run_together
+from candlewick.schema import BAR_COLUMNS
 from candlewick.sources import files, filesystem
 from candlewick.sources.companies import read_companies
 from candlewick.sources.price_files import read_price_files
 from candlewick.sources.scratch import materialize, scratch_scope
+from candlewick.streaming.prices import append_daily_returns, watch_price_files
+from candlewick.streaming.runner import Progress
 from tests.support import assert_same_rows, column
 
 AWKWARD = ' ,"\\\n\r\t\0#a😀\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}'
@@ -69,6 +73,43 @@ def test_price_columns_are_found_by_name_and_lines_get_ids(spark, tmp_path):
     assert prices.drop("bar_id").collect() == [(" A,b", 2.5, date(2021, 1, 4)), ("B", None, None)]
 
 
+def write_prices(path, tickers, line_end):
+    with path.open("w", newline="") as file:
+        lines = ([n, "2021-01-04", 1, 2, 1, 2, 5, ticker] for n, ticker in enumerate(tickers))
+        csv.writer(file, lineterminator=line_end).writerows([BAR_COLUMNS, *lines])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("tickers", [["AAPL", "A,b", None], ["A", "A\nB", "C\r\nD", "E\r", None]])
+def test_both_line_ends_are_read_from_a_file_and_from_a_folder(spark, tmp_path, line_end, tickers):
+    write_prices(tmp_path / "part-0.csv", tickers, line_end)
+    (tmp_path / "_SUCCESS").touch()
+    file, breaks = str(tmp_path / "part-0.csv"), "A\nB" in tickers
+    for rows in (
+        files.read_prices(spark, file, multiline=True),
+        files.read_prices(spark, str(tmp_path), multiline=breaks),
+        files.read_history(spark, file, multiline=breaks),
+        files.read_history(spark, str(tmp_path)),
+    ):
+        assert column(rows, "ticker") == tickers
+
+
+def test_a_watched_folder_may_mix_line_ends(spark, tmp_path):
+    inbox, tickers = tmp_path / "inbox", ["AAPL", "A\nB"]
+    inbox.mkdir()
+    write_prices(inbox / "unix.csv", tickers, "\n")
+    write_prices(inbox / "windows.csv", tickers, "\r\n")
+    lines = watch_price_files(spark, str(inbox), multiline=True)
+    append_daily_returns(lines, f"{tmp_path}/out", Progress(f"{tmp_path}/state")).awaitTermination()
+    assert sorted(column(spark.read.parquet(f"{tmp_path}/out"), "ticker")) == sorted(tickers * 2)
+
+
+def test_a_history_record_broken_by_a_line_end_fails_the_read(spark, tmp_path):
+    write_prices(tmp_path / "history.csv", ["A\nB"], "\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.read_history(spark, str(tmp_path / "history.csv")).select("ticker").collect()
+
+
 def test_price_files_with_another_header_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("open,close\n1,2\n")
     (tmp_path / "b.csv").write_text("close,open\n2,1\n")
