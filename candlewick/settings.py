@@ -22,15 +22,6 @@ HOT_KEY_MIN_ROWS = Limit("spark.candlewick.hotKey.minRows", 100_000)
 # Larger lookup tables are joined through a salted shuffle instead of a broadcast.
 BROADCAST_MAX_BYTES = Limit("spark.candlewick.broadcast.maxBytes", 64 * 1024 * 1024)
 
-# A fit collects the sums of at most this many levels, instead of starting a job per iteration.
-MODEL_MAX_LOCAL_LEVELS = Limit("spark.candlewick.model.maxLocalLevels", 10_000)
-
-# The most text values that an R formula may turn into indicators.
-FORMULA_MAX_LEVELS = Limit("spark.candlewick.formula.maxLevels", 100_000)
-
-# The most tickers that a pivot discovers by itself; each one takes six columns.
-PIVOT_MAX_TICKERS = Limit("spark.candlewick.pivot.maxTickers", 2_000)
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is first spread."""

@@ -1,6 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -10,18 +10,21 @@ from pyspark.sql.types import StructType
 
 from candlewick.sources.filesystem import TemporaryFolder
 
+# Names a scratch folder for local sessions that have no checkpoint folder.
+LOCAL_FOLDER_VARIABLE = "CANDLEWICK_LOCAL_SCRATCH"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. A local session may do without, and then uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @contextmanager

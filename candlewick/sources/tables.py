@@ -5,11 +5,6 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_MEGABYTE = 1024 * 1024
-
-# By default Spark makes no file split smaller than this.
-_SMALLEST_SPLIT = 4 * _MEGABYTE
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -19,20 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, unique_key: str) -> DataFrame:
-    """As ``read_table``, but a table too small to give every core a split is dealt out evenly.
-
-    A few megabytes of Parquet can hold enough text to keep one task parsing for seconds. Larger
-    tables are never shuffled here.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    cores = spark.sparkContext.defaultParallelism
-    if not 2 * _MEGABYTE <= size < cores * _SMALLEST_SPLIT / 2:
-        return rows
-    return rows.repartition(min(cores, 1 + size // _MEGABYTE), unique_key)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence[str]], *columns: str) -> DataFrame:
     """A few rows of text as part of the plan, where a list of tuples would start Python workers."""
     schema = pa.schema([(name, pa.string()) for name in columns])

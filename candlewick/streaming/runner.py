@@ -3,13 +3,12 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlewick import settings
 from candlewick.sources.scratch import scratch_scope
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,23 +47,13 @@ class Progress:
             finally:
                 batch.unpersist()
 
+        # State is kept off the heap, unless the session has chosen a store itself.
         spark = rows.sparkSession
-        with settings.overridden(spark, {} if output_mode == "append" else _for_state(spark)):
+        off_heap = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB)}
+        with settings.overridden(spark, {} if output_mode == "append" else off_heap):
             return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(store_batch))
 
 
-def _for_state(spark: SparkSession) -> dict:
-    """The settings that an aggregating stream copies from the session as it starts.
-
-    Every batch commits every state store, so there is at most one per core. State is kept off the
-    heap, unless the session has chosen a store itself.
-    """
-    return {
-        _PARTITIONS: min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism),
-        _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB),
-    }
-
-
 def replay(
     batches: Iterable[DataFrame],
     deliver: Callable[[DataFrame], None],

@@ -7,10 +7,11 @@ from tests import markets
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,6 +33,15 @@ def larger_market() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def damaged_market() -> str:
+    """A copy of the larger market with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not there")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_market(tmp_path_factory) -> str:
     return markets.write_market(tmp_path_factory.mktemp("odd"), **markets.odd_tables())

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from candlewick import settings
 from candlewick.queries import analytics, returns, upkeep, volume
 from tests.support import plan_of
 
@@ -30,6 +31,14 @@ def test_shuffles_by_key(spark, sample_market, query, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_hot_ticker_is_windowed_slice_by_slice(spark, sample_market):
+    with settings.overridden(spark, {settings.HOT_KEY_MIN_ROWS.key: 3}):
+        plan = plan_of(returns.return_history(spark, sample_market))
+    assert len(re.findall(r"Window .*, \[ticker#\d+, _slice#\d+\], \[", plan)) == 2
+    assert plan.count("BroadcastHashJoin") == 2
+    assert not re.search("Python|SinglePartition|SortMergeJoin", plan)
+
+
 def test_a_report_reads_only_its_columns(spark, sample_market):
     plan = plan_of(returns.market_returns_by_day(spark, sample_market))
     assert "ReadSchema: struct<date:string,open:string,close:string>" in plan

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick import settings
 from candlewick.operators import pivot, returns, volume
 from candlewick.operators.filters import filter_ticker
 from candlewick.operators.lookup import describe_tickers
@@ -163,8 +162,9 @@ def test_pivot_prefixes_differ_even_when_case_is_ignored():
     assert list(prefixes.values()) == ["BRK_B", "brk_b_2", "BRK_B_3", "null", "null_2"]
 
 
-def test_a_market_too_wide_to_pivot_is_given_in_long_form(spark, bars):
-    with settings.overridden(spark, {settings.PIVOT_MAX_TICKERS.key: 2}):
-        with pytest.raises(pivot.TooManyTickersError):
-            pivot.yearly_ticker_pivot(bars)
-        assert_same_rows(pivot.yearly_overview(bars), pivot.yearly_ticker_measures(bars))
+def test_a_wide_market_is_pivoted_whole(spark):
+    figures = "1D AS open", "2D AS close", "100D AS daily_return", "id AS volume"
+    keys = "concat('T', id) AS ticker", "DATE '2021-01-04' AS date"
+    many = spark.range(2100).selectExpr(*keys, *figures)
+    [year] = pivot.yearly_ticker_pivot(many).collect()
+    assert (len(year), year.year, year.T2099_sum_volume) == (6 * 2100 + 1, 2021, 2099)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from candlewick import settings
 from candlewick.queries import inputs, returns_sql, streams_sql, upkeep_sql
 from candlewick.sources import files, landing
 from candlewick.sources.stored_table import UNPARTITIONED, StoredTable, by_date, by_ticker
@@ -114,3 +115,13 @@ def test_a_running_stream_reopens_a_day_for_a_late_bar(spark, tmp_path):
     finally:
         query.stop()
     assert table.read().orderBy("date").first()[1:] == (2, 50.0, 100.0, 0.0, 100.0, 13, 6)
+
+
+def test_state_is_spread_over_the_sessions_partitions(spark, tmp_path):
+    partitions, inbox = spark.sparkContext.defaultParallelism + 3, str(tmp_path / "inbox")
+    landing.stage_prices(raw_bars(spark, "2020-01-02,1,2,1,2,5,A"), inbox)
+    table, progress = StoredTable(spark, f"{tmp_path}/totals"), Progress(f"{tmp_path}/checkpoint")
+    with settings.overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        lines = prices.watch_price_files(spark, inbox)
+        prices.maintain_ticker_totals(lines, table, progress).awaitTermination()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == partitions
