@@ -9,7 +9,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import periods
@@ -19,14 +19,7 @@ from candlewick.ml.solver import ElasticNet, Moments
 from candlewick.operators.filters import complete_rows
 from candlewick.sources.scratch import materialize
 
-_FORECAST = Design("clipped_return", ("previous_return", "previous_week"))
-_FORECAST_NET = ElasticNet(penalty=1.0, l1_share=0.0)
-
-# Returns are clipped to this many percent for learning, so that one bad print cannot steer a model.
-_MAX_MOVE = 20.0
-
-# A forecast model learnt from this many rows is trusted by half, and shrunk toward 0 by the rest.
-_HALF_TRUST_ROWS = 250
+_FORECAST = Design("label", ("previous_return", "previous_week"))
 
 
 def _from_all_years(
@@ -69,35 +62,26 @@ def tune_by_year(
     )
 
 
-def _clipped(value: Column) -> Column:
-    return F.greatest(F.least(value, F.lit(_MAX_MOVE)), F.lit(-_MAX_MOVE))
-
-
-def walk_forward_forecast(returns: DataFrame) -> DataFrame:
+def walk_forward_forecast(returns: DataFrame, penalty: float = 9.0) -> DataFrame:
     """Forecast each bar's return from its ticker's previous return and the mean of the last five.
 
     ``returns`` holds current bars that have a return. Each year is forecast by a ridge regression
     over the years before it, so neither the first year nor a ticker's first bar gets a row.
+    Returns are mostly noise, so the ``penalty`` is heavy and pulls the intercept toward 0 as well.
     """
     series = Window.partitionBy("ticker").orderBy("date")
     examples = materialize(
         returns.select("ticker", "date", periods.year(), F.col("daily_return").alias("label"))
-        .withColumn("clipped_return", _clipped(F.col("label")))
-        .withColumn("previous_return", F.lag("clipped_return").over(series))
-        .withColumn("previous_week", F.avg("clipped_return").over(series.rowsBetween(-5, -1)))
+        .withColumn("previous_return", F.lag("label").over(series))
+        .withColumn("previous_week", F.avg("label").over(series.rowsBetween(-5, -1)))
     )
     first_year = examples.agg(F.min("year")).first()[0]
     usable = examples.where(F.col("previous_return").isNotNull())
-    net, half_trust = _FORECAST_NET, _HALF_TRUST_ROWS
 
     def refit(years: pd.DataFrame) -> list[tuple]:
-        models = []
-        for index in range(1, len(years)):
-            past = Moments.of(years).pooled(np.arange(index))
-            lines, trust = past.fit(net), past.count[0] / (past.count[0] + half_trust)
-            year = years["year"][index]
-            models.append((year, trust * lines.intercept[0], trust * lines.slopes[0]))
-        return models
+        each = Moments.of(years)
+        fits = (each.pooled(np.arange(n)).fit_toward_zero(penalty) for n in range(1, len(years)))
+        return [(year, fit[0], fit[1:]) for year, fit in zip(years["year"][1:], fits)]
 
     schema = "year INT, intercept DOUBLE, slopes ARRAY<DOUBLE>"
     models = _from_all_years(moments(usable, _FORECAST, "year"), refit, schema)

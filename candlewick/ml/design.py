@@ -1,6 +1,7 @@
 """Which columns a regression uses, and how."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 ONE = "1D"
 
@@ -25,6 +26,11 @@ class Factor:
         """The name of the column with a level's fitted coefficients."""
         return f"{self.column}_effect"
 
+    @property
+    def part(self) -> str:
+        """The name of the column with what those coefficients add to a row's prediction."""
+        return f"{self.column}_part"
+
     @property
     def terms(self) -> list[str]:
         """SQL for the features that a row has at its own level."""
@@ -48,8 +54,23 @@ class Design:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        of_factors = (name for factor in self.factors for name in (factor.column, *factor.slopes))
-        return tuple(dict.fromkeys((*self.variables, *of_factors)))
+        of_factors = (name for f in self.factors for name in (f.column, f.indicator, *f.slopes))
+        return tuple(dict.fromkeys((*self.variables, *filter(None, of_factors))))
+
+    @property
+    def quantities(self) -> tuple[str, ...]:
+        """The columns that are used as numbers."""
+        slopes = (name for factor in self.factors for name in factor.slopes)
+        return tuple(dict.fromkeys((*self.variables, *slopes)))
+
+    def renamed(self, names: Mapping[str, str]) -> "Design":
+        """The same design with some of its quantities taken from other columns."""
+
+        def each(columns: tuple[str, ...]) -> tuple[str, ...]:
+            return tuple(names.get(name, name) for name in columns)
+
+        factors = tuple(replace(factor, slopes=each(factor.slopes)) for factor in self.factors)
+        return Design(names.get(self.label, self.label), each(self.numbers), factors)
 
 
 _RANGE = ("high", "low", "close")
@@ -61,12 +82,11 @@ DAILY_RETURN = Design(
     (Factor("ticker", _RANKED),),
 )
 DAILY_RETURN_CATEGORICAL = Design(
-    "daily_return",
-    ("open", "close", *_RANKED),
-    (Factor("ticker", _RANKED), Factor("date"), Factor("cumulative_return"), Factor("volume")),
+    "daily_return", (), (Factor("date"), Factor("ticker"), Factor("volume_digits"))
 )
 OPEN_PRICE = Design("open", (*_RANGE, "volume"), (Factor("ticker", _RANGE),))
 OPEN_PRICE_CATEGORICAL = Design(
     "open", _RANGE, (Factor("ticker", _RANGE), Factor("date"), Factor("volume"))
 )
+OPEN_PRICE_BY_SECTOR = Design("open", _RANGE, (Factor("sector", _RANGE),))
 OPEN_FROM_RANGE = Design("open", _RANGE)

@@ -1,6 +1,6 @@
 """Residuals and fit quality of any table with ``label`` and ``prediction``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import round_half_away, varies
@@ -18,12 +18,20 @@ def residuals(predictions: DataFrame) -> DataFrame:
 
 def regression_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
     """The row count, RMSE and R², overall or per key. R² is null if the label is constant."""
-    mean_square = F.avg(F.col("residual") * F.col("residual"))
-    r2 = F.when(varies("label"), 1 - F.try_divide(mean_square, F.var_pop("label")))
+    # Values too large to be squared are measured in a larger unit.
+    huge = F.max(F.greatest(F.abs("label"), F.abs("residual"))) > 1e140
+
+    def in_units(unit: float) -> tuple[Column, Column]:
+        residual = F.col("residual") / unit
+        mean_square = F.avg(residual * residual)
+        unexplained = F.try_divide(mean_square, F.var_pop(F.col("label") / unit))
+        return F.sqrt(mean_square) * unit, F.when(varies("label"), 1 - unexplained)
+
+    rmse, r2 = (F.when(huge, a).otherwise(b) for a, b in zip(in_units(1e170), in_units(1.0)))
     return (
         residuals(predictions)
         .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.sqrt(mean_square).alias("rmse"), r2.alias("r2"))
+        .agg(F.count("*").alias("row_count"), rmse.alias("rmse"), r2.alias("r2"))
     )
 
 

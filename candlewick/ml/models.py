@@ -15,7 +15,7 @@ from candlewick.ml import design as designs
 from candlewick.ml import features, split
 from candlewick.ml.design import Design
 from candlewick.ml.effects import EffectsModel, fit_effects
-from candlewick.ml.encoding import Encoding, scale_design
+from candlewick.ml.encoding import Encoding, as_mllib_vectors, scale_design
 from candlewick.ml.evaluation import regression_metrics, with_rounded_prediction
 from candlewick.ml.solver import ElasticNet
 from candlewick.operators.filters import complete_rows
@@ -25,8 +25,14 @@ RETURN_NET = ElasticNet(penalty=0.3, l1_share=0.8, max_iter=10)
 OPEN_PRICE_NET = ElasticNet(penalty=0.1, l1_share=0.1, max_iter=10)
 OPEN_FROM_RANGE_NET = ElasticNet(penalty=0.1, l1_share=0.6, max_iter=6)
 
+# A date holds a thousandth of the rows, and its effect survives only a far lighter penalty.
+RETURN_CATEGORICAL_NET = ElasticNet(penalty=0.01, l1_share=0.8, max_iter=10)
+
 ALL_ROWS = "all"
 
+# Products of numbers up to this size can be summed without overflow.
+_LARGEST_SAFE = 1e100
+
 Model = LinearRegressionModel | EffectsModel
 
 
@@ -34,24 +40,32 @@ Model = LinearRegressionModel | EffectsModel
 class Regression:
     """A model, and its input rows with ``subset``, ``label`` and ``prediction``.
 
-    With a ``design``, the rows hold its features as separate columns instead of one vector.
+    With a ``design``, the rows hold its features as separate columns instead of one vector. A
+    scaled model's rows hold those of the ``unscaled`` design too.
     """
 
     model: Model
     predictions: DataFrame
     design: Design | None = None
+    unscaled: Design | None = None
 
     @property
     def metrics(self) -> DataFrame:
         """The RMSE and R² of each subset: ``all``, or ``train`` and ``test``."""
         return regression_metrics(self.predictions, "subset")
 
-    def with_features(self) -> DataFrame:
-        """The predictions with the ``features`` vector that the model saw."""
-        if self.design is None:
-            return self.predictions
-        encoding = Encoding.fit(self.predictions.where(_is_training()), self.design)
-        return encoding.encode(self.predictions)
+    def with_features(self, *columns: str) -> DataFrame:
+        """These columns of the predictions, with the MLlib vector ``features`` that the model saw.
+
+        A scaled model gives the vector before scaling as ``old_features``.
+        """
+        rows = self.predictions
+        if self.design is not None:
+            alike = {"old_features": self.unscaled} if self.unscaled else {}
+            rows = Encoding.fit(rows.where(_is_training()), self.design).encode(rows, **alike)
+        vectors = (name for name in ("old_features", "features") if name in rows.columns)
+        chosen = rows.select(*columns, *vectors)
+        return chosen if self.design is None else as_mllib_vectors(chosen)
 
 
 def _is_training() -> Column:
@@ -90,21 +104,33 @@ def fit_regression(
         if holdout
         else bars.withColumn("subset", F.lit(ALL_ROWS))
     )
-    if isinstance(design, Design) and design.factors:
-        return _fit_by_levels(marked, design, net, scale)
     if isinstance(design, Design):
-        rows = features.assemble_features(marked, design.numbers, design.label)
-    else:
-        rows = features.formula_features(marked, design, _is_training() if holdout else None)
+        return _fit_design(marked, design, net, scale)
+    rows = features.formula_features(marked, design, _is_training() if holdout else None)
     return _fit_vectors(rows, net, scale)
 
 
-def _fit_by_levels(bars: DataFrame, design: Design, net: ElasticNet, scale: bool) -> Regression:
+def _units(training: DataFrame, design: Design) -> dict[str, float]:
+    """What to divide each column by that is too large to be squared. Usually there is none."""
+    sizes = (F.max(F.abs(F.col(name).cast("double"))) for name in design.quantities)
+    largest = zip(design.quantities, training.agg(*sizes).first())
+    return {name: size / _LARGEST_SAFE for name, size in largest if size and size > _LARGEST_SAFE}
+
+
+def _fit_design(bars: DataFrame, design: Design, net: ElasticNet, scale: bool) -> Regression:
     rows = complete_rows(bars, design.columns).withColumn("label", F.col(design.label))
+
+    # A feature's unit does not matter to the fit. The label's does not once the penalty follows it.
+    units = _units(rows.where(_is_training()), design)
+    label_unit = units.get(design.label, 1.0)
+    rows = rows.withColumns({f"shrunk_{name}": F.col(name) / unit for name, unit in units.items()})
+    fitted = design.renamed({name: f"shrunk_{name}" for name in units})
     if scale:
-        rows, design = scale_design(rows, rows.where(_is_training()), design)
-    model = fit_effects(rows.where(_is_training()), design, net)
-    return Regression(model, predict(model, rows), design)
+        rows, fitted = scale_design(rows, rows.where(_is_training()), fitted)
+    net = replace(net, penalty=net.penalty / label_unit)
+    model = fit_effects(rows.where(_is_training()), fitted, net)
+    predictions = predict(model, rows).withColumn("prediction", F.col("prediction") * label_unit)
+    return Regression(model, predictions, *((fitted, design) if scale else (design,)))
 
 
 def _fit_vectors(rows: DataFrame, net: ElasticNet, scale: bool) -> Regression:
@@ -125,6 +151,15 @@ def model_returns(
     return fit_regression(history, design, RETURN_NET, scale, holdout)
 
 
+def model_return_sources(returns: DataFrame) -> Regression:
+    """Split the daily return into effects of its date, its ticker and the size of its volume.
+
+    The date's effect is the market's move. Volumes are classed by their number of digits.
+    """
+    classed = returns.withColumn("volume_digits", F.length(F.col("volume").cast("string")))
+    return fit_regression(classed, designs.DAILY_RETURN_CATEGORICAL, RETURN_CATEGORICAL_NET)
+
+
 def model_open_price(
     prices: DataFrame,
     scale: bool = False,

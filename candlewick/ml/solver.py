@@ -107,6 +107,17 @@ class Moments(NamedTuple):
         slopes = minimise(gram, target, self.spreads[:, :-1], *net.weights(self.spreads[:, -1]))
         return Lines(self.means[:, -1] - (slopes * self.means[:, :-1]).sum(axis=1), slopes)
 
+    def fit_toward_zero(self, penalty: float) -> np.ndarray:
+        """The first group's intercept and slopes by a ridge regression that penalises them all.
+
+        Each is penalised by its term's mean square, so a lone one shrinks by ``1 / (1 + penalty)``.
+        """
+        means = np.concatenate([[1.0], self.means[0]])
+        products = np.pad(self.covariances[0], (1, 0)) + np.outer(means, means)
+        gram, target = products[None, :-1, :-1], products[None, :-1, -1]
+        sizes = np.sqrt(np.einsum("gii->gi", gram))
+        return minimise(gram, target, sizes, 0.0, np.array([penalty]))[0]
+
     def mean_squared_error(self, lines: Lines) -> np.ndarray:
         residual = np.hstack([-lines.slopes, np.ones((len(lines.slopes), 1))])
         variance = np.einsum("gi,gij,gj->g", residual, self.covariances, residual)
@@ -153,6 +164,12 @@ class Products(NamedTuple):
     def target_spread(self) -> np.ndarray:
         return _spread(self.matrices[:, -1, -1], self.matrices[:, 0, -1])
 
+    def size_of(self, coefficients: np.ndarray) -> float:
+        """The root mean square, over all rows, of an intercept plus shared slopes."""
+        shared, _ = self._parts
+        gram = self.matrices.sum(axis=0)[shared, shared]
+        return np.sqrt(max(coefficients @ gram @ coefficients, 0))
+
     def fit_own(self, coefficients: np.ndarray, has_indicator: np.ndarray, weights) -> np.ndarray:
         """Each level's best effects, given the intercept and the shared slopes."""
         shared, own = self._parts

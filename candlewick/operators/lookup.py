@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from candlewick import settings
-from candlewick.operators.skew import find_hot_keys
+from candlewick.operators.skew import HotKeys, find_hot_keys
 from candlewick.sources.scratch import materialize
 
 # What reports show for a ticker that the company table does not describe.
@@ -33,23 +33,26 @@ class Lookup:
     key: str
 
     @cached_property
-    def fits_broadcast(self) -> bool:
-        """Whether the table's uncompressed size is within the broadcast limit."""
+    def size(self) -> int:
+        """The table's uncompressed bytes; 0 if it has no rows."""
         row_bytes = sum(map(_bytes_of, self.table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
-        return size <= settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
+        return self.table.agg(F.sum(row_bytes)).first()[0] or 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
 
-    def onto(self, rows: DataFrame, skewed: bool = True) -> DataFrame:
+    def onto(self, rows: DataFrame, skewed: bool | HotKeys = True) -> DataFrame:
         """Add the table's columns to ``rows``; nulls where it has no match. Null matches null.
 
         A small table is broadcast. With a large one both sides are shuffled, and the rows of hot
-        keys are salted over many tasks. ``skewed=False`` skips the search for hot keys, for rows
-        that cannot have any.
+        keys are salted over many tasks. ``skewed`` spares the search for those: pass them if they
+        are known, or False for rows that cannot have any.
         """
         table, same = self.table, [F.col(self.key).eqNullSafe(F.col("_table_key"))]
         if self.fits_broadcast:
             table = F.broadcast(table)
-        elif skewed and (hot := find_hot_keys(rows, self.key)):
+        elif hot := (find_hot_keys(rows, self.key) if skewed is True else skewed):
             salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
             table = hot.with_pieces(table).withColumn("_table_salt", salts).drop("_pieces")
             salt = F.pmod(F.hash(*rows.columns), F.col("_pieces"))

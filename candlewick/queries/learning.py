@@ -1,17 +1,22 @@
-"""Features, splits and regressions. A query that returns predictions also logs RMSE and R²."""
+"""Features, splits and regressions.
 
-import logging
+A query that returns a model's predictions stores them in scratch space, with their RMSE and R² as
+the table ``metrics`` beside them. The tables that only the fit needed are removed at once.
+"""
+
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.ml import by_year, converged, evaluation, features, models, split
 from candlewick.ml.design import (
     DAILY_RETURN,
-    DAILY_RETURN_CATEGORICAL,
     OPEN_FROM_RANGE,
     OPEN_PRICE,
+    OPEN_PRICE_BY_SECTOR,
     OPEN_PRICE_CATEGORICAL,
     Design,
 )
@@ -19,19 +24,19 @@ from candlewick.ml.effects import fit_effects
 from candlewick.ml.encoding import Encoding
 from candlewick.operators.filters import complete_rows, keep_where
 from candlewick.operators.lookup import with_company_field
-from candlewick.operators.prices import type_prices
-from candlewick.plans.regression_job import HOLDOUT
+from candlewick.operators.returns import return_history, with_daily_return
+from candlewick.plans.regression_job import HOLDOUT, export_models, store_with_metrics
 from candlewick.queries import inputs
 from candlewick.schema import BAR_COLUMNS
 from candlewick.sources import files
-from candlewick.sources.scratch import materialize, scratch_folder
-
-log = logging.getLogger(__name__)
+from candlewick.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _ROW = ("bar_id", "date", "ticker")
 _SCORED = (*_ROW, "label", "prediction")
 _SCORED_BY_SUBSET = (*_ROW, "subset", "label", "prediction")
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.prices(spark, data_dir).select(*BAR_COLUMNS)
@@ -39,20 +44,26 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars, parsed once for a model that passes over them several times."""
-    return materialize(type_prices(inputs.spread_bars(spark, data_dir)).select(*BAR_COLUMNS))
+    return materialize(_prices(spark, data_dir))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.history(spark, data_dir))
 
 
-def _report(name: str, metrics: DataFrame) -> None:
-    log.info("%s: %s", name, [row.asDict() for row in metrics.collect()])
+def _stored(*metric_keys: str) -> Callable[[Query], Query]:
+    """Store a query's predictions with their metrics, and release its other scratch tables."""
+
+    def decorate(predict: Query) -> Query:
+        @wraps(predict)
+        def query(spark: SparkSession, data_dir: str) -> DataFrame:
+            output = scratch_folder(spark, predict.__name__)
+            with scratch_scope():
+                return store_with_metrics(predict(spark, data_dir), output, *metric_keys)
 
+        return query
 
-def _reported(name: str, regression: models.Regression) -> DataFrame:
-    _report(name, regression.metrics)
-    return regression.predictions
+    return decorate
 
 
 def _encoded(bars: DataFrame, design: Design) -> DataFrame:
@@ -142,73 +153,107 @@ def per_ticker_open_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return as forecast from earlier days, by a model refitted every year."""
-    forecast = by_year.walk_forward_forecast(inputs.current_returns(spark, data_dir))
-    _report("return forecast", evaluation.regression_metrics(forecast, "year"))
-    return forecast.drop("year")
+    output = scratch_folder(spark, "forecast")
+    with scratch_scope():
+        forecast = by_year.walk_forward_forecast(inputs.current_returns(spark, data_dir))
+        return store_with_metrics(forecast, output, "year").drop("year")
 
 
+@_stored()
 def return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily return as explained by the rest of the history, with residuals."""
-    predictions = _reported("return model", models.model_returns(_history(spark, data_dir)))
+    predictions = models.model_returns(_history(spark, data_dir)).predictions
     return evaluation.residuals(predictions).select(*_SCORED, "residual")
 
 
+@_stored()
 def return_model_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return model on features scaled to unit spread."""
-    regression = models.model_returns(_history(spark, data_dir), scale=True)
-    return _reported("scaled return model", regression).select(*_SCORED)
+    return models.model_returns(_history(spark, data_dir), scale=True).predictions.select(*_SCORED)
 
 
+@_stored("subset")
 def return_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return model fitted on 70% of the history and tested on the rest."""
     regression = models.model_returns(_history(spark, data_dir), holdout=HOLDOUT)
-    return _reported("hold-out return model", regression).select(*_SCORED_BY_SUBSET)
+    return regression.predictions.select(*_SCORED_BY_SUBSET)
 
 
+@_stored()
 def return_model_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return model with a separate effect for each date, cumulative return and volume."""
-    regression = models.model_returns(_history(spark, data_dir), design=DAILY_RETURN_CATEGORICAL)
-    return _reported("categorical return model", regression).select(*_SCORED)
+    """The daily return as the sum of effects of its date, its ticker and the size of its volume."""
+    returns = with_daily_return(_stored_prices(spark, data_dir))
+    return models.model_return_sources(returns).predictions.select(*_SCORED)
 
 
+@_stored()
 def open_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open as explained by the day's other figures, with slopes per ticker."""
-    regression = models.model_open_price(_prices(spark, data_dir))
-    return _reported("open model", regression).select(*_SCORED)
+    return models.model_open_price(_stored_prices(spark, data_dir)).predictions.select(*_SCORED)
 
 
+@_stored()
 def open_price_model_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model on features scaled to unit spread."""
     regression = models.model_open_price(_stored_prices(spark, data_dir), scale=True)
-    return _reported("scaled open model", regression).select(*_SCORED)
+    return regression.predictions.select(*_SCORED)
 
 
+@_stored("subset")
 def open_price_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model fitted on 70% of the bars and tested on the rest."""
-    regression = models.model_open_price(_prices(spark, data_dir), holdout=HOLDOUT)
-    return _reported("hold-out open model", regression).select(*_SCORED_BY_SUBSET)
+    regression = models.model_open_price(_stored_prices(spark, data_dir), holdout=HOLDOUT)
+    return regression.predictions.select(*_SCORED_BY_SUBSET)
 
 
+@_stored()
 def open_price_model_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model with a separate effect for each date and each volume."""
     prices = _stored_prices(spark, data_dir)
     regression = models.model_open_price(prices, design=OPEN_PRICE_CATEGORICAL)
-    return _reported("categorical open model", regression).select(*_SCORED)
+    return regression.predictions.select(*_SCORED)
 
 
+@_stored()
 def open_from_range_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open as explained by high, low and close alone, also rounded to cents."""
     regression = models.model_open_from_range(_stored_prices(spark, data_dir))
-    return _reported("range model", regression).select(*_SCORED, "prediction_round")
+    return regression.predictions.select(*_SCORED, "prediction_round")
 
 
+@_stored()
 def open_price_model_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening-price model with slopes per sector, which also fit a newly listed ticker."""
-    prices, companies = _stored_prices(spark, data_dir), inputs.companies(spark, data_dir)
-    formula = "open ~ high + low + close + sector + sector:high + sector:low + sector:close"
-    bars = with_company_field(prices, companies, "sector", "sector")
-    regression = models.model_open_price(bars, design=formula)
-    return _reported("sector open model", regression).select(*_ROW, "sector", "label", "prediction")
+    prices, companies = _prices(spark, data_dir), inputs.companies(spark, data_dir)
+    bars = materialize(with_company_field(prices.drop("volume"), companies, "sector", "sector"))
+    regression = models.model_open_price(bars, design=OPEN_PRICE_BY_SECTOR)
+    return regression.predictions.select(*_ROW, "sector", "label", "prediction")
+
+
+def prediction_features_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all seven models, and give the scaled ones' features before and after scaling."""
+    output = scratch_folder(spark, "models")
+    with scratch_scope():
+        prices = _stored_prices(spark, data_dir)
+        export_models(materialize(return_history(with_daily_return(prices))), prices, output)
+
+    old, new = F.unwrap_udt("old_features"), F.unwrap_udt("features")
+
+    def scaled_value(position: Column) -> Column:
+        place = F.array_position(new["indices"], position).cast("int") - 1
+        return F.coalesce(F.get(new["values"], place), F.lit(0.0))
+
+    def read_back(model: str) -> DataFrame:
+        return files.read_parquet(spark, f"{output}/predictions/{model}").select(
+            F.lit(model).alias("model"),
+            *_SCORED,
+            old["size"].alias("feature_count"),
+            old["indices"].alias("positions"),
+            old["values"].alias("old_feature_values"),
+            F.transform(old["indices"], scaled_value).alias("feature_values"),
+        )
+
+    return read_back("return_model_scaled").union(read_back("open_price_model_scaled"))
 
 
 def open_price_ticker_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     lines = [fields(t, day) for t in stocks for day in trading_days if rng.random() < 0.8]
     lines += [fields("VEXQO", rng.choice(days)) for _ in range(600)]
-    lines += [("2021-03-01", "10", "11", "9", "10.5", "700", "VEXQO")] * 300
+    lines += [("2021-03-01", "24", "26", "23.5", "25.2", "700", "VEXQO")] * 300
     lines += [fields(None, rng.choice(days)) for _ in range(250)]
     lines += [(str(day), "5", "5", "5", "5", "0", t) for t in "FG" for day in trading_days[:30]]
     lines += [("2021-06-03", "100", "102", "99", "101.005", str(LARGEST), "HUGE")] * 3

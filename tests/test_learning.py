@@ -2,6 +2,8 @@
 
 import logging
 import math
+from itertools import product
+from pathlib import PurePosixPath
 
 import numpy as np
 import pytest
@@ -9,18 +11,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from candlewick import settings
-from candlewick.ml import by_year, converged, evaluation, features, models, split
-from candlewick.ml.design import OPEN_PRICE, Design, Factor
+from candlewick.ml import by_year, converged, effects, evaluation, features, models, split
+from candlewick.ml.design import OPEN_PRICE, OPEN_PRICE_BY_SECTOR, Design, Factor
 from candlewick.ml.effects import fit_effects
 from candlewick.ml.encoding import Encoding, as_mllib_vectors, scale_design
 from candlewick.ml.solver import ElasticNet
+from candlewick.operators.returns import daily_returns, return_history
 from candlewick.queries import inputs, learning
 from candlewick.schema import PRICES
+from candlewick.sources.scratch import materialize
+from tests.markets import NEW_YEAR, write_market
 from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, column
 
 RANGE = ["high", "low", "close"]
 RANGE_NET = models.OPEN_FROM_RANGE_NET
-IN_TASKS = {**LARGE_TABLE_STRATEGIES, settings.MODEL_MAX_LOCAL_LEVELS.key: 0}
 SLOPES = Design("y", ("x", "z"), (Factor("kind", ("x",)),))
 
 
@@ -176,11 +180,11 @@ def test_effects_converge_to_the_mllib_fit(examples, extra):
     assert dict(left.collect()) == pytest.approx(dict(right.collect()), abs=0.005)
 
 
-def test_effects_solved_in_tasks_equal_those_solved_locally(spark, examples):
+def test_effects_are_the_same_without_broadcasts(spark, examples):
     design, net = Design("y", ("x",), (*SLOPES.factors, Factor("shift"))), ElasticNet(0.1, 0.5, 2)
-    local = fit_effects(examples, design, net).transform(examples)
-    with settings.overridden(spark, IN_TASKS):
-        assert_same_rows(fit_effects(examples, design, net).transform(examples), local)
+    usual = fit_effects(examples, design, net).transform(examples)
+    with settings.overridden(spark, LARGE_TABLE_STRATEGIES):
+        assert_same_rows(fit_effects(examples, design, net).transform(examples), usual)
 
 
 def test_an_unseen_level_is_scored_by_the_shared_line(spark, examples):
@@ -222,10 +226,41 @@ def test_a_formula_takes_a_text_column_with_one_empty_value(examples):
     assert set(column(encoded, "kind")) == {""}
 
 
-def test_a_formula_with_too_many_levels_is_refused(spark, examples):
-    with settings.overridden(spark, {settings.FORMULA_MAX_LEVELS.key: 5}):
-        with pytest.raises(ValueError, match="too many for a formula"):
-            features.formula_features(examples, "y ~ .")
+@pytest.mark.parametrize(
+    "formula, rows", [("y ~ x + kind:x - 1", 400), ("y ~ . - z - shift", 400), ("y ~ .", 399)]
+)
+def test_a_formula_needs_only_its_own_columns(examples, formula, rows):
+    holed = {name: F.when(F.col("bar_id") > 0, F.col(name)) for name in ("z", "shift")}
+    assert features.formula_features(examples.withColumns(holed), formula).count() == rows
+
+
+@pytest.mark.parametrize("design", [OPEN_PRICE_BY_SECTOR, "open ~ close + sector:close"])
+def test_a_sector_model_takes_any_number_of_tickers(spark, design):
+    prices = (f"double(id % 97 + {n}) AS {name}" for n, name in enumerate(PRICES))
+    keys = "string(id) AS ticker", "string(id % 3) AS sector", "bigint(NULL) AS volume"
+    bars = spark.range(125_000).selectExpr(*prices, *keys)
+    assert models.model_open_price(bars, design=design).metrics.first().row_count == 125_000
+
+
+@pytest.mark.parametrize("huge", [["close"], PRICES])
+def test_one_huge_price_stops_no_model(spark, sample_market, huge):
+    prices = inputs.prices(spark, sample_market).dropna()
+    is_huge = F.col("bar_id") == prices.first().bar_id
+    prices = prices.withColumns({n: F.when(is_huge, 1e160).otherwise(F.col(n)) for n in huge})
+    history = materialize(return_history(daily_returns(prices)))
+    for regression in (
+        models.model_open_price(prices, scale=True),
+        models.model_open_from_range(prices),
+        models.model_returns(history),
+    ):
+        assert regression.metrics.first().r2 > -0.01
+
+
+def test_metrics_are_stored_beside_the_predictions(spark, sample_market):
+    predictions = learning.open_from_range_model(spark, sample_market)
+    folder = PurePosixPath(predictions.inputFiles()[0]).parents[1]
+    stored = spark.read.parquet(f"{folder}/metrics")
+    assert_same_rows(stored, evaluation.regression_metrics(predictions))
 
 
 @pytest.mark.parametrize("folder", ["odd_market", "sample_market"])
@@ -236,7 +271,7 @@ def test_a_formula_with_too_many_levels_is_refused(spark, examples):
         (learning.open_price_model_scaled, ["volume", "ticker"]),
         (learning.open_price_model_holdout, ["volume", "ticker"]),
         (learning.open_price_model_categorical, ["volume", "ticker", "date"]),
-        (learning.open_price_model_by_sector, ["volume", "ticker"]),
+        (learning.open_price_model_by_sector, []),
         (learning.open_from_range_model, []),
     ],
 )
@@ -251,6 +286,9 @@ def test_open_models_do_as_well_as_the_close(spark, request, caplog, folder, que
     assert scored["prediction"].notna().all()
     fitted = scored[scored["subset"] == "train"] if "subset" in scored else scored
     assert r2(fitted) >= r2(fitted, "close") - 0.01
+    if "subset" in scored:
+        held_out = scored[scored["subset"] == "test"]
+        assert r2(held_out) >= r2(held_out, "close") - 0.05
 
 
 @pytest.mark.parametrize("folder", ["sample_market", "larger_market"])
@@ -279,21 +317,44 @@ def test_return_models_fit_well_and_scaling_changes_nothing(spark, request, fold
     assert min(r2(plain), *(r2(part) for _, part in holdout.groupby("subset"))) > 0.9
 
 
-def test_the_categorical_return_model_scores_every_complete_row(spark, odd_market):
-    scored = learning.return_model_categorical(spark, odd_market).toPandas()
-    assert len(scored.dropna()) == inputs.history(spark, odd_market).dropna().count()
-    assert r2(scored) > 0.9
+@pytest.mark.parametrize(
+    "query, sign",
+    [(learning.open_price_model_categorical, 1), (learning.return_model_categorical, -1)],
+)
+def test_categorical_models_recover_planted_effects(spark, tmp_path, query, sign):
+    """On one made-up date the open is 8 above the close, and at one volume it is 5 below."""
+    rng, rows = np.random.default_rng(1), []
+    levels = product(range(1, 9), (5, 50, 500, 5000), "ABCDE" * 5)
+    for n, (day, volume, ticker) in enumerate(levels):
+        close = rng.uniform(80, 120)
+        prices = close + 8 * (day == 3) - 5 * (volume == 50), close + 9, close - 6, close
+        rows.append((n, f"2021-3-{day}", *map(str, (*prices, volume)), ticker, NEW_YEAR))
+    scored = query(spark, write_market(tmp_path, price_bars=rows)).orderBy("bar_id").toPandas()
+    assert len(scored) == len(rows)
+    terms = [[1, float(row[5]), row[1] == "2021-3-3", row[6] == "50"] for row in rows]
+    effects = np.linalg.lstsq(np.array(terms), scored["prediction"])[0][2:]
+    assert effects == pytest.approx([8 * sign, -5 * sign], abs=0.6)
+
+
+def test_a_fit_with_several_factors_keeps_to_its_iteration_limit(examples, monkeypatch):
+    updates, update = [], effects._Levels.fit_shared
+    monkeypatch.setattr(
+        effects._Levels, "fit_shared", lambda *given: updates.append(given[1]) or update(*given)
+    )
+    design = Design("y", SLOPES.numbers, (*SLOPES.factors, Factor("shift")))
+    fit_effects(examples, design, ElasticNet(0.01, 0.1, max_iter=3))
+    assert [earlier is None for earlier in updates] == [True, False, False]
 
 
 def test_ticker_effects_explain_the_departure_from_the_shared_line(spark, odd_market):
     regression = models.model_open_price(inputs.prices(spark, odd_market))
     shared = sum(slope * F.col(name) for name, slope in regression.model.slopes.items())
     shift = F.col("intercept_shift") + sum(F.col(f"{x}_slope_shift") * F.col(x) for x in RANGE)
-    effects = learning.open_price_ticker_effects(spark, odd_market)
+    shifts = learning.open_price_ticker_effects(spark, odd_market)
     rebuilt = regression.model.intercept + shared + F.coalesce(shift, F.lit(0.0))
-    assert not effects.isEmpty()
+    assert not shifts.isEmpty()
     assert_same_rows(
-        regression.predictions.join(effects, "ticker", "left").select("bar_id", rebuilt),
+        regression.predictions.join(shifts, "ticker", "left").select("bar_id", rebuilt),
         regression.predictions.select("bar_id", "prediction"),
     )
 
