@@ -31,13 +31,13 @@ _OPTIONS = {
         "default": DEFAULT_TICKER_TEXT,
         "help": "report the lowest cumulative returns of tickers with this text (%(default)s)",
     },
-    "multiline": {"action": "store_true", "help": "quoted price fields may hold line breaks"},
+    "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "stop-after": {"choices": JOBS, "default": JOBS[-1], "help": "the last job to run"},
     "bars": {"required": True, "help": "a batch of landed price bars, as Parquet"},
     "corrections": {"required": True, "help": "a batch of landed corrections, as Parquet"},
     "table": {"required": True, "help": "folder of the stored table; the first batch creates it"},
-    "days": {"type": int, "default": 30, "help": "days per partition of a new table (%(default)s)"},
-    "buckets": {"type": int, "default": 16, "help": "ticker buckets of a new table (%(default)s)"},
+    "days": {"type": int, "default": 1, "help": "days per partition of a new table (%(default)s)"},
+    "buckets": {"type": int, "default": 1024, "help": "buckets of a new table (%(default)s)"},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see below"},
     "data": {"required": True, "help": "folder of landed Parquet tables"},
 }
@@ -52,7 +52,8 @@ def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _volume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the volume and trading-frequency reports."""
-    run_volume_job(spark, args.history, read_companies(spark, args.companies), args.output)
+    companies = read_companies(spark, args.companies)
+    run_volume_job(spark, args.history, companies, args.output, args.multiline)
 
 
 def _regression(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +102,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "returns": (_returns, "prices output watchlist ticker-text multiline"),
-    "volume": (_volume, "history companies output"),
+    "volume": (_volume, "history companies output multiline"),
     "regression": (_regression, "history prices output multiline"),
     "all": (_all, "prices companies output watchlist ticker-text multiline stop-after"),
     "validate": (_validate, "bars output"),

@@ -1,9 +1,12 @@
 """Aggregates named ``<statistic>_<column>``, the naming that every report uses."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from candlewick.functions.arithmetic import whole_mean, whole_sum
+from candlewick.functions.arithmetic import exact_sum, whole_mean, whole_quotient, whole_sum
 
 _OF_DOUBLES = {"average": F.avg, "sum": F.sum, "max": F.max, "min": F.min}
 _OF_WHOLE_NUMBERS = {**_OF_DOUBLES, "average": whole_mean, "sum": whole_sum}
@@ -17,3 +20,31 @@ def stats(column: str, *names: str) -> list[Column]:
 def whole_stats(column: str, *names: str) -> list[Column]:
     """As ``stats``, in whole numbers: the mean is cut toward zero and an overlong sum is null."""
     return [_OF_WHOLE_NUMBERS[name](column).alias(f"{name}_{column}") for name in names]
+
+
+def _is_whole(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.select(column).schema[0].dataType, IntegralType)
+
+
+def subtotals(rows: DataFrame, keys: Sequence[str | Column], names: Sequence[str]) -> DataFrame:
+    """Per key, all that ``figures`` needs of some columns to report on any coarser key."""
+
+    def subtotal(name: str) -> Column:
+        total = exact_sum(name) if _is_whole(rows, name) else F.sum(name)
+        parts = {"count": F.count(name), "sum": total, "max": F.max(name), "min": F.min(name)}
+        return F.struct(*(part.alias(kind) for kind, part in parts.items()))
+
+    return rows.groupBy(*keys).agg(*(subtotal(name).alias(name) for name in names))
+
+
+def figures(rows: DataFrame, name: str, *kinds: str) -> list[Column]:
+    """``stats`` or ``whole_stats`` as suits the column, over bars or over their ``subtotals``."""
+    if not isinstance(rows.schema[name].dataType, StructType):
+        return (whole_stats if _is_whole(rows, name) else stats)(name, *kinds)
+    total, count = F.sum(f"{name}.sum"), F.sum(f"{name}.count")
+    merged = {"max": F.max(f"{name}.max"), "min": F.min(f"{name}.min")}
+    if _is_whole(rows, f"{name}.max"):
+        merged |= {"sum": total.try_cast("long"), "average": whole_quotient(total, count)}
+    else:
+        merged |= {"sum": total, "average": F.try_divide(total, count)}
+    return [merged[kind].alias(f"{kind}_{name}") for kind in kinds]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import pivot, profile, returns
 from candlewick.operators.prices import type_prices
@@ -32,8 +33,10 @@ def run_returns_job(
     ``watchlist`` chooses the tickers of the yearly pivot; without it they are discovered.
     ``ticker_text`` chooses those whose lowest cumulative returns are reported.
     """
-    raw = files.read_prices(spark, prices_path, multiline).select(*BAR_COLUMNS)
-    bars = materialize(returns.daily_returns(type_prices(raw)))
+    text = F.struct(*PRICE_FIELDS).alias("text")
+    lines = files.read_prices(spark, prices_path, multiline).select(*BAR_COLUMNS, text)
+    stored = materialize(returns.daily_returns(type_prices(lines)))
+    raw, bars = stored.select("text.*"), stored.drop("text")
 
     def deliver_history() -> DataFrame:
         history = materialize(returns.return_history(bars))
@@ -63,7 +66,7 @@ def run_returns_job(
         "returns_by_year": partial(returns.returns_by_year, bars),
         "returns_by_quarter": partial(returns.returns_by_quarter, bars),
         "returns_by_ticker": partial(returns.returns_by_ticker, bars),
-        "yearly_ticker_pivot": partial(pivot.yearly_overview, bars, watchlist),
+        "yearly_ticker_pivot": partial(pivot.yearly_ticker_pivot, bars, watchlist),
     }
     writers = exports.report_writers(reports, output)
     return run_together(spark, deliver_history, deliver_market_days, *writers)[0]
