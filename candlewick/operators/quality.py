@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.arithmetic import percent_change, round_half_away
 from candlewick.operators.filters import complete_rows, keep_where
+from candlewick.operators.lookup import Lookup
 from candlewick.operators.prices import type_prices
 from candlewick.operators.running import Running, with_running_totals
 from candlewick.operators.series import split_adjusted_returns
@@ -30,29 +31,38 @@ def defect() -> Column:
 
 
 def accepted_bars(raw: DataFrame) -> DataFrame:
-    """The typed bars without a defect; of equal ones, that with the lowest ``bar_id``."""
+    """The typed bars without a defect: of equal ``copies``, the one with the lowest ``bar_id``."""
     sound = keep_where(type_prices(raw), defect().isNull())
-    return sound.groupBy(*PRICE_FIELDS).agg(F.min("bar_id").alias("bar_id")).select(*BAR_COLUMNS)
+    first = F.min("bar_id").alias("bar_id"), F.count("*").alias("copies")
+    return sound.groupBy(*PRICE_FIELDS).agg(*first).select(*BAR_COLUMNS, "copies")
 
 
 def rejected_bars(raw: DataFrame, accepted: DataFrame) -> DataFrame:
     """The raw rows that are not among ``accepted``, each with the reason as ``status``.
 
-    The join is on the unique ``bar_id``, so any number of copies of one bar spreads evenly.
+    A defect shows in the row itself, so only the bars that have copies are looked up.
     """
-    others = raw.join(accepted.select("bar_id"), "bar_id", "left_anti")
-    typed = type_prices(others.withColumn("_raw", F.struct("*")))
-    return typed.select("_raw.*", F.coalesce(defect(), F.lit(REPEAT)).alias("status"))
+    fields = F.struct(*PRICE_FIELDS).alias("_fields")
+    repeated = accepted.where("copies > 1").select(fields, F.col("bar_id").alias("_first_id"))
+    typed = type_prices(raw.withColumn("_raw", F.struct("*")))
+    rows = Lookup(repeated, "_fields").onto(typed.select("_raw", fields, defect().alias("_defect")))
+    status = F.coalesce("_defect", F.when(F.col("_raw.bar_id") != F.col("_first_id"), REPEAT))
+    return complete_rows(rows.select("_raw.*", status.alias("status")), ["status"])
 
 
-def missing_bar_gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The runs of open days on which a ticker has no bar, between two days on which it has."""
+def numbered_open_days(calendar: DataFrame) -> DataFrame:
+    """Each open ``date`` with its ``day``, counted from 1, so that closed days leave no gaps."""
     numbering = Running("day", ("date",), lambda so_far: {"day": so_far.count})
     open_dates = calendar.where("is_open").select(
         F.col("calendar_date").alias("date"), F.lit(1).alias("day")
     )
-    # The broadcast holds one row per open day, numbered so that closed days break no run.
-    open_days = F.broadcast(with_running_totals(open_dates, None, numbering))
+    return with_running_totals(open_dates, None, numbering)
+
+
+def missing_bar_gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The runs of open days on which a ticker has no bar, between two days on which it has."""
+    # The broadcast holds one row per open day.
+    open_days = F.broadcast(numbered_open_days(calendar))
 
     day, previous = F.col("day"), F.col("previous")
     gaps = (

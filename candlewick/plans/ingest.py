@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import quality
 from candlewick.operators.filters import complete_rows
-from candlewick.operators.lookup import Lookup
 from candlewick.operators.prices import latest_per_key, type_prices
 from candlewick.operators.trades import bars_from_trades, usable_trades
 from candlewick.plans.exports import export_parquet
 from candlewick.schema import BAR_KEY, FIGURES, PRICE_FIELDS
 from candlewick.sources import files
-from candlewick.sources.price_files import read_price_files
+from candlewick.sources.price_files import parse_price_texts, read_price_files
 from candlewick.sources.scratch import materialize
 from candlewick.sources.stored_table import StoredTable
 
@@ -45,22 +44,21 @@ def load_price_files(spark: SparkSession, folder: str, output: str) -> DataFrame
     return export_parquet(typed.select("file_id", *PRICE_FIELDS), output)
 
 
-def delivered_bars(folder: str, deliveries: DataFrame) -> DataFrame:
+def delivered_bars(deliveries: DataFrame) -> DataFrame:
     """The second source's last word on each ticker and date, with the ``file_id`` that holds it.
 
     A usable line has a ticker, a date, an open and a close. Of several, the one delivered last
-    wins, by ``deliveries(file_id, delivered_at)`` and then by its place in the file.
+    wins, by ``delivered_at`` and ``file_id`` and then by its place in ``csv_text``.
     """
-    lines = type_prices(read_price_files(deliveries.sparkSession, folder))
+    lines = type_prices(parse_price_texts(deliveries))
     usable = complete_rows(lines, [*BAR_KEY, "open", "close"])
-    dated = Lookup(deliveries.select("file_id", "delivered_at"), "file_id").onto(usable)
     recency = "delivered_at", "file_id", "line_position"
-    return latest_per_key(dated, BAR_KEY, recency, [*FIGURES, "file_id"])
+    return latest_per_key(usable, BAR_KEY, recency, [*FIGURES, "file_id"])
 
 
-def backfill_from_files(table: StoredTable, folder: str, deliveries: DataFrame) -> DataFrame:
+def backfill_from_files(table: StoredTable, deliveries: DataFrame) -> DataFrame:
     """Append the ``delivered_bars`` whose ticker and date the table lacks, and return them."""
-    offered = delivered_bars(folder, deliveries)
+    offered = delivered_bars(deliveries)
     stored = table.read()
     present = stored.select(*BAR_KEY).distinct()
     missing = materialize(offered.join(present, list(BAR_KEY), "left_anti"))

@@ -9,6 +9,7 @@ from candlewick.operators import versions
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.returns import return_history, with_daily_return
 from candlewick.schema import HISTORY_INPUTS
+from candlewick.sources import files
 from candlewick.sources.scratch import materialize, scratch_scope
 from candlewick.sources.stored_table import StoredTable
 
@@ -27,10 +28,16 @@ def upsert_bars(table: StoredTable, raw_bars: DataFrame) -> None:
 
 @scratch_scope()
 def apply_corrections(table: StoredTable, raw_corrections: DataFrame) -> dict[str, int]:
-    """Merge a correction feed, and return how many bars it inserted, replaced and deleted."""
+    """Merge a correction feed, and return how many bars it inserted, replaced and deleted.
+
+    The counts are also added, with the time, to the table ``correction_counts`` in its folder.
+    """
     changes = materialize(versions.latest_versions(versions.corrected_versions(raw_corrections)))
-    counts = versions.count_changes(table.read_partitions_of(changes), changes).first().asDict()
+    counted = materialize(versions.count_changes(table.read_partitions_of(changes), changes))
     merge_versions(table, changes)
+    dated = counted.withColumn("applied_at", F.current_timestamp())
+    files.append_parquet(dated, f"{table.path}/correction_counts")
+    counts = counted.first().asDict()
     log.info("applied corrections: %s", counts)
     return counts
 

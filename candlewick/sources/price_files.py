@@ -23,6 +23,33 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def _layout(header: Column) -> Column:
+    """Where each price field lies in the lines under a header; -1 if it has no such column."""
+    fields = _fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)))
+    names = F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(' "'))))
+    return F.struct(*((F.array_position(names, name) - 1).alias(name) for name in PRICE_FIELDS))
+
+
+def _by_layout(lines: DataFrame, *kept: str) -> DataFrame:
+    split = lines.withColumn("fields", _fields(F.col("line")))
+    return split.select(*kept, *(F.get("fields", f"layout.{n}").alias(n) for n in PRICE_FIELDS))
+
+
+def parse_price_texts(deliveries: DataFrame) -> DataFrame:
+    """As ``read_price_files``, for a table that holds each file whole in ``csv_text``.
+
+    Each line keeps the other columns of its delivery. Nothing is shuffled.
+    """
+    kept = deliveries.drop("csv_text").columns
+    lines = F.split(F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK)), r"\r?\n|\r\z")
+    numbered = (
+        deliveries.withColumn("lines", F.filter(lines, lambda line: F.trim(line) != ""))
+        .withColumn("layout", _layout(F.get("lines", 0)))
+        .select(*kept, "layout", F.posexplode("lines").alias("line_position", "line"))
+    )
+    return _by_layout(numbered.where("line_position > 0"), *kept, "line_position")
+
+
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as text fields, each by its own header.
 
@@ -47,26 +74,13 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.trim(line) != "")
     )
 
-    header = F.ltrim(F.min_by(line, "line_position"), F.lit(_BYTE_ORDER_MARK))
-    names = F.transform(_fields(header), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
-    layouts = (
-        lines.groupBy("file")
-        .agg(names.alias("names"), F.min("line_position").alias("header_position"))
-        .select(
-            "file",
-            F.regexp_extract("file", _FILE_ID, 1).try_cast("long").alias("file_id"),
-            "header_position",
-            *((F.array_position("names", name) - 1).alias(f"{name}_at") for name in PRICE_FIELDS),
-        )
-    )
-    return (
-        Lookup(materialize(layouts), "file")
-        .onto(lines)
-        .where(F.col("line_position") != F.col("header_position"))
-        .withColumn("fields", _fields(line))
-        .select(
-            "file_id",
-            "line_position",
-            *(F.get("fields", f"{name}_at").alias(name) for name in PRICE_FIELDS),
-        )
+    headers = lines.groupBy("file").agg(F.min(F.struct("line_position", line)).alias("header"))
+    layouts = headers.select(
+        "file",
+        F.regexp_extract("file", _FILE_ID, 1).try_cast("long").alias("file_id"),
+        F.col("header.line_position").alias("header_position"),
+        _layout(F.col("header.line")).alias("layout"),
     )
+    described = Lookup(materialize(layouts), "file").onto(lines)
+    body = described.where("line_position != header_position")
+    return _by_layout(body, "file_id", "line_position")

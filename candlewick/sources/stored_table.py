@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from candlewick.sources import filesystem
 
 _PARTITION = "part"
 
+# An append rewrites a partition as one folder rather than give it more than this many.
+MAX_FOLDERS = 4
+
 
 class Partitioning(NamedTuple):
     """How a table is divided. ``rule`` is SQL for a whole number with a bounded count of values.
@@ -27,14 +31,14 @@ class Partitioning(NamedTuple):
 UNPARTITIONED = Partitioning("0")
 
 
-def by_date(days: int = 91) -> Partitioning:
-    """Periods of ``days`` days, counted from 1970. Choose fewer days for a larger market."""
+def by_date(days: int = 1) -> Partitioning:
+    """Periods of ``days`` days, counted from 1970. A small market can do with longer ones."""
     return Partitioning(f"coalesce(floor(unix_date(date) / {days}), 0)", gather=True)
 
 
-def by_ticker(buckets: int = 16) -> Partitioning:
-    """Hash buckets of tickers. Rows that were just shuffled by ticker need no gathering."""
-    return Partitioning(f"pmod(hash(ticker), {buckets})")
+def by_ticker(buckets: int = 1024) -> Partitioning:
+    """Hash buckets of tickers. A change to one ticker rewrites one bucket."""
+    return Partitioning(f"pmod(hash(ticker), {buckets})", gather=True)
 
 
 class StoredTable:
@@ -72,8 +76,14 @@ class StoredTable:
         self._commit({**version, "partition_by": self.partition_by, "partitions": {}}, rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the files of the existing ones."""
-        self._commit(self._current(), rows)
+        """Add rows. Existing ones are rewritten only to compact a partition that is added to."""
+        version = self._current()
+        partitions = version["partitions"]
+        full = {key for key, folders in partitions.items() if len(folders) >= MAX_FOLDERS}
+        if full and (full := full & self._partitions_of(rows, version)):
+            rows = self._scan(version, sorted(full)).unionByName(rows, allowMissingColumns=True)
+        kept = {key: folders for key, folders in partitions.items() if key not in full}
+        self._commit({**version, "partitions": kept}, rows)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -102,12 +112,21 @@ class StoredTable:
         present = (name for write in writes for name in self._folders_of(write).values())
         return [f"{self.path}/{name}" for name in present if name not in in_use]
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _current(self) -> dict:
-        folder = f"{self.path}/versions"
-        names = [n for n in filesystem.list_names(self.spark, folder) if n.endswith(".json")]
-        if not names:
-            return {"number": 0, "partition_by": self.partition_by, "partitions": {}}
-        return json.loads(filesystem.read_text(self.spark, f"{folder}/{names[-1]}"))
+        """Versions are numbered from 1 without gaps, so the last is found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if last := bisect_left(range(1, beyond), True, key=is_missing):
+            return json.loads(filesystem.read_text(self.spark, self._version_path(last)))
+        return {"number": 0, "partition_by": self.partition_by, "partitions": {}}
 
     def _partitions_of(self, rows: DataFrame, version: dict) -> set[str]:
         found = rows.selectExpr(Partitioning(*version["partition_by"]).rule).distinct().collect()
@@ -141,5 +160,5 @@ class StoredTable:
             "schema": rows.schema.jsonValue(),
             "partitions": partitions,
         }
-        target = f"{self.path}/versions/{version['number']:010d}.json"
+        target = self._version_path(version["number"])
         filesystem.publish_text(self.spark, target, json.dumps(version))

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.trades import bars_from_trades, usable_trades
 from candlewick.schema import BAR_KEY
+from candlewick.sources.scratch import materialize
 from candlewick.sources.stored_table import StoredTable
 from candlewick.streaming.runner import Progress
 
@@ -16,18 +17,20 @@ def maintain_bars(
 
     Recognising a repeat at any later time means remembering every trade, which would outgrow a
     state store. They are kept in ``ledger`` instead. Both tables should be partitioned by date,
-    so that a batch reads and rewrites only the periods that it has trades for.
+    so that a batch reads and rewrites only the days that it has trades for.
     """
     return progress.for_each_batch(trades, lambda batch: record_trades(batch, ledger, bars))
 
 
 def record_trades(trades: DataFrame, ledger: StoredTable, bars: StoredTable) -> None:
-    """Add unseen trades to the ledger, then rebuild the bars of all reported ones from it.
+    """Add unseen trades to the ledger, and rebuild the bars of all reported ones.
 
-    Rebuilding for seen trades too repairs a stop between the two writes.
+    The ledger is read once, for the trades of those bars alone. Rebuilding for seen trades too
+    repairs a stop between the two writes.
     """
-    reported = usable_trades(trades)
-    ledger.append(reported.join(ledger.read_partitions_of(reported), "trade_id", "left_anti"))
-    days = reported.select(*BAR_KEY).distinct()
-    rebuilt = bars_from_trades(ledger.read_partitions_of(days))
-    bars.upsert(rebuilt.join(days, list(BAR_KEY), "left_semi"), BAR_KEY)
+    reported = materialize(usable_trades(trades))
+    touched = reported.select(*BAR_KEY).distinct()
+    seen = materialize(ledger.read_partitions_of(reported).join(touched, [*BAR_KEY], "left_semi"))
+    unseen = reported.join(seen, "trade_id", "left_anti")
+    ledger.append(unseen)
+    bars.upsert(materialize(bars_from_trades(seen.unionByName(unseen))), BAR_KEY)

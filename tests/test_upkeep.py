@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from candlewick import cli
 from candlewick.operators.prices import type_prices
+from candlewick.operators.trades import usable_trades
 from candlewick.operators.versions import live_bars
 from candlewick.plans import ingest, maintenance
 from candlewick.queries import inputs, returns_sql, upkeep_sql
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FIGURES, PRICE_FIELDS
 from candlewick.sources import files, filesystem, landing
-from candlewick.sources.stored_table import StoredTable, by_date, by_ticker
+from candlewick.sources.stored_table import MAX_FOLDERS, StoredTable, by_date, by_ticker
 from candlewick.sources.tables import read_table, table_path
+from candlewick.streaming.trades import record_trades
 from tests.markets import NEW_YEAR
 from tests.support import assert_matches_sql, assert_same_rows, column, raw_bars, table
 
@@ -76,7 +78,7 @@ def test_a_reopened_table_keeps_its_partitioning(spark, bars):
 
 
 def test_batch_order_and_replays_do_not_matter(spark, odd_market, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), by_date())
+    stored = StoredTable(spark, str(tmp_path), by_date(days=91))
     batches = landing.batches_by_year(inputs.raw_bars(spark, odd_market), "loaded_at")
     assert len(batches) == 3
     for batch in [*reversed(batches), batches[1]]:
@@ -102,18 +104,19 @@ def test_corrections_are_counted_and_outlast_later_loads(spark, bars):
     assert maintenance.apply_corrections(bars, feed) == {"inserted": 0, "replaced": 0, "deleted": 0}
     maintenance.upsert_bars(bars, raw_bars(spark, JANUARY, FEBRUARY, first_id=50))
     assert sorted(column(live_bars(bars.read()), "correction_id")) == [3, 4]
+    counts = files.read_parquet(spark, f"{bars.path}/correction_counts").orderBy("applied_at")
+    assert column(counts, "deleted") == [1, 0]
 
 
 def test_backfill_keeps_existing_files_and_then_has_nothing_to_add(spark, odd_market, tmp_path):
-    deliveries, folder = read_table(spark, odd_market, "price_files"), str(tmp_path / "files")
-    landing.stage_price_files(deliveries, folder)
-    prices = StoredTable(spark, str(tmp_path / "prices"), by_date())
+    deliveries = read_table(spark, odd_market, "price_files")
+    prices = StoredTable(spark, str(tmp_path / "prices"), by_date(days=91))
     prices.replace(inputs.prices(spark, odd_market).select(*BAR_COLUMNS))
     before = prices.read()
 
-    inserted = ingest.backfill_from_files(prices, folder, deliveries).count()
+    inserted = ingest.backfill_from_files(prices, deliveries).count()
     assert inserted > 0
-    assert ingest.backfill_from_files(prices, folder, deliveries).count() == 0
+    assert ingest.backfill_from_files(prices, deliveries).count() == 0
     assert prices.read().count() == before.count() + inserted
     assert set(before.inputFiles()) < set(prices.read().inputFiles())
 
@@ -131,6 +134,35 @@ def test_refreshing_the_history_again_changes_nothing(spark, odd_market, tmp_pat
     assert len(before - set(history.read().inputFiles())) <= 2 < len(before)
 
 
+def test_one_late_bar_rewrites_one_small_bucket(spark, tmp_path):
+    history = StoredTable(spark, str(tmp_path), by_ticker())
+    market = raw_bars(spark, *(f"{FEBRUARY}{n}" for n in range(40)))
+    maintenance.refresh_history(history, type_prices(market))
+    before = set(history.read().inputFiles())
+    maintenance.refresh_history(history, type_prices(raw_bars(spark, f"{JANUARY}7", first_id=99)))
+    [rewritten] = set(history.read().inputFiles()) - before
+    assert column(spark.read.parquet(rewritten), "ticker") == ["A7", "A7"]
+
+
+def test_one_trade_touches_only_its_day_and_folders_stay_few(spark, tmp_path):
+    ledger, made = (StoredTable(spark, str(tmp_path / name), by_date()) for name in "ab")
+
+    def trades(*numbered):
+        rows = [(n, "A", NEW_YEAR + timedelta(days), 2.0, 1, NEW_YEAR) for n, days in numbered]
+        return table(spark, "trades", rows)
+
+    record_trades(trades((-1, 0), (-2, 1), (-3, 2)), ledger, made)
+    before = set(ledger.read().inputFiles()), set(made.read().inputFiles())
+    second_day = usable_trades(trades((0, 1)))
+    for number in range(MAX_FOLDERS):
+        record_trades(trades((number, 1)), ledger, made)
+        assert len(ledger.read_partitions_of(second_day).inputFiles()) <= MAX_FOLDERS
+    assert set(column(ledger.read_partitions_of(second_day), "date")) == {date(2022, 1, 2)}
+    for stored, earlier in zip((ledger, made), before):
+        assert len(earlier & set(stored.read().inputFiles())) == 2
+    assert column(made.read().orderBy("date"), "trade_count") == [1, MAX_FOLDERS + 1, 1]
+
+
 def test_every_bar_is_accepted_or_quarantined_with_its_text(spark, odd_market, tmp_path):
     raw = inputs.raw_bars(spark, odd_market)
     statuses = ingest.validate_prices(raw, str(tmp_path))
