@@ -25,6 +25,11 @@ def month_start() -> Column:
     return F.trunc("date", "month").alias("month_start")
 
 
-def utc_date(timestamp: str) -> Column:
+def utc_date(timestamp: str | Column) -> Column:
     """The UTC day of a timestamp column, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The moment at which a UTC day begins, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)

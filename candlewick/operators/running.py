@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType
+from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
 from candlewick.functions.arithmetic import decimal_sum
 from candlewick.operators.skew import HotKeys, find_hot_keys
@@ -22,7 +22,10 @@ _SAMPLES_PER_SLICE = 16
 
 
 class Totals(NamedTuple):
-    """Totals of the non-null values up to and including a row; whole numbers sum as decimals."""
+    """Totals of the non-null values up to and including a row.
+
+    Whole numbers sum as decimals, and values that are not numbers have a null sum.
+    """
 
     count: Column
     sum: Column
@@ -83,7 +86,9 @@ def _is_whole(rows: DataFrame, name: str) -> bool:
 
 
 def _aggregates(rows: DataFrame, value: str) -> dict[str, Column]:
-    total = decimal_sum(value) if _is_whole(rows, value) else F.sum(value)
+    is_number = isinstance(rows.schema[value].dataType, NumericType)
+    addend = F.col(value) if is_number else F.lit(None).cast("double")
+    total = decimal_sum(value) if _is_whole(rows, value) else F.sum(addend)
     return dict(zip(_names("own"), (F.count(value), total, F.max(value), F.min(value))))
 
 

@@ -5,14 +5,11 @@ calendar, and a plain window per ticker cannot grow with the number of reported
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlewick.functions import periods
 from candlewick.functions.arithmetic import decimal_sum, percent_change, varies, whole_sum
@@ -65,23 +62,32 @@ def moving_averages(
     A trailing mean is null until that many bars exist. ``smoothed_close`` starts at the first
     close and then gives each new one the weight ``2 / (span + 1)``.
     """
-    closes = bars.where(F.col("close").isNotNull()).select("ticker", "date", "close")
-    names = [*(f"average_close_{length}" for length in lengths), "smoothed_close"]
-
-    def average(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date")
-        close = series["close"].to_numpy()
-        position = np.arange(len(close))
-        means = [
-            pa.array(np.convolve(close, np.ones(n))[position] / n, mask=position < n - 1)
-            for n in lengths
-        ]
-        smoothed = pd.Series(close).ewm(span=span, adjust=False).mean().to_numpy()
-        return pa.table([*series.columns, *means, smoothed], [*series.column_names, *names])
+    position = F.row_number().over(_by_date())
+    means = (
+        F.when(position >= length, F.avg("close").over(_by_date().rowsBetween(1 - length, 0)))
+        .alias(f"average_close_{length}")
+        for length in lengths
+    )
+    series = (
+        bars.where(F.col("close").isNotNull())
+        .repartition("ticker")
+        .select("ticker", "date", "close", *means)
+        .sortWithinPartitions("ticker", "date")
+    )
 
     # Each exponential average depends on the one before, which no window function expresses.
-    schema = StructType([*closes.schema, *(StructField(name, DoubleType()) for name in names)])
-    return closes.groupBy("ticker").applyInArrow(average, schema)
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried = []
+        for batch in batches:
+            closes = pd.concat([*carried, batch[["ticker", "close"]]])
+            by_ticker = closes.groupby("ticker", dropna=False)["close"]
+            smoothed = by_ticker.ewm(span=span, adjust=False).mean().droplevel("ticker")
+            batch = batch.assign(smoothed_close=smoothed)
+            last = batch.iloc[-1]
+            carried = [pd.DataFrame({"ticker": last.ticker, "close": last.smoothed_close}, [-1])]
+            yield batch
+
+    return series.mapInPandas(smooth, f"{series.schema.toDDL()}, smoothed_close double")
 
 
 def max_drawdown(returns: DataFrame) -> DataFrame:
@@ -157,3 +163,38 @@ def split_adjusted_returns(bars: DataFrame, notices: DataFrame) -> DataFrame:
             percent_change(F.lead(adjusted).over(backward), adjusted).alias("close_return"),
         )
     )
+
+
+def _prime_factors(number: int) -> Iterator[int]:
+    for factor in range(2, number + 1):
+        while number % factor == 0:
+            number //= factor
+            yield factor
+
+
+def rolling_value_at_risk(returns: DataFrame, lookback: int = 250, tail: int = 3) -> DataFrame:
+    """Each bar's value at risk from the ticker's ``lookback`` returns before it; null until then.
+
+    It is the loss of the ``tail``-th worst of them, and the expected shortfall is the mean loss of
+    those worst. The worst of a long window are merged from the worst of a few shorter ones, so no
+    row ever holds or sorts its whole window.
+    """
+    worst = F.array(F.lag("daily_return").over(_by_date()))
+    complete = F.row_number().over(_by_date()) > lookback
+    rows = returns.select(
+        "ticker", "date", "daily_return", worst.alias("worst"), complete.alias("complete")
+    )
+    covered = 1
+    for factor in _prime_factors(lookback):
+        parts = (F.lag("worst", covered * n).over(_by_date()) for n in range(1, factor))
+        rows = rows.withColumn("worst", F.slice(F.sort_array(F.concat("worst", *parts)), 1, tail))
+        covered *= factor
+    lowest = [F.when(F.col("complete"), F.get("worst", place)) for place in range(tail)]
+    return rows.select(
+        "ticker",
+        "date",
+        "daily_return",
+        (0 - lowest[-1]).alias("value_at_risk"),
+        (0 - sum(lowest) / tail).alias("expected_shortfall"),
+        (F.col("daily_return") < lowest[-1]).alias("is_breach"),
+    )

@@ -1,11 +1,14 @@
-"""Daily bars from single trades."""
+"""Daily bars from single trades, and trades held against the last known close."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import periods
-from candlewick.functions.arithmetic import whole_sum
+from candlewick.functions.arithmetic import percent_change, whole_sum
+from candlewick.operators.filters import keep_where
 from candlewick.operators.returns import with_daily_return
+from candlewick.operators.running import Running, with_running_totals
+from candlewick.sources.scratch import materialize
 
 
 def usable_trades(trades: DataFrame) -> DataFrame:
@@ -34,3 +37,36 @@ def bars_from_trades(usable: DataFrame) -> DataFrame:
         F.count("*").alias("trade_count"),
     )
     return with_daily_return(bars)
+
+
+def against_last_close(usable: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each of ``usable_trades`` with the stock's last close as known then, and its ``deviation``.
+
+    A close is known once its day is over and its bar is loaded; of those, the latest date wins.
+    Closes and trades are laid on one timeline per ticker, where that is a running maximum, so no
+    trade is ever paired with more than one bar. Without a known close the figures are null.
+    """
+    day_over = periods.utc_midnight(F.date_add("date", 1))
+    dated = F.col("ticker").isNotNull() & F.col("date").isNotNull()
+    closes = keep_where(prices, dated & (F.col("close") > 0)).select(
+        "ticker",
+        F.unix_micros(F.greatest("loaded_at", day_over)).alias("time"),
+        F.struct("date", "loaded_at", "bar_id", "close").alias("bar"),
+        F.col("bar_id").alias("closing_id"),
+    )
+    trades = usable.select("ticker", F.unix_micros("traded_at").alias("time"), "trade_id", "price")
+    timeline = materialize(closes.unionByName(trades, allowMissingColumns=True))
+    onward = Running("bar", ("time", "trade_id", "closing_id"), lambda so_far: {"last": so_far.max})
+    return (
+        with_running_totals(timeline, "ticker", onward)
+        .where(F.col("trade_id").isNotNull())
+        .select(
+            "trade_id",
+            "ticker",
+            "price",
+            "last.bar_id",
+            F.col("last.date").alias("close_date"),
+            F.col("last.close").alias("last_close"),
+            percent_change(F.col("last.close"), F.col("price")).alias("deviation"),
+        )
+    )

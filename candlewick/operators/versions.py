@@ -5,9 +5,12 @@ therefore the only merge rule, and neither the order of batches nor their replay
 deletion is kept as a version too, so that an older upsert cannot bring the bar back.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions import periods
 from candlewick.operators.filters import complete_rows
 from candlewick.operators.prices import latest_per_key, type_prices
 from candlewick.schema import BAR_KEY, FIGURES
@@ -41,6 +44,22 @@ def corrected_versions(raw_corrections: DataFrame) -> DataFrame:
     )
 
 
+def all_versions(raw_bars: DataFrame, raw_corrections: DataFrame) -> DataFrame:
+    return loaded_versions(raw_bars).unionByName(corrected_versions(raw_corrections))
+
+
+def known_at(versions: DataFrame, moment: Column) -> DataFrame:
+    """The versions loaded or issued by ``moment``. One without a time counts after its day."""
+    day_is_over = F.col("date") < periods.utc_date(moment)
+    return versions.where(F.coalesce(F.col("changed_at") <= moment, day_is_over))
+
+
+def bars_as_of(raw_bars: DataFrame, raw_corrections: DataFrame, moment: datetime) -> DataFrame:
+    """The current bars as they were known at ``moment``, for backtests without hindsight."""
+    known = known_at(all_versions(raw_bars, raw_corrections), F.lit(moment))
+    return live_bars(latest_versions(known)).select(*BAR_KEY, *FIGURES, "correction_id")
+
+
 def _precedence() -> Column:
     """Any correction beats any load; then the later time wins, and then the higher id."""
     return F.struct(F.col("correction_id").isNotNull(), "changed_at", "correction_id", "bar_id")

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import market, series
+from candlewick.ml import factors, peers
+from candlewick.operators import indices, market, series, trades
 from candlewick.operators.returns import with_daily_return
+from candlewick.plans.backtest import run_momentum_backtest
 from candlewick.queries import inputs
+from candlewick.sources import files
+from candlewick.sources.scratch import scratch_folder, scratch_scope
 from candlewick.sources.tables import read_table
 
 
@@ -74,3 +78,48 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many stocks traded per month, per year and overall."""
     return market.approx_active_tickers(inputs.prices(spark, data_dir))
+
+
+def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily 99% value at risk from its past 250 returns, and its breaches."""
+    return series.rolling_value_at_risk(inputs.current_returns(spark, data_dir))
+
+
+def sector_price_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A split-adjusted, turnover-weighted price index per sector and for the whole market."""
+    adjusted = split_adjusted_returns(spark, data_dir)
+    return indices.sector_price_indices(adjusted, inputs.companies(spark, data_dir))
+
+
+def split_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stocks do against the market on the ten trading days around a share split."""
+    notices = read_table(spark, data_dir, "stock_splits")
+    calendar = read_table(spark, data_dir, "market_calendar")
+    return indices.split_event_study(split_adjusted_returns(spark, data_dir), notices, calendar)
+
+
+def trades_against_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trade's price was from the stock's last close as known at that moment."""
+    usable = trades.usable_trades(read_table(spark, data_dir, "trades"))
+    return trades.against_last_close(usable, inputs.prices(spark, data_dir))
+
+
+def momentum_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five portfolios earned that were formed monthly by the returns known at the time."""
+    landed = (read_table(spark, data_dir, name) for name in ("price_bars", "bar_corrections"))
+    return run_momentum_backtest(*landed, scratch_folder(spark, "backtest"))
+
+
+def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three strongest common movements of returns, after storing each stock's exposures."""
+    output = scratch_folder(spark, "factors")
+    with scratch_scope():
+        found = factors.return_factors(inputs.current_returns(spark, data_dir))
+        files.write_parquet(found.exposures, f"{output}/exposures")
+    return found.scores
+
+
+def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five peer groups of stocks that are alike in return, volatility and turnover."""
+    bars = inputs.current(spark, data_dir, "open", "close", "volume")
+    return peers.cluster_tickers(peers.ticker_features(bars))

@@ -3,8 +3,10 @@
 from candlewick.queries.inputs_sql import (
     DESCRIPTION,
     SO_FAR,
+    USABLE_TRADES,
     WITH_CURRENT_BARS,
     WITH_RETURNS,
+    bars_known_at,
     whole_sum,
 )
 
@@ -113,3 +115,77 @@ factors AS (
 SELECT ticker, date, factor, close * factor AS adjusted_close, volume / factor AS adjusted_volume,
        (close * factor / lag(close * factor) OVER ({_SERIES}) - 1) * 100 AS close_return
 FROM factors"""
+
+ROLLING_VALUE_AT_RISK_SQL = f"""{WITH_CURRENT_BARS},
+looked_back AS (
+    SELECT ticker, date, daily_return,
+           CASE WHEN count(*) OVER past = 250 THEN list_sort(list(daily_return) OVER past) END AS r
+    FROM current_returns WINDOW past AS ({_SERIES} ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING))
+SELECT ticker, date, daily_return, -r[3] AS value_at_risk,
+       -(r[1] + r[2] + r[3]) / 3 AS expected_shortfall, daily_return < r[3] AS is_breach
+FROM looked_back"""
+
+SECTOR_PRICE_INDICES_SQL = f"""
+WITH members AS (
+    SELECT coalesce(sector, 'not value') AS sector, date, close_return,
+           lag(adjusted_close * adjusted_volume) OVER ({_SERIES}) AS weight
+    FROM ({SPLIT_ADJUSTED_RETURNS_SQL}) LEFT JOIN companies USING (ticker) QUALIFY weight > 0),
+days AS (
+    SELECT sector, date, count(*) AS member_count,
+           sum(weight * close_return) / sum(weight) AS index_return
+    FROM members GROUP BY GROUPING SETS ((sector, date), (date)))
+SELECT *, 100 * product(1 + index_return / 100) OVER (PARTITION BY sector ORDER BY date)
+          AS index_level
+FROM days"""
+
+SPLIT_EVENT_STUDY_SQL = f"""
+WITH open_days AS (
+    SELECT calendar_date AS date, row_number() OVER (ORDER BY calendar_date) AS number
+    FROM market_calendar WHERE is_open),
+events AS (
+    SELECT * FROM stock_splits JOIN open_days ON date = effective_date
+    WHERE new_shares > 0 AND old_shares > 0
+    QUALIFY row_number() OVER (PARTITION BY ticker, effective_date ORDER BY split_id DESC) = 1),
+moves AS (
+    SELECT ticker, number, close_return - avg(close_return) OVER (PARTITION BY date) AS abnormal
+    FROM ({SPLIT_ADJUSTED_RETURNS_SQL}) JOIN open_days USING (date) WHERE close_return IS NOT NULL),
+offsets AS (
+    SELECT if(new_shares > old_shares, 'forward', 'reverse') AS kind,
+           (m.number - e.number)::INT AS day_offset, count(*) AS event_count,
+           avg(abnormal) AS average_abnormal_return
+    FROM events e JOIN moves m USING (ticker)
+    WHERE new_shares != old_shares AND abs(m.number - e.number) <= 10 GROUP BY 1, 2)
+SELECT *, sum(average_abnormal_return) OVER (PARTITION BY kind ORDER BY day_offset)
+          AS cumulative_abnormal_return
+FROM offsets"""
+
+TRADES_AGAINST_LAST_CLOSE_SQL = f"""{WITH_RETURNS}, {USABLE_TRADES}
+SELECT trade_id, t.ticker, price, bar_id, date AS close_date, close AS last_close,
+       (price - close) / close * 100 AS deviation
+FROM usable t LEFT JOIN (FROM prices WHERE close > 0) b
+  ON b.ticker = t.ticker AND date < make_timestamp(epoch_us(traded_at))::DATE
+ AND loaded_at <= traded_at
+QUALIFY row_number() OVER (PARTITION BY trade_id
+                           ORDER BY date DESC, loaded_at DESC, bar_id DESC) = 1"""
+
+MOMENTUM_BACKTEST_SQL = f"""{WITH_RETURNS},
+outcomes AS (
+    SELECT date_trunc('month', date)::TIMESTAMP AS moment, ticker,
+           sum((close - open) / nullif(open, 0) * 100) AS outcome
+    FROM {bars_known_at("SELECT TIMESTAMP '9999-12-31' AS moment")} GROUP BY 1, 2),
+signals AS (
+    SELECT moment, ticker, sum((close - open) / open * 100) AS signal
+    FROM {bars_known_at("SELECT DISTINCT moment FROM outcomes")}
+    WHERE date_trunc('month', date) + INTERVAL 1 MONTH = moment AND open != 0 AND close IS NOT NULL
+    GROUP BY 1, 2 HAVING count(*) >= 10),
+holdings AS (
+    SELECT *, 5 * (row_number() OVER (PARTITION BY moment ORDER BY round(signal, 6), ticker) - 1)
+              // count(*) OVER (PARTITION BY moment) + 1 AS portfolio
+    FROM signals LEFT JOIN outcomes USING (moment, ticker)),
+earned AS (
+    SELECT moment::DATE AS month_start, portfolio::INT AS portfolio, count(*) AS ticker_count,
+           avg(signal) AS average_signal, avg(coalesce(outcome, 0)) AS portfolio_return
+    FROM holdings GROUP BY 1, 2)
+SELECT *, sum(portfolio_return) OVER (PARTITION BY portfolio ORDER BY month_start)
+          AS cumulative_return
+FROM earned"""

@@ -62,3 +62,30 @@ current_bars AS (
     SELECT * FROM changes WHERE ticker IS NOT NULL AND date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, bar_id DESC) = 1),
 current_returns AS (SELECT * FROM current_bars WHERE daily_return IS NOT NULL)"""
+
+USABLE_TRADES = """usable AS (
+    SELECT DISTINCT * FROM trades
+    WHERE ticker != '' AND traded_at IS NOT NULL AND price > 0 AND isfinite(price)
+      AND shares > 0)"""
+
+
+def bars_known_at(moments: str) -> str:
+    """The corrected bars as of each UTC ``moment`` that a query gives. Needs ``prices``."""
+    bar = "moment, ticker, date, open, high, low, close, volume"
+    return f"""(
+    WITH changed AS (
+        SELECT *
+        FROM (SELECT correction_id, change_type, issued_at, {TYPED_FIELDS} FROM bar_corrections),
+             ({moments})
+        WHERE change_type IN ('upsert', 'delete')
+          AND coalesce(epoch_us(issued_at) <= epoch_us(moment), date < moment::DATE)
+        QUALIFY row_number() OVER (PARTITION BY moment, ticker, date
+                                   ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1),
+    loaded AS (
+        SELECT * FROM prices, ({moments}) WHERE epoch_us(loaded_at) <= epoch_us(moment)
+        QUALIFY row_number() OVER (PARTITION BY moment, ticker, date
+                                   ORDER BY loaded_at DESC, bar_id DESC) = 1)
+    FROM (SELECT {bar}, correction_id FROM changed WHERE change_type = 'upsert'
+          UNION ALL
+          SELECT {bar}, NULL FROM loaded ANTI JOIN changed USING (moment, ticker, date))
+    WHERE ticker IS NOT NULL AND date IS NOT NULL)"""

@@ -1,12 +1,13 @@
 """The ingest and maintenance jobs, run on the landed tables with their outputs in scratch space."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import quality
-from candlewick.operators.versions import live_bars
+from candlewick.operators import quality, versions
 from candlewick.plans import ingest, maintenance
-from candlewick.plans.parallel import run_together
+from candlewick.plans.price_master import run_price_master_job
 from candlewick.queries import inputs
 from candlewick.schema import BAR_COLUMNS, BAR_KEY, FIGURES
 from candlewick.sources import landing
@@ -16,6 +17,8 @@ from candlewick.sources.tables import read_table
 
 _MICROS_PER_DAY = 86_400_000_000
 
+HALF_YEAR_CLOSE = datetime(2023, 6, 30, 23, tzinfo=timezone.utc)
+
 
 def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed bar, after storing the sound ones and quarantining the rest."""
@@ -38,23 +41,15 @@ def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars with which the second source fills holes in the price table."""
-    folder = scratch_folder(spark, "backfill")
-    deliveries = read_table(spark, data_dir, "price_files")
-    table = StoredTable(spark, f"{folder}/prices", by_date())
-    run_together(
-        spark,
-        lambda: table.replace(inputs.prices(spark, data_dir).select(*BAR_COLUMNS)),
-        lambda: landing.stage_price_files(deliveries, f"{folder}/delivered"),
-    )
-    return ingest.backfill_from_files(table, f"{folder}/delivered", deliveries)
+    table = StoredTable(spark, scratch_folder(spark, "prices"))
+    table.replace(inputs.prices(spark, data_dir).select(*BAR_COLUMNS))
+    return ingest.backfill_from_files(table, read_table(spark, data_dir, "price_files"))
 
 
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, how far the second source's closes are from the current bars'."""
-    folder, deliveries = scratch_folder(spark, "files"), read_table(spark, data_dir, "price_files")
-    landing.stage_price_files(deliveries, folder)
-    current = inputs.current(spark, data_dir, "close")
-    return quality.compare_sources(current, ingest.delivered_bars(folder, deliveries))
+    delivered = ingest.delivered_bars(read_table(spark, data_dir, "price_files"))
+    return quality.compare_sources(inputs.current(spark, data_dir, "close"), delivered)
 
 
 def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +69,7 @@ def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, scratch_folder(spark, "current-bars"), by_date())
     for batch in landing.batches_by_year(inputs.raw_bars(spark, data_dir), "loaded_at"):
         maintenance.upsert_bars(table, batch)
-    return live_bars(table.read()).select(*BAR_KEY, *FIGURES, "bar_id")
+    return versions.live_bars(table.read()).select(*BAR_KEY, *FIGURES, "bar_id")
 
 
 def merge_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +77,7 @@ def merge_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, scratch_folder(spark, "current-bars"), by_date())
     maintenance.upsert_bars(table, inputs.raw_bars(spark, data_dir))
     maintenance.apply_corrections(table, read_table(spark, data_dir, "bar_corrections"))
-    return live_bars(table.read()).select(*BAR_KEY, *FIGURES, "correction_id")
+    return versions.live_bars(table.read()).select(*BAR_KEY, *FIGURES, "correction_id")
 
 
 def refresh_return_history(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -94,3 +89,16 @@ def refresh_return_history(spark: SparkSession, data_dir: str, days: int = 30) -
     maintenance.refresh_history(table, prices.where(~is_new))
     maintenance.refresh_history(table, prices.where(is_new))
     return table.read()
+
+
+def bars_as_of(spark: SparkSession, data_dir: str, moment: datetime = HALF_YEAR_CLOSE) -> DataFrame:
+    """The current bars as they were known at a past time, by default the middle of 2023."""
+    landed = (read_table(spark, data_dir, name) for name in ("price_bars", "bar_corrections"))
+    return versions.bars_as_of(*landed, moment)
+
+
+def price_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected bars, filled from the second source where it is trusted, and checked."""
+    names = "price_bars", "bar_corrections", "price_files"
+    landed = (read_table(spark, data_dir, name) for name in names)
+    return run_price_master_job(*landed, scratch_folder(spark, "price-master"))

@@ -1,7 +1,14 @@
 """What the queries in ``upkeep`` compute, in DuckDB SQL."""
 
 from candlewick.queries.analytics_sql import SPLIT_ADJUSTED_RETURNS_SQL
-from candlewick.queries.inputs_sql import TYPED_FIELDS, WITH_CURRENT_BARS, WITH_RETURNS, whole_sum
+from candlewick.queries.inputs_sql import (
+    TYPED_FIELDS,
+    USABLE_TRADES,
+    WITH_CURRENT_BARS,
+    WITH_RETURNS,
+    bars_known_at,
+    whole_sum,
+)
 from candlewick.schema import PRICE_FIELDS
 
 _BAR = "ticker, date, open, high, low, close, volume"
@@ -33,13 +40,15 @@ corrections AS (
     QUALIFY row_number() OVER (PARTITION BY ticker, date
                                ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1)"""
 
+_BAD_FIGURES = """
+            WHEN (open > 0 AND high > 0 AND low > 0 AND close > 0) IS NOT TRUE THEN 'bad_price'
+            WHEN (volume >= 0) IS NOT TRUE THEN 'bad_volume'
+            WHEN open > high OR close > high OR open < low OR close < low THEN 'bad_range'"""
+
 VALIDATE_PRICES_SQL = f"""{WITH_RETURNS}
 SELECT bar_id, date, ticker,
        CASE WHEN ticker IS NULL THEN 'no_ticker'
-            WHEN date IS NULL THEN 'bad_date'
-            WHEN (open > 0 AND high > 0 AND low > 0 AND close > 0) IS NOT TRUE THEN 'bad_price'
-            WHEN (volume >= 0) IS NOT TRUE THEN 'bad_volume'
-            WHEN open > high OR close > high OR open < low OR close < low THEN 'bad_range'
+            WHEN date IS NULL THEN 'bad_date' {_BAD_FIGURES}
             WHEN row_number() OVER (PARTITION BY {_BAR} ORDER BY bar_id) > 1 THEN 'repeat'
             ELSE 'ok' END AS status
 FROM prices"""
@@ -77,9 +86,7 @@ SELECT ticker, date, adjusted_close, close_return FROM ({SPLIT_ADJUSTED_RETURNS_
 WHERE round(abs(close_return), 6) > 25"""
 
 BARS_FROM_TRADES_SQL = f"""
-WITH usable AS (
-    SELECT DISTINCT * FROM trades
-    WHERE ticker != '' AND traded_at IS NOT NULL AND price > 0 AND isfinite(price) AND shares > 0),
+WITH {USABLE_TRADES},
 bars AS (
     SELECT ticker, make_timestamp(epoch_us(traded_at))::DATE AS date,
            first(price ORDER BY traded_at, trade_id) AS open, max(price) AS high, min(price) AS low,
@@ -94,3 +101,19 @@ CORRECTED_BARS_SQL = f"""{WITH_CURRENT_BARS}, {LATEST_CORRECTIONS}
 SELECT {_BAR}, correction_id FROM corrections WHERE change_type = 'upsert'
 UNION ALL
 SELECT {_BAR}, NULL FROM current_bars ANTI JOIN corrections USING (ticker, date)"""
+
+BARS_AS_OF_SQL = f"""{WITH_RETURNS}
+SELECT * EXCLUDE moment FROM {bars_known_at("SELECT TIMESTAMP '2023-06-30 23:00:00' AS moment")}"""
+
+PRICE_MASTER_SQL = f"""WITH {LATEST_CORRECTIONS}, {_DELIVERED},
+corrected AS ({CORRECTED_BARS_SQL}),
+trusted AS (
+    SELECT ticker FROM delivered d JOIN corrected c USING (ticker, date) WHERE c.close > 0
+    GROUP BY ticker
+    HAVING 100 * count(*) FILTER (abs(d.close - c.close) <= 5e-3 * c.close) >= 95 * count(*)),
+merged AS (
+    SELECT {_BAR}, if(correction_id IS NULL, 'feed', 'correction') AS source FROM corrected
+    UNION ALL
+    SELECT {_BAR}, 'file' FROM delivered SEMI JOIN trusted USING (ticker)
+    ANTI JOIN corrected USING (ticker, date) ANTI JOIN corrections USING (ticker, date))
+SELECT *, CASE {_BAD_FIGURES} ELSE 'ok' END AS status FROM merged"""
