@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 ``benchmark`` tables, and works on all that the stage before it kept.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from candlewick.llm.secret_examples import starter_findings
-from candlewick.sources.scratch import materialize
+from candlewick.plans.exports import export_parquet
+from candlewick.sources.scratch import scratch_folder, scratch_scope
 from candlewick.sources.tables import read_table
 
 
@@ -53,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each is stored as ``<output>/<stage>`` and read back.
+
+    Without an ``output`` they go to the shared scratch folder, and last as long as the application.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = export_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
