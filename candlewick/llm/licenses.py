@@ -3,11 +3,12 @@
 The canonical text has no case, white space, punctuation, list numbers or copyright lines, and one
 spelling for each set of equivalent words. A licence therefore matches however it is wrapped,
 commented out or attributed, and no longer matches once a word of its terms is changed. The digest
-of each entire text is looked up, and so is that of each entire paragraph and line, which finds a
-header or a notice within a longer document.
+of each entire text is looked up, and so is that of each passage of whole lines that could be a
+licence, which finds a header or a notice within a longer document.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from candlewick.llm.words import Words, matches, offsets_of, plain_forms, utf8_o
 from candlewick.operators.lookup import Lookup
 from candlewick.sources.scratch import materialize
 
-SCOPES = ["document", "paragraph", "line"]
+# A passage's opening is a hash of its first four canonical bytes, below this number.
+_OPENINGS = 65_521
 
 # Words that count as the same in a licence, after the SPDX matching guidelines.
 _SPELLINGS = {
@@ -78,69 +80,77 @@ def _attribution_lines(words: Words) -> np.ndarray:
     return notices
 
 
-def _canonical_lines(words: Words) -> tuple[memoryview, np.ndarray]:
+def _canonical_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The canonical text of a whole batch, and the offset in it of every line."""
     kept = ~_attribution_lines(words)[words.line_of]
     leading = words.first_word[:-1][words.per_line > 1]
     kept[leading[matches(words.vocabulary.take(words.ids[leading]), _LIST_NUMBER)]] = False
     data, offsets = utf8_of(_canonical_words(words.vocabulary).take(words.ids[kept]))
-    return memoryview(data), offsets[offsets_of(kept)[words.first_word]]
+    return data, offsets[offsets_of(kept)[words.first_word]]
 
 
-def _digests(texts: pa.Array, sizes: np.ndarray) -> dict:
-    """Each text's digest, and those of its paragraphs and lines that have one of the ``sizes``."""
-    words = Words(texts)
-    canonical, offsets = _canonical_lines(words)
+def _openings(canonical: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    first_bytes = np.pad(canonical, (0, 4))[starts[:, None] + np.arange(4)]
+    return first_bytes.view(np.uint32)[:, 0] % _OPENINGS
 
-    def digest(first_line: int, end_line: int) -> bytes:
-        return hashlib.sha256(canonical[offsets[first_line] : offsets[end_line]]).digest()
 
-    parts = [[] for _ in range(len(texts))]
-    paragraph_breaks = np.union1d(words.first_line, np.flatnonzero(words.per_line == 0))
-    for scope, breaks in enumerate((paragraph_breaks, np.arange(words.n_lines + 1)), 1):
-        for index in np.flatnonzero(np.isin(np.diff(offsets[breaks]), sizes)):
-            first, end = breaks[index : index + 2]
-            parts[words.text_of_line[first]].append((scope, digest(first, end)))
+def _digests(texts: pa.Array, openings: np.ndarray, sizes: np.ndarray) -> dict:
+    """Each text's digest, and those of its passages that have a known opening and size."""
+    words = Words(texts)
+    canonical, offsets = _canonical_lines(words)
+    bounds = offsets[words.first_line]
+
+    def digest(start: int, end: int) -> bytes:
+        return hashlib.sha256(canonical[start:end]).digest()
+
+    passages = [set() for _ in range(len(texts))]
+    lines = np.flatnonzero(np.diff(offsets))
+    for line in lines[np.isin(_openings(canonical, offsets[lines]), openings)]:
+        text, start = words.text_of_line[line], offsets[line]
+        ends = start + sizes[start + sizes <= bounds[text + 1]]
+        line_ends = ends[offsets[np.searchsorted(offsets, ends)] == ends]
+        passages[text].update(digest(start, end) for end in line_ends)
     return {
-        "digest": list(map(digest, words.first_line, words.first_line[1:])),
-        "size": np.diff(offsets[words.first_line]),
-        "parts": [sorted(set(found)) for found in parts],
+        "digest": list(map(digest, bounds, bounds[1:])),
+        "opening": _openings(canonical, bounds[:-1]),
+        "size": np.diff(bounds),
+        "passages": list(map(sorted, passages)),
     }
 
 
-def _with_digests(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    wanted = np.array(sizes, np.int64)
-    fields = "digest binary, size long, parts array<struct<scope: int, part: binary>>"
-    return annotate(rows, lambda texts: _digests(texts, wanted), fields)
+def _with_digests(rows: DataFrame, openings: Sequence = (), sizes: Sequence = ()) -> DataFrame:
+    wanted = np.array(openings, np.int64), np.array(sizes, np.int64)
+    fields = "digest binary, opening long, size long, passages array<binary>"
+    return annotate(rows, lambda texts: _digests(texts, *wanted), fields)
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per document: ``(doc_id, digest, license_id, category, scope, licenses)``.
 
     ``catalogue`` has ``license_id``, ``category`` and ``text``. ``licenses`` lists all that match.
-    ``license_id`` is the one that matches the entire text, or else the most restrictive, with an
-    unknown category counting as such; ties go to the wider ``scope`` and then the first id.
-    Without a match, as for a null or empty text, the list is empty and those three are null.
+    ``license_id`` is the one whose ``scope`` is the entire document, or else the most restrictive
+    one of a passage; an unknown category counts as such, and ties go to the first id. Without a
+    match, as for a null or empty text, the list is empty and those three are null.
 
     Rows with the same id and canonical text give one row, and a null id is an id like any other.
     Catalogue entries without an id or words are ignored. Other columns play no part.
     """
-    entries = _with_digests(catalogue.select("license_id", "category", "text"), [])
+    entries = _with_digests(catalogue.select("license_id", "category", "text"))
     freedom = F.coalesce(F.array_position(F.lit(CATEGORIES[::-1]), F.col("category")), F.lit(0))
     known = materialize(
         entries.where("size > 0 AND license_id IS NOT NULL")
-        .groupBy(F.col("digest").alias("part"), "size")
+        .groupBy(F.col("digest").alias("part"), "opening", "size")
         .agg(F.min(F.struct(freedom.alias("freedom"), "license_id", "category")).alias("entry"))
-        .select("part", "size", "entry.*")
+        .select("part", "opening", "size", "entry.*")
     )
-    # A part of any other length cannot match. There are fewer lengths than bytes in one licence.
-    sizes = known.agg(F.collect_set("size")).first()[0]
+    # Both sets are bounded however long the catalogue is: the second by its longest licence.
+    openings, sizes = known.agg(F.collect_set("opening"), F.collect_set("size")).first()
 
-    entire = F.struct(F.lit(0).alias("scope"), F.col("digest").alias("part"))
-    parts = _with_digests(docs.select("doc_id", "text"), sizes).select(
-        "doc_id", "digest", F.inline(F.array_append("parts", entire))
+    parts = _with_digests(docs.select("doc_id", "text"), openings, sizes).select(
+        "doc_id", "digest", F.explode(F.array_append("passages", F.col("digest"))).alias("part")
     )
-    rank = F.struct(F.col("scope") > 0, "freedom", "scope", "license_id", "category")
+    scope = F.when(F.col("part") == F.col("digest"), "document").otherwise("passage")
+    rank = F.struct(scope.alias("scope"), "freedom", "license_id", "category")
     found = Lookup(known, "part").onto(parts).groupBy("doc_id", "digest")
     return found.agg(
         F.min(F.when(F.col("license_id").isNotNull(), rank)).alias("best"),
@@ -150,6 +160,6 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.lower(F.hex("digest")).alias("digest"),
         "best.license_id",
         "best.category",
-        F.get(F.lit(SCOPES), F.col("best.scope")).alias("scope"),
+        "best.scope",
         "licenses",
     )
