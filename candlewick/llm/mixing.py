@@ -5,12 +5,13 @@ released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Eve
 released block with the earliest deadline. After any ``t`` slots each source has then had ``w * t``
 blocks, give or take less than one, so every stretch of training sees the target mixture.
 
-Whole-number weights make the schedule repeat. One period is worked out, at a cost that depends on
+Rational weights make the schedule repeat. One period is worked out, at a cost that depends on
 the weights alone, and each block finds its slot by a join. All of it is DataFrame functions.
 """
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from candlewick import settings
 from candlewick.llm.documents import columns_except
 
-# Whole-number weights by source. None stands for the pool of null and unlisted sources.
-Weights = Mapping[str | None, int]
+# Relative weights by source. None stands for the pool of null and unlisted sources.
+Weights = Mapping[str | None, float]
+
+# The weights must be whole parts of a period of at most this many slots.
+MAX_PERIOD = 10_000
 
 _ADDED = "target_weight", "block", "release", "deadline", "slot", "position", "on_target"
 
@@ -45,6 +49,18 @@ def tempered_weights(
     return {name: part for name, part in parts.items() if part} or {None: 1}
 
 
+def _whole_parts(weights: list[float]) -> list[int]:
+    """The smallest whole numbers in the proportions of some weights, as written in decimals."""
+    if not weights or min(weights) < 0:
+        raise ValueError("weights must not be negative, and one must be positive")
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    if period > MAX_PERIOD:
+        raise ValueError(f"round the weights to whole parts of {MAX_PERIOD} or fewer")
+    return [int(weight / total * period) for weight in exact]
+
+
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -118,11 +134,8 @@ def schedule_sources(
     do null and unlisted sources unless ``weights`` has an entry for None. Texts play no part. Rows
     with equal or null ids take neighbouring places, in no set order.
     """
-    if any(weight < 0 for weight in weights.values()) or not any(weights.values()):
-        raise ValueError("weights must not be negative, and one must be positive")
     names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    common = math.gcd(*weights.values())
-    parts = [weights[name] // common for name in names]
+    parts = _whole_parts([weights[name] for name in names])
     period, weight = sum(parts), F.get(F.lit(parts), F.col("stream"))
 
     source = F.col("source").cast("string")
@@ -137,7 +150,7 @@ def schedule_sources(
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
 
-    # The period has one row per part of weight, however many documents there are.
+    # The broadcast holds at most MAX_PERIOD rows.
     turns = F.broadcast(one_period(docs.sparkSession, parts))
 
     def with_slot(ranked: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def earliest_deadline_first(weights, slots):
 
 @pytest.mark.parametrize("parts", [[1], [5, 3, 2], [12, 1, 1, 1, 1, 1, 1, 1]])
 def test_every_prefix_is_within_one_block_of_the_weights(spark, parts):
-    weights = {f"s{n}": 2 * part for n, part in enumerate(parts)}
+    weights = {f"s{n}": part / 10 for n, part in enumerate(parts)}
     docs = corpus(spark, dict.fromkeys(weights, 41) | {"s0": 400})
     mixed = mixing.mix_sources(docs, weights, block_documents=3).collect()
     assert [row.position for row in mixed] == list(range(len(mixed)))
@@ -65,8 +65,9 @@ def test_odd_rows_are_all_placed_or_marked(spark):
     assert sorted(row.slot for row in found if row.doc_id in (2, 3, 5)) == [1, 3, 5]
     assert [(row.doc_id, row.position) for row in found if not row.on_target] == [(4, None)]
     assert mixing.mix_sources(docs, {"absent": 2, "a": 1}, 1).collect() == []
-    with pytest.raises(ValueError):
-        mixing.schedule_sources(docs, {"a": 0})
+    for unusable in ({"a": 0}, {"a": 2, "b": -1}, {"a": 1, "b": math.pi}):
+        with pytest.raises(ValueError, match="weights"):
+            mixing.schedule_sources(docs, unusable)
 
 
 def test_tempered_weights_pool_small_sources_and_limit_their_boost(spark):
