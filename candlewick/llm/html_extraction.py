@@ -1,16 +1,17 @@
 """The main text of web pages, by differencing each page against its nearest neighbour.
 
 Pages whose URLs are close on one host come from one template, so the lines that two of them share,
-in the same order, are that template. Differencing cannot see what changes from page to page, such
-as adverts and comments, and it would take a sentence that two articles share for template. The
-markup settles those cases afterwards, where it says what an element is.
+in the same order, are that template. Two checks follow, where the markup allows them. A shared line
+within an article may be a coincidence, so it goes only if most of the host's pages share it with
+their neighbours. And furniture that changes from page to page, such as adverts, goes as well.
 
 Only line hashes are sorted and compared. The text itself is shuffled once, compressed.
 """
 
 import json
 import os.path
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,20 @@ from candlewick.llm.alignment import in_common_subsequence
 from candlewick.llm.documents import annotate
 from candlewick.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, visible_lines
 from candlewick.llm.url_filter import host_and_path
+from candlewick.operators.lookup import Lookup
 from candlewick.sources.scratch import materialize
 
 # A neighbour that would leave less than this share of a page's text is a copy, not a sibling.
 _LEAST_OWN_SHARE = 0.05
 
+# A line is part of a host's template if half of its pages, and at least this many, share it.
+_LEAST_TEMPLATE_PAGES = 5
+
 # Pages that agree in all three are the same page, and are differenced once.
 _PAGE = ["host", "path", "version"]
 
 _OUTLINE = "hashes array<long>, sizes array<int>"
+_SHARED = pa.list_(pa.struct({"line": pa.int32(), "hash": pa.int64()}))
 
 
 def _outlines(pages: pa.Array) -> dict:
@@ -75,8 +81,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _template_lines(page: dict) -> list[int]:
-    """The lines shared with the nearest neighbour that is not a copy of the page.
+def _shared_lines(page: dict) -> list[tuple[int, int]]:
+    """The numbers and hashes of the lines shared with the nearest neighbour that is not a copy.
 
     The nearer of the two has more of the path in common; on a tie it is the one before.
     """
@@ -86,36 +92,52 @@ def _template_lines(page: dict) -> list[int]:
     for other in neighbours:
         shared = in_common_subsequence(page["hashes"], other["hashes"])
         if sizes[~shared].sum() >= _LEAST_OWN_SHARE * sizes.sum():
-            return np.flatnonzero(shared).tolist()
+            return list(compress(enumerate(page["hashes"]), shared))
     return []
 
 
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shared = [_template_lines(page.as_py()) for page in batch.to_struct_array()]
-        yield batch.select(_PAGE).append_column("shared", pa.array(shared, pa.list_(pa.int32())))
+        shared = [_shared_lines(page.as_py()) for page in batch.to_struct_array()]
+        yield batch.select(_PAGE).append_column("shared", pa.array(shared, _SHARED))
+
 
+def _differences(outlines: DataFrame) -> DataFrame:
+    """For the pages that have any, their ``shared`` lines, and which of those are ``host_wide``."""
+    schema = f"{outlines.select(*_PAGE).schema.toDDL()}, shared array<struct<line int, hash long>>"
+    aligned = materialize(_with_neighbours(outlines).mapInArrow(_align, schema))
 
-def main_text(lines: list[Line], shared: list[int], trust_markup: bool = True) -> str:
-    """Delete the shared lines, let the markup correct that, and join what remains."""
-    kept = np.ones(len(lines), bool)
-    kept[shared] = False
-    if trust_markup:
-        marks = np.array([mark for _, mark in lines])
-        if ARTICLE in marks:
-            kept = marks == ARTICLE
-        else:
-            kept &= marks == (MAIN if MAIN in marks else UNMARKED)
-    return " ".join(text for (text, _), keep in zip(lines, kept) if keep)
+    votes = aligned.select("host", F.explode(F.array_distinct("shared.hash")).alias("hash"))
+    votes = votes.groupBy("host", "hash").count().where(F.col("count") >= _LEAST_TEMPLATE_PAGES)
+    sizes = aligned.groupBy("host").agg(F.count("*").alias("pages"))
+    # A template has at most twice as many lines as its host's average page.
+    templates = votes.join(sizes, "host").where("2 * count >= pages").groupBy("host")
+    templates = Lookup(materialize(templates.agg(F.collect_list("hash").alias("template"))), "host")
+
+    host_wide = F.filter("shared", lambda line: F.array_contains("template", line["hash"]))["line"]
+    return templates.onto(aligned.where(F.size("shared") > 0)).select(
+        *_PAGE, F.col("shared.line").alias("shared"), host_wide.alias("host_wide")
+    )
+
+
+def main_text(
+    lines: list[Line], shared: Sequence[int], host_wide: Sequence[int], trust_markup: bool = True
+) -> str:
+    """Delete the shared lines, and join those that remain and that the markup does not rule out."""
+    marks = np.array([mark if trust_markup else UNMARKED for _, mark in lines])
+    content = ARTICLE if ARTICLE in marks else MAIN if MAIN in marks else UNMARKED
+    kept = marks == content
+    kept[list(shared if content == UNMARKED else host_wide)] = False
+    return " ".join(text for text, _ in compress(lines, kept))
 
 
 def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """One row per input row: ``(page_id, url, text, n_shared_lines)``.
 
     ``n_shared_lines`` counts the lines aligned with the neighbour. With ``trust_markup``, lines in
-    menus, adverts and the like go even if they are not shared; an ``article`` stays whole; and
-    nothing outside an ``article`` or ``main`` stays if the page has one. Without it differencing
-    alone decides. Scripts, styles and hidden elements are never text.
+    menus, adverts and the like go even if they are not shared. If the page has an ``article`` or
+    ``main``, all outside it goes too, and within it only the host's template. Without that,
+    differencing alone decides. Scripts, styles and hidden elements are never text.
 
     Null or empty HTML gives an empty text. A page with no host, or with no neighbour other than
     copies of itself, has no shared lines. Other columns of ``pages`` play no part.
@@ -125,21 +147,18 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     outlines = annotate(rows.where("host != ''"), _outlines, _OUTLINE, text="html")
     outlines = outlines.where(F.size("hashes") > 0).select(*_PAGE, "hashes", "sizes").distinct()
-    differences = _with_neighbours(outlines).mapInArrow(
-        _difference, "host string, path string, version long, shared array<int>"
-    )
 
     @F.arrow_udf("string")
-    def remaining(packed: pa.Array, shared: pa.Array) -> pa.Array:
+    def remaining(packed: pa.Array, shared: pa.Array, host_wide: pa.Array) -> pa.Array:
         unpacker = zstandard.ZstdDecompressor()
         parsed = (json.loads(unpacker.decompress(lines.as_py())) for lines in packed)
-        numbers = (each or [] for each in shared.to_pylist())
-        return pa.array((main_text(*page, trust_markup) for page in zip(parsed, numbers)), "string")
+        each = zip(parsed, *(numbers.fill_null([]).to_pylist() for numbers in (shared, host_wide)))
+        return pa.array((main_text(*page, trust_markup) for page in each), "string")
 
     texts = annotate(rows, _packed_lines, "packed binary", text="html").drop("html")
-    return texts.join(materialize(differences), _PAGE, "left").select(
+    return texts.join(_differences(outlines), _PAGE, "left").select(
         "page_id",
         "url",
-        remaining("packed", "shared").alias("text"),
+        remaining("packed", "shared", "host_wide").alias("text"),
         F.coalesce(F.array_size("shared"), F.lit(0)).alias("n_shared_lines"),
     )

@@ -48,12 +48,13 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
         ("<main>a<section id=comments><article>b</article></section></main>c", "a"),
         ('<body class="nav-open"><div class="has-sidebar">a<aside>b</aside></div>', "a"),
         ("<a class=ad href=/x/>a</a>b<script>never closed", "b"),
+        ("<form><nav>a</nav><main>b</main></form>", "b"),
         ("<div>" * 20_000 + "deep" + "<a x='" * 20_000, "deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup(page, expected):
-    assert main_text(visible_lines(page), shared=[]) == expected
+    assert main_text(visible_lines(page), shared=[], host_wide=[]) == expected
 
 
 def unmarked_page(section, *body):
@@ -81,6 +82,7 @@ def test_differencing_alone_removes_each_sections_template(spark):
         (None, unmarked_page("x", "Alone."), alone),
         ("http://blog.example/1", shared.format("One."), "Both say this. One."),
         ("http://blog.example/2", shared.format("Two."), "Both say this. Two."),
+        *((f"http://mag.example/{n}", shared.format(f"Is {n}."), f"Is {n}.") for n in range(5)),
         ("http://big.example/news/3a", None, ""),
         ("http://big.example/news/3b", "", ""),
     ]
