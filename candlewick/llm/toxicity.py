@@ -158,7 +158,7 @@ def train_noisy_or(
     """
     terms, association = _suspect_terms(texts, toxic)
     bags = _bags(texts, toxic, terms)
-    weights, bias, leak = np.full(len(terms), 3.0), np.array(_MAX_BIAS), np.array(-4.0)
+    weights, bias, leak = np.full(len(terms), 3.0), np.array(_MAX_BIAS), np.array(-5.0)
     penalties = penalty * _MIN_ASSOCIATION / association
     optimiser, random = Adam([weights, bias, leak], rate=0.0), np.random.default_rng(0)
     for step in range(steps):

@@ -78,7 +78,8 @@ def test_rules_on_the_sample_corpus(spark, sample_corpus):
 
 
 def test_the_classifier_finds_bad_lines_and_weighs_them_by_length(spark):
-    training = [(n, prose(60, n) if n % 2 else f"{menu(20, n)}\n{menu(20, -n)}") for n in range(60)]
+    training = [(n, prose(60, n)) for n in range(1, 60, 2)]
+    training += [(n, f"{menu(20, n)}\n{menu(20, n + 99)}") for n in range(0, 60, 2)]
     labels = [*((n, n % 2) for n in range(60)), (901, 0), (902, None), (None, 1), (1, 1)]
     mixed = (70, f"{prose(90, 70)}\n{menu(20, 71)}\n{menu(20, 72)}")
     docs = documents(spark, [*training, mixed, *ODD_DOCUMENTS], "score", "quality")

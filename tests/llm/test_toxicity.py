@@ -32,7 +32,7 @@ def test_document_labels_are_enough_to_locate_sentences(spark):
     def insult(n):
         return f" Ba {INSULTS[n // 4 % 4]} de." if n % 4 == 0 else ""
 
-    training = [(n, f"{prose(60, n)}{insult(n)}\n{prose(30, -n)}") for n in range(200)]
+    training = [(n, f"{prose(60, n)}{insult(n)}\n{prose(30, n + 999)}") for n in range(200)]
     labels = [*((n, int(n % 4 == 0)) for n in range(200)), (901, 1), (902, None), (None, 1)]
     offence = "Té 😀 GRIMBLING, SNORKWIT!"
     unseen = [(300, f"Él é.\n{offence} Ba de."), (301, f"{LONG_TEXT} {offence}")]
