@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from candlewick.llm.secret_examples import starter_findings
-from candlewick.plans.exports import export_parquet
 from candlewick.sources.scratch import scratch_folder, scratch_scope
 from candlewick.sources.tables import read_table
 
@@ -65,13 +64,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope():
-            docs = export_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the Parquet tables")
-    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
     args = parser.parse_args()
     run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
