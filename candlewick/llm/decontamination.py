@@ -7,7 +7,6 @@ of the corpus is never shuffled. Distinct excerpts are then joined to items on t
 pairs that share enough are tiled. The benchmark stays a table and may be of any size.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.documents import annotate, row_key, with_decision
-from candlewick.llm.tiling import greedy_tiles, window_hashes
+from candlewick.llm.tiling import GAP, coverages, window_hashes
 from candlewick.llm.words import Words, offsets_of, plain_forms
 from candlewick.operators.lookup import Lookup
 from candlewick.sources.scratch import materialize
@@ -31,8 +30,8 @@ _MAX_FILTER_WORDS = 2**22
 _BIT_FIELDS = 40, 46, 52
 _WORD_FIELD = 16
 
-# Stands for the tokens left out of an excerpt, so that no tile runs across the gap.
-_GAP = 0
+# An excerpt meets its candidate items in rows of at most this many.
+_ITEMS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -146,7 +145,7 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, width: int) -> DataFrame:
         gaps = np.flatnonzero((np.diff(kept) > 1) & (np.diff(text_of[kept]) == 0)) + 1
         owners = np.insert(text_of[kept], gaps, text_of[kept[gaps]])
         return {
-            "excerpt_tokens": _by_text(np.insert(tokens[kept], gaps, _GAP), owners, len(texts)),
+            "excerpt_tokens": _by_text(np.insert(tokens[kept], gaps, GAP), owners, len(texts)),
             "seeds": _by_text(seeds, text_of[starts], len(texts)),
         }
 
@@ -157,21 +156,28 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, width: int) -> DataFrame:
     )
 
 
-def _tile(pairs: DataFrame, method: Tiling) -> DataFrame:
+def _tile(candidates: DataFrame, excerpts: DataFrame, method: Tiling) -> DataFrame:
     """The pairs of excerpt and item whose tiles reach the coverage, with that ``coverage``."""
 
-    def coverage(item: pa.ListScalar, excerpt: pa.ListScalar) -> float:
-        tokens = item.values.to_numpy(), excerpt.values.to_numpy()
-        return sum(tile.length for tile in greedy_tiles(*tokens, method.shortest_tile)) / len(item)
+    @F.arrow_udf("array<double>")
+    def tiled(items: pa.Array, texts: pa.Array) -> pa.Array:
+        def of_row(patterns: pa.ListScalar, text: pa.ListScalar) -> list[float]:
+            arrays = (pattern.values.to_numpy() for pattern in patterns)
+            return list(coverages(arrays, text.values.to_numpy(), method.shortest_tile))
 
-    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = np.fromiter(map(coverage, batch["tokens"], batch["excerpt_tokens"]), float)
-            tiled = batch.select(kept.names).append_column("coverage", pa.array(shares))
-            yield tiled.filter(shares >= method.min_coverage)
+        return pa.array(map(of_row, items, texts), pa.list_(pa.float64()))
 
-    kept = pairs.select("excerpt", "item_id", "n_items").schema
-    return pairs.mapInArrow(tile, f"{kept.toDDL()}, coverage double")
+    place = F.row_number().over(Window.partitionBy("excerpt").orderBy("item"))
+    shares = tiled("items.tokens", "excerpt_tokens").alias("coverage")
+    return (
+        candidates.withColumn("row", F.ceil(place / _ITEMS_PER_ROW))
+        .groupBy("excerpt", "row")
+        .agg(F.collect_list(F.struct("item_id", "n_items", "tokens")).alias("items"))
+        .join(excerpts, "excerpt")
+        .select("excerpt", "items.item_id", "items.n_items", shares)
+        .select("excerpt", F.inline(F.arrays_zip("item_id", "n_items", "coverage")))
+        .where(F.col("coverage") >= method.min_coverage)
+    )
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, method: Tiling) -> DataFrame:
@@ -190,9 +196,8 @@ def _judged(docs: DataFrame, benchmark: DataFrame, method: Tiling) -> DataFrame:
         .agg(F.sum("credit").alias("credit"))
         .where(F.round("credit", 9) >= 1)
     )
-    pairs = candidates.join(excerpts.drop("seeds"), "excerpt").join(items.drop("seeds"), "item")
     best = F.min(F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id"))["item_id"]
-    leaks = _tile(pairs, method).groupBy("excerpt")
+    leaks = _tile(candidates.join(items, "item"), excerpts, method).groupBy("excerpt")
     leaks = leaks.agg(
         F.sum("n_items").alias("n_items"),
         best.alias("item_id"),
@@ -209,7 +214,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, method: Tiling = Tiling())
     ``benchmark`` has ``item_id`` and ``text``; repeated rows of it count once. ``n_items`` counts
     the items that leaked into the document. ``item_id`` is the best covered of them, the smallest
     on a tie; a clean document has a null one and coverage 0. Null and empty texts are clean, and
-    null and empty items match nothing.
+    null and empty items match nothing, as does an empty benchmark. Texts of any length are read
+    whole, other columns play no part, and an empty table gives no rows.
     """
     return _judged(docs, benchmark, method).select(
         "doc_id",

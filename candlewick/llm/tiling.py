@@ -2,7 +2,7 @@
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,9 @@ from candlewick.llm.words import offsets_of
 _BASE = np.int64(0x2545F4914F6CDD1D)
 _FIRST_SEARCH_LENGTH = 16
 
+# Stands for tokens that were left out of a text, so that no tile runs across the place.
+GAP = 0
+
 
 class Tile(NamedTuple):
     """A run of equal tokens, by where it starts in the pattern and in the text."""
@@ -93,3 +96,20 @@ def greedy_tiles(pattern_tokens: np.ndarray, text_tokens: np.ndarray, shortest:
         if width == shortest or pattern.free.sum() < shortest:
             return tiles
         width = max(shortest, width // 2)
+
+
+def coverages(patterns: Iterable[np.ndarray], text: np.ndarray, shortest: int) -> Iterator[float]:
+    """The share of each pattern that its tiles in one text cover.
+
+    The text is indexed once, and each pattern is tiled over just the tokens that could match it.
+    A text that holds thousands of patterns therefore costs its length, and not the square of it.
+    """
+    seeds = window_hashes(text, shortest)
+    order = np.argsort(seeds)
+    for pattern in patterns:
+        own = np.unique(window_hashes(pattern, shortest))
+        ranges = zip(*(np.searchsorted(seeds, own, side, order) for side in ("left", "right")))
+        starts = np.concatenate([order[:0], *(order[first:end] for first, end in ranges)])
+        kept = np.unique(starts[:, None] + np.arange(shortest))
+        near = np.insert(text[kept], np.flatnonzero(np.diff(kept) > 1) + 1, GAP)
+        yield sum(tile.length for tile in greedy_tiles(pattern, near, shortest)) / len(pattern)

@@ -97,6 +97,7 @@ def test_reordered_partial_and_odd_cases(spark):
 
 def test_shared_templates_and_a_full_filter_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 4)
+    monkeypatch.setattr(decontamination, "_ITEMS_PER_ROW", 2)
     rng, template = random.Random(5), words(9, "template")
     items = [template + words(rng.randint(8, 30), n) for n in range(25)]
 
@@ -111,6 +112,13 @@ def test_shared_templates_and_a_full_filter_change_no_result(spark, monkeypatch)
     assert flagged(found.collect()) == expected
 
 
+def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
+    items = [(n, prose(20, n)) for n in range(1500)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = decontamination.find_leaks(dump, frame(spark, items, BENCHMARK))
+    assert found.collect() == [(1, True, 1500, 0, 1.0)]
+
+
 def test_the_sample_corpus(spark, sample_corpus):
     docs = [(row["doc_id"], row["text"]) for row in read_rows(sample_corpus, "documents")]
     items = [(row["item_id"], row["text"]) for row in read_rows(sample_corpus, "benchmark")]
