@@ -140,7 +140,8 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     differencing alone decides. Scripts, styles and hidden elements are never text.
 
     Null or empty HTML gives an empty text. A page with no host, or with no neighbour other than
-    copies of itself, has no shared lines. Other columns of ``pages`` play no part.
+    copies of itself, has no shared lines. Pages of any length are read whole, other columns play no
+    part, and an empty table gives no rows.
     """
     rows = pages.select("page_id", "url", "html", *host_and_path())
     rows = rows.withColumn("version", F.xxhash64("html"))

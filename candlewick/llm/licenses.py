@@ -133,7 +133,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     match, as for a null or empty text, the list is empty and those three are null.
 
     Rows with the same id and canonical text give one row, and a null id is an id like any other.
-    Catalogue entries without an id or words are ignored. Other columns play no part.
+    Catalogue entries without an id or words are ignored. Texts of any length are read whole, other
+    columns play no part, and an empty table gives no rows.
     """
     entries = _with_digests(catalogue.select("license_id", "category", "text"))
     freedom = F.coalesce(F.array_position(F.lit(CATEGORIES[::-1]), F.col("category")), F.lit(0))

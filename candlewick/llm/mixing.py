@@ -132,7 +132,7 @@ def schedule_sources(
 
     Nothing is dropped or repeated. A source of weight 0 gets nulls and is not on target, and so
     do null and unlisted sources unless ``weights`` has an entry for None. Texts play no part. Rows
-    with equal or null ids take neighbouring places, in no set order.
+    with equal or null ids take neighbouring places, in no set order. An empty table gives no rows.
     """
     names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
     parts = _whole_parts([weights[name] for name in names])

@@ -60,6 +60,7 @@ def fit_quality_model(
 
     The fit uses at most ``max_documents`` labelled documents, of ``max_bytes`` together. They are
     chained several at a time, or the model would never see a good line next to a bad one.
+    Without any labels, the model scores every text that has a word 0.5.
     """
     texts, good = labelled_sample(docs, labels, label, max_documents, max_bytes)
     measured = [measure_lines(Words(chunk)) for chunk in chunks(texts)]
@@ -78,6 +79,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     ``score`` is their mean weighted by length. A null or blank text has no lines and scores 0.
     Every row is scored whole and by itself, repeats too; columns of the same names are replaced.
+    An empty table gives no rows.
     """
 
     def measure(texts: pa.Array) -> dict:

@@ -115,7 +115,7 @@ def apply_quality_rules(
     - ``kept`` needs enough content and no base failure.
 
     A null or blank text has all counts 0 and is not kept. Every row is judged whole and by itself,
-    repeats too; columns of the same names are replaced.
+    repeats too; columns of the same names are replaced. An empty table gives no rows.
     """
 
     def measure(texts: pa.Array) -> dict:

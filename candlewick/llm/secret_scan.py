@@ -216,7 +216,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     A range covers the secret without its keyword, and excludes its end. Findings are in order of
     start and then of kind; base kinds may overlap. A null or empty text has none. Every row is
-    scanned whole and by itself, repeats too; a column of the same name is replaced.
+    scanned whole and by itself, repeats too; a column of the same name is replaced. An empty table
+    gives no rows.
     """
     return annotate(docs, lambda texts: {"findings": scan_texts(model, texts)}, _FIELDS)
 

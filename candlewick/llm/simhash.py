@@ -110,7 +110,8 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     """One row per input row: ``(doc_id, fingerprint, component_id, component_size)``.
 
     ``component_id`` is the smallest id that a chain of links reaches, and null only if the whole
-    group has null ids. Null and blank texts have fingerprint 0 and link like any other.
+    group has null ids. Null and blank texts have fingerprint 0 and link like any other. Texts of
+    any length are read whole, other columns play no part, and an empty table gives no rows.
     """
     return _grouped(docs, method).select(
         "doc_id",

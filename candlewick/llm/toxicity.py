@@ -216,5 +216,6 @@ def score_toxicity(
     Those are the ones that reach ``min_sentence_score``, as code point ranges with the end
     excluded. A sentence ends at a closing mark or with its line. A null or blank text scores 0.
     Every row is scored whole and by itself, repeats too; columns of the same names are replaced.
+    An empty table gives no rows.
     """
     return annotate(docs, lambda texts: score_texts(model, texts, min_sentence_score), _FIELDS)

@@ -75,7 +75,8 @@ def judge_urls(
     subdomains if the URL's path starts with its own. The longest rule wins; between equally long
     ones block wins, and then the one with more labels. Where none fits, as for a null URL, the
     ``rule`` is null and the verdict is the ``default``. A null rule path fits every path, and a
-    rule without a host or a known action is ignored. Other columns of ``pages`` play no part.
+    rule without a host or a known action is ignored. Other columns of ``pages`` play no part,
+    and an empty table gives no rows.
     """
     compiled = materialize(_compile(rules))
     prefix = F.substring("digest", 1, prefix_bytes).alias("prefix")

@@ -26,8 +26,8 @@ def plain_fingerprint(text):
 
 def all_close_pairs(points, radius):
     points = np.asarray(points).view(np.uint64)
-    close = np.triu(np.bitwise_count(points[:, None] ^ points) <= radius, 1)
-    return list(map(tuple, np.argwhere(close).tolist()))
+    close = (np.flatnonzero(np.bitwise_count(points ^ point) <= radius) for point in points)
+    return [(a, b) for a, others in enumerate(close) for b in others.tolist() if a < b]
 
 
 def lowest_reachable(labels, pairs):
@@ -86,12 +86,12 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert sorted(connected_components(table).collect()) == sorted(expected.items())
 
 
-def test_the_sample_corpus(spark, sample_corpus):
-    docs = read_rows(sample_corpus, "documents")
+def test_the_larger_corpus(spark, larger_corpus):
+    docs = read_rows(larger_corpus, "documents")
     fingerprints = np.array([plain_fingerprint(row["text"]) for row in docs], np.uint64)
     numbers = [row["doc_id"] for row in docs]
     lowest = lowest_reachable(numbers, all_close_pairs(fingerprints, 2))
-    found = queries.near_duplicates(spark, sample_corpus).collect()
+    found = queries.near_duplicates(spark, larger_corpus).collect()
     expected = zip(numbers, (f"{value:016x}" for value in fingerprints), lowest)
     assert sorted(row[:3] for row in found) == sorted(expected)
     assert len(set(lowest)) < len(set(fingerprints))
