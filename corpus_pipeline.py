@@ -1,7 +1,9 @@
 """From raw documents to a training order: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
-``benchmark`` tables, and works on all that the stage before it kept.
+``benchmark`` tables, and works on all that the stage before it kept. Every stage reads texts
+whole, passes any other columns through whatever their names, and gives no rows for an empty table.
+Rows with a null or repeated id are judged by their own text.
 """
 
 import argparse
