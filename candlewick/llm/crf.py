@@ -17,12 +17,16 @@ UNLABELLED = -1
 # Evidence that outweighs everything else, and so pins an item to its known label.
 _CERTAIN = 1e3
 
+# Training takes a long chain in pieces, since the longest sets the cost of every step.
+_TRAINING_PIECE = 64
+
 
 class Chains:
-    """The layout of items that are stored chain after chain."""
+    """The layout of items that are stored chain after chain, cut anew after ``longest`` items."""
 
-    def __init__(self, lengths: np.ndarray):
+    def __init__(self, lengths: np.ndarray, longest: int | None = None):
         position = np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
+        position = position % longest if longest else position
         by_position = np.argsort(position, kind="stable")
         # The second items of all chains, then the third ones, and so on.
         self.steps = np.split(by_position, np.cumsum(np.bincount(position))[:-1])[1:]
@@ -92,12 +96,13 @@ class ChainModel:
 
 
 def fit_chain_model(
-    features: np.ndarray, chains: Chains, labels: np.ndarray, penalty: float, steps: int = 120
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 120
 ) -> ChainModel:
     """Maximise the likelihood of the known labels, less ``penalty`` times half the squared weights.
 
     Without any labels all weights stay zero, which makes both labels equally likely.
     """
+    chains = Chains(lengths, _TRAINING_PIECE)
     model = ChainModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
     optimiser = Adam([model.weights, model.transitions], rate=0.3)
     for _ in range(steps):

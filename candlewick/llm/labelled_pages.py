@@ -60,7 +60,7 @@ LABELLED_PAGES = [
         (0, "Back to top"),
     ],
     [
-        (1, "we tried the older driver first and the screen still went blank after a few minutes"),
+        (1, "we tried the older version first and the screen still went blank after a few minutes"),
         (1, "in the end a loose cable turned out to be the cause, so check that before the rest"),
     ],
     [(1, "Glaciers store most of the fresh water on the planet and feed rivers through summer")],

@@ -68,7 +68,7 @@ def fit_quality_model(
     chained = [lines.text_of // _DOCUMENTS_PER_CHAIN for lines in measured]
     return fit_chain_model(
         np.concatenate(list(map(_features, measured, chained))),
-        Chains(np.concatenate(list(map(np.bincount, chained)))),
+        np.concatenate(list(map(np.bincount, chained))),
         np.concatenate([_line_labels(lines, good[at:]) for lines, at in zip(measured, firsts)]),
         penalty,
     )

@@ -99,7 +99,7 @@ def fit_line_model(
     parts = [_examples(pa.array(pages, pa.large_string()), by_hand)] * _LABELLED_PAGE_WEIGHT
     parts += map(_examples, chunks(text_sample(docs, max_documents, max_bytes)))
     features, lengths, labels = map(np.concatenate, zip(*parts))
-    return fit_chain_model(features, Chains(lengths), labels, penalty=1.0)
+    return fit_chain_model(features, lengths, labels, penalty=1.0)
 
 
 def apply_quality_rules(

@@ -132,5 +132,5 @@ def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterato
 def starter_findings(docs: DataFrame, count: int = 8_000, max_documents: int = 200) -> DataFrame:
     """Made-up findings among the words of at most ``max_documents`` documents (one megabyte)."""
     texts = text_sample(docs, max_documents, MEGABYTE).drop_null().to_pylist()
-    findings = made_up_findings(" ".join(texts).split(), count)
+    findings = made_up_findings([w for w in " ".join(texts).split() if len(w) < 20], count)
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(list(findings)))

@@ -23,6 +23,7 @@ def labelled_sample(
 
     The choice goes by a hash of the id, so it does not depend on partitioning. Null labels and
     null ids are ignored. A repeated id counts once, with its highest label and first text.
+    Texts over a sixteenth of ``max_bytes`` are passed over, or a few would crowd out all others.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = (
@@ -36,7 +37,7 @@ def labelled_sample(
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     sample = (
         docs.select("doc_id", "text")
-        .where(size <= max_bytes)
+        .where(size <= max_bytes // 16)
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))

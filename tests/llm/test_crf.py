@@ -57,7 +57,7 @@ def test_learnt_transitions_beat_judging_items_alone():
     rng = np.random.default_rng(0)
     labels = np.repeat(rng.integers(2, size=200), 10)
     features = np.column_stack([np.ones(2000), 2 * labels - 1 + 1.2 * rng.normal(size=2000)])
-    chains = Chains(np.full(25, 40))
-    model = fit_chain_model(features[:1000], chains, labels[:1000], penalty=0.1)
+    chains = Chains(np.array([1000]))
+    model = fit_chain_model(features[:1000], np.array([1000]), labels[:1000], penalty=0.1)
     alone = ((features[1000:, 1] > 0) == labels[1000:]).mean()
     assert (model.decode(features[1000:], chains) == labels[1000:]).mean() > alone + 0.08

@@ -117,3 +117,9 @@ def test_empty_tables(spark, line_model):
     assert quality_classifier.score_quality(nothing, model).collect() == []
     assert quality_classifier.score_quality(one, model).first().score == 0.5
     assert quality_rules.apply_quality_rules(nothing, line_model).collect() == []
+
+
+def test_a_text_of_very_many_lines_is_learnt_from_and_labelled(spark):
+    docs = documents(spark, [(1, "\n".join(words(30_000, "list"))), (2, prose(90, 2))])
+    judged = quality_rules.apply_quality_rules(docs, quality_rules.fit_line_model(docs)).collect()
+    assert [(len(row.line_is_content), row.kept) for row in judged] == [(30_000, False), (3, True)]

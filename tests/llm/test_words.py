@@ -50,5 +50,5 @@ def test_a_training_sample_keeps_to_its_bounds_whatever_the_partitioning(spark):
     texts, odd = labelled_sample(docs, labels, "odd", max_documents=20, max_bytes=1000)
     assert [int(text) % 2 == 1 for text in texts.to_pylist()] == odd.tolist()
     assert len(texts) == 20 and all(int(text) % 5 for text in texts.to_pylist())
-    fewer, _ = labelled_sample(docs.repartition(3), labels, "odd", max_documents=20, max_bytes=75)
-    assert fewer == texts[:7]
+    fewer, _ = labelled_sample(docs.repartition(3), labels, "odd", max_documents=20, max_bytes=175)
+    assert fewer == texts[:17]
