@@ -1,7 +1,7 @@
 """The common movements behind all stocks' returns: principal components over dates.
 
 With a row per ticker and a column per date, the matrix of products between dates is as large as
-the calendar squared, however many tickers there are. Tasks sum it up and the driver decomposes it.
+the calendar squared, however many tickers there are. Tasks sum it up, and only it is decomposed.
 """
 
 from collections.abc import Iterator

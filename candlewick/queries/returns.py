@@ -101,8 +101,8 @@ def yearly_ticker_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_pivot_all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly pivot for every ticker found; in long form if the market is too wide for it."""
-    return pivot.yearly_overview(inputs.returns(spark, data_dir))
+    """One row per year, with six columns for every ticker in the data."""
+    return pivot.yearly_ticker_pivot(inputs.returns(spark, data_dir))
 
 
 def yearly_ticker_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick import settings
 from candlewick.sources import filesystem
 
 _PARTITION = "part"
@@ -17,6 +18,11 @@ _PARTITION = "part"
 # An append rewrites a partition as one folder rather than give it more than this many.
 MAX_FOLDERS = 4
 
+# A small change can touch many folders. By default Spark would write them all from one task, since
+# they hold few bytes, and then start a task for each of them to list it.
+_SMALLEST_WRITE_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Partitioning(NamedTuple):
     """How a table is divided. ``rule`` is SQL for a whole number with a bounded count of values.
@@ -135,7 +141,9 @@ class StoredTable:
     def _scan(self, version: dict, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
         names = [name for key in partitions for name in version["partitions"].get(key, [])]
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        cores = self.spark.sparkContext.defaultParallelism
+        with settings.overridden(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{n}" for n in names))
 
     def _scan_or_nothing(self, version: dict, partitions: set[str], like: DataFrame) -> DataFrame:
         return self._scan(version, sorted(partitions)) if version["number"] else like.limit(0)
@@ -150,7 +158,8 @@ class StoredTable:
         placed = rows.withColumn(_PARTITION, F.expr(partitioning.rule))
         # Unlike a repartition, rebalancing splits a partition that is too large for one task.
         placed = placed.hint("rebalance", _PARTITION) if partitioning.gather else placed
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
+        with settings.overridden(rows.sparkSession, {_SMALLEST_WRITE_TASK: "1k"}):
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
         partitions = dict(base["partitions"])
         for key, name in self._folders_of(write).items():
             partitions[key] = [*partitions.get(key, []), name]
