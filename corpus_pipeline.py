@@ -43,9 +43,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Interleave the sources by the root of their size, for as long as all of them last.
 
     The result is in training order, with each document's slot and position. Null sources and very
-    small ones are mixed as one.
+    small ones are mixed as one. With one document to a block, even a short batch has the weights.
     """
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), block_documents=1)
 
 
 STAGES = [
