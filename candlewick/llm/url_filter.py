@@ -83,16 +83,18 @@ def judge_urls(
     listed = compiled.select(prefix, F.lit(True).alias("listed")).distinct()
 
     urls = pages.select("page_id", *host_and_path())
-    addresses = urls.select("host", "path").distinct()
-    expressions = addresses.withColumn("digest", F.explode(_expressions(compiled)))
+    expressions = urls.withColumn("digest", F.explode(_expressions(compiled)))
     hits = Lookup(listed, "prefix").onto(expressions.select("*", prefix)).where("listed")
     confirmed = Lookup(compiled, "digest").onto(hits).where("rule IS NOT NULL")
 
-    address = _digest(F.col("host"), F.col("path")).alias("address")
-    winner = F.max(F.struct(F.length("rule").alias("length"), "blocks", "labels", "rule"))
-    winners = confirmed.groupBy(address).agg(winner.alias("winner"))
-    winners = materialize(winners.select("address", "winner.rule", "winner.blocks"))
-
-    verdict = F.when(F.col("blocks"), BLOCK).when(~F.col("blocks"), ALLOW).otherwise(default)
-    judged = Lookup(winners, "address").onto(urls.select("*", address))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+    precedence = F.struct(F.length("rule").alias("length"), "blocks", "labels", "rule")
+    fitting = confirmed.select(*urls.columns, precedence.alias("fit"))
+    judged = (
+        urls.unionByName(fitting, allowMissingColumns=True)
+        .groupBy(*urls.columns)
+        .agg(F.max("fit").alias("winner"), F.count_if(F.isnull("fit")).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    blocks = F.col("winner.blocks")
+    verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
+    return judged.select(*urls.columns, "winner.rule", verdict.alias("verdict"))
