@@ -16,6 +16,26 @@ def is_held_out() -> Column:
     return remainder.eqNullSafe(1)
 
 
+def _sampling_order() -> list[Column]:
+    return [F.xxhash64("doc_id"), F.col("doc_id")]
+
+
+def _with_texts(chosen: DataFrame, docs: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """The first of the ``chosen`` ids in sampling order, each with its whole text."""
+    first = chosen.orderBy(*_sampling_order()).limit(max_documents).distinct()
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    return (
+        docs.select("doc_id", "text")
+        .where(size <= max_bytes // 16)
+        .join(F.broadcast(first), "doc_id")
+        .groupBy(*chosen.columns)
+        .agg(F.make_valid_utf8(F.min("text")).alias("text"))
+        .withColumn("bytes", F.sum(size).over(Window.orderBy(*_sampling_order())))
+        .where(F.col("bytes") <= max_bytes)
+        .toArrow()
+    )
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
@@ -25,34 +45,20 @@ def labelled_sample(
     null ids are ignored. A repeated id counts once, with its highest label and first text.
     Texts over a sixteenth of ``max_bytes`` are passed over, or a few would crowd out all others.
     """
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    chosen = (
+    labelled = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("int")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(*order)
-        .limit(max_documents)
-    )
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    sample = (
-        docs.select("doc_id", "text")
-        .where(size <= max_bytes // 16)
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .withColumn("bytes", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("bytes") <= max_bytes)
-        .select(F.make_valid_utf8("text").alias("text"), "label")
-        .toArrow()
     )
+    sample = _with_texts(labelled, docs, max_documents, max_bytes)
     return sample["text"].combine_chunks(), sample["label"].to_numpy() > 0
 
 
 def text_sample(docs: DataFrame, max_documents: int, max_bytes: int) -> pa.Array:
     """As ``labelled_sample``, from all documents that have an id."""
-    everything = docs.select("doc_id", F.lit(0).alias("label"))
-    return labelled_sample(docs, everything, "label", max_documents, max_bytes)[0]
+    sample = _with_texts(docs.select("doc_id").dropna(), docs, max_documents, max_bytes)
+    return sample["text"].combine_chunks()
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
