@@ -177,6 +177,10 @@ def schedule_sources(
 def mix_sources(
     docs: DataFrame, weights: Weights, block_documents: int = 4, seed: int = 0
 ) -> DataFrame:
-    """The longest training order that keeps to the weights without repeats, sorted by position."""
+    """The longest training order that keeps to the weights without repeats, sorted by position.
+
+    It ends at the first slot that cannot be filled, so a source that has a weight but no documents
+    leaves it nearly or wholly empty.
+    """
     scheduled = schedule_sources(docs, weights, block_documents, seed)
     return scheduled.where("on_target").drop("on_target").orderBy("position")
