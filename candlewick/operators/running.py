@@ -52,8 +52,8 @@ def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> Da
     """Add each walk's figures, within each value of ``key``, or over all rows if it is None.
 
     Walks passed together share one shuffle of the ordinary groups. ``rows`` is scanned more than
-    once and its hot rows are stored, so it should be a projection of a table with no more columns
-    than are needed.
+    once and its hot rows are stored with their slice numbers, so it should be a projection of a
+    table with no more columns than are needed.
     """
     if key is None:
         whole = rows.withColumn("_whole", F.lit(0))
@@ -66,10 +66,13 @@ def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> Da
     if not hot:
         return ordinary
 
-    hot_rows = sliced = materialize(rows.where(hot.matches()))
-    for walk, cuts in zip(walks, _cut_points(hot_rows, hot, walks)):
-        earlier = _earlier_slices(_with_slice(hot_rows, key, walk, cuts), key, walk)
-        sliced = _across_slices(_with_slice(sliced, key, walk, cuts), earlier, key, walk)
+    hot_rows, slices = rows.where(hot.matches()), [f"_slice{n}" for n in range(len(walks))]
+    for walk, cuts, name in zip(walks, _cut_points(hot_rows, hot, walks), slices):
+        hot_rows = _with_slice(hot_rows, key, walk, cuts).withColumnRenamed("_slice", name)
+    stored = sliced = materialize(hot_rows)
+    for walk, name in zip(walks, slices):
+        earlier = _earlier_slices(stored.withColumnRenamed(name, "_slice"), key, walk)
+        sliced = _across_slices(sliced.withColumnRenamed(name, "_slice"), earlier, key, walk)
     return ordinary.unionByName(sliced)
 
 

@@ -36,7 +36,7 @@ def test_a_hot_ticker_is_windowed_slice_by_slice(spark, sample_market):
         plan = plan_of(returns.return_history(spark, sample_market))
     assert len(re.findall(r"Window .*, \[ticker#\d+, _slice#\d+\], \[", plan)) == 2
     assert plan.count("BroadcastHashJoin") == 2
-    assert not re.search("Python|SinglePartition|SortMergeJoin", plan)
+    assert not re.search("Python|SinglePartition|SortMergeJoin|_sort_key", plan)
 
 
 def test_a_report_reads_only_its_columns(spark, sample_market):
