@@ -27,7 +27,7 @@ def _bytes_of(field: StructField) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is unique on ``key``. Its size is measured once, however often it is joined."""
+    """A table with one row, or a few, per ``key``. Its size is measured once for all its joins."""
 
     table: DataFrame
     key: str
