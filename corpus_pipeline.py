@@ -16,6 +16,9 @@ from candlewick.llm.secret_examples import starter_findings
 from candlewick.sources.scratch import scratch_folder, scratch_scope
 from candlewick.sources.tables import read_table
 
+# With one document to a block, even a short batch has the target weights.
+_DOCUMENTS_PER_BLOCK = 1
+
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or mostly boilerplate, and null texts."""
@@ -43,9 +46,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Interleave the sources by the root of their size, for as long as all of them last.
 
     The result is in training order, with each document's slot and position. Null sources and very
-    small ones are mixed as one. With one document to a block, even a short batch has the weights.
+    small ones are mixed as one.
     """
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs), block_documents=1)
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), _DOCUMENTS_PER_BLOCK)
 
 
 STAGES = [
