@@ -13,11 +13,12 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick import settings
 from candlewick.llm.documents import columns_except
+from candlewick.sources.scratch import materialize
 
 # Relative weights by source. None stands for the pool of null and unlisted sources.
 Weights = Mapping[str | None, float]
@@ -28,19 +29,30 @@ MAX_PERIOD = 10_000
 _ADDED = "target_weight", "block", "release", "deadline", "slot", "position", "on_target"
 
 
+def _size(column: str | None) -> Column:
+    """What a document counts for: 1, or the value of a column, which is taken as 1 at least."""
+    one = F.lit(1).cast("long")
+    return (F.greatest(F.col(column).cast("long"), one) if column else one).alias("size")
+
+
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 2.0, resolution: int = 1000
+    docs: DataFrame,
+    exponent: float = 0.5,
+    max_boost: float = 2.0,
+    resolution: int = 1000,
+    size: str | None = None,
 ) -> dict[str | None, int]:
-    """Weights in proportion to each source's number of documents raised to ``exponent``.
+    """Weights in proportion to each source's documents, or total ``size``, raised to ``exponent``.
 
     An exponent below 1 keeps a large source from drowning the rest. No source gets more than
     ``max_boost`` times its natural share, lest it run out early. Weights are in parts of
     ``resolution``; sources smaller than one part are pooled, which bounds the number of entries.
     """
-    total = docs.count()
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    pooled = F.when(F.col("count") * resolution >= total, F.col("source"))
-    shares = {name: n / total for name, n in sizes.groupBy(pooled).agg(F.sum("count")).collect()}
+    rows = docs.select(F.col("source").cast("string").alias("source"), _size(size))
+    total = rows.agg(F.sum("size")).first()[0]
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("size"))
+    pooled = F.when(F.col("size") * resolution >= total, F.col("source"))
+    shares = {name: n / total for name, n in sizes.groupBy(pooled).agg(F.sum("size")).collect()}
     norm = sum(share**exponent for share in shares.values())
     parts = {
         name: round(resolution * min(share**exponent / norm, max_boost * share))
@@ -103,32 +115,62 @@ def one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
     )
 
 
+def _with_ranges(rows: DataFrame) -> DataFrame:
+    """Add the ``range`` and ``piece`` that cut the order of the draws into parts fit for one task.
+
+    The leading bits of a draw give even ranges. A draw that very many rows share, because their id
+    is the same or null, starts a range of its own, and its rows are dealt over the first pieces.
+    """
+    spark, draw = rows.sparkSession, F.col("draw")
+    tasks = settings.shuffle_partitions(spark)
+    low_bits = 64 - (4 * tasks).bit_length()
+    start = F.shiftleft(F.shiftright(draw, low_bits), low_bits)
+    rows = rows.withColumn("piece", F.lit(tasks))
+
+    # At most two draws per task can exceed the limit.
+    limit = max(settings.HOT_KEY_MIN_ROWS.get(spark), rows.count() // (2 * tasks))
+    crowded = rows.groupBy("draw").count().where(F.col("count") > limit)
+    if draws := [row.draw for row in crowded.collect()]:
+        # Equal rows differ only in where they lie, so the deal is stored for retried tasks to read.
+        piece = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(tasks))
+        dealt = materialize(rows.where(draw.isin(draws)).withColumn("piece", piece))
+        rows = rows.where(~draw.isin(draws)).unionByName(dealt)
+        start = F.greatest(start, F.array_max(F.filter(F.lit(draws), lambda each: each <= draw)))
+    return rows.withColumn("range", start)
+
+
 def _shuffled_ranks(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` within its ``stream``, from 0, in the order of its ``draw``.
+    """Add each row's ``rank``: the size of the rows of its ``stream`` that are drawn before it.
 
-    The leading bits of the draw cut every stream, however large, into even ranges. Each range is
-    numbered by itself and then moved up by the sizes of the ranges before it.
+    Each part of a stream is summed up by itself and then moved up by the parts before it.
     """
-    bits = (4 * settings.shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    earlier = Window.partitionBy("stream").orderBy("range")
-    starts = rows.groupBy("stream", "range").count()
-    starts = starts.withColumn("start", F.sum("count").over(earlier) - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw"))
-    numbered = rows.withColumn("within", within).join(starts, ["stream", "range"])
-    return numbered.withColumn("rank", F.col("start") + F.col("within") - 1)
+    rows, part = _with_ranges(rows), ["stream", "range", "piece"]
+
+    def size_before(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("size").over(so_far) - F.col("size")
+
+    earlier = size_before(Window.partitionBy("stream").orderBy("range", "piece"))
+    sizes = rows.groupBy(*part).agg(F.sum("size").alias("size"))
+    within = rows.withColumn("within", size_before(Window.partitionBy(*part).orderBy("draw")))
+    joined = within.join(sizes.select(*part, earlier.alias("earlier")), part)
+    return joined.withColumn("rank", F.col("earlier") + F.col("within"))
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Weights, block_documents: int = 4, seed: int = 0
+    docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0, size: str | None = None
 ) -> DataFrame:
     """Add every row's place in the training order, replacing columns of the same names.
 
     - ``target_weight`` is its source's share, and ``block`` its block within that source.
     - ``release``, ``deadline`` and ``slot`` are the block's window and its place in it.
-    - ``position`` is ``slot * block_documents`` plus the row's place in its block.
-    - ``on_target`` holds up to the first slot that its source cannot fill. Up to there positions
-      have no gaps; after it the sources that remain go on at their own pace.
+    - ``position`` is ``slot * block_size`` plus the row's place in its block.
+    - ``on_target`` holds up to the first slot that its source cannot fill. Up to there no slot is
+      left out; after it the sources that remain go on at their own pace.
+
+    Weights, blocks and positions count documents, or the units of the column ``size``, such as
+    tokens. A document then belongs to the block in which it starts, so a source may be ahead by
+    the rest of one document more. A size that is null or below 1 counts as 1.
 
     Nothing is dropped or repeated. A source of weight 0 gets nulls and is not on target, and so
     do null and unlisted sources unless ``weights`` has an entry for None. Texts play no part. Rows
@@ -148,25 +190,26 @@ def schedule_sources(
         F.struct(*columns_except(docs, *_ADDED)).alias("row"),
         stream.alias("stream"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        _size(size),
     )
 
     # The broadcast holds at most MAX_PERIOD rows.
     turns = F.broadcast(one_period(docs.sparkSession, parts))
 
     def with_slot(ranked: DataFrame) -> DataFrame:
-        blocks = ranked.withColumn("block", _divide(F.col("rank"), block_documents))
+        blocks = ranked.withColumn("block", _divide(F.col("rank"), block_size))
         placed = blocks.withColumn("turn", F.col("block") % weight)
         slot = _divide(F.col("block"), weight) * period + F.col("offset")
         return placed.join(turns, ["stream", "turn"], "left").withColumn("slot", slot)
 
     # The rank after a stream's last document lies in the first block that it cannot fill.
     streams = docs.sparkSession.range(len(parts), numPartitions=1).select(F.col("id").cast("int"))
-    ones = rows.select("stream", F.lit(1).alias("n")).union(streams.withColumn("n", F.lit(0)))
-    ends = with_slot(ones.groupBy("stream").agg(F.sum("n").alias("rank")))
+    sizes = rows.select("stream", "size").union(streams.withColumn("size", F.lit(0)))
+    ends = with_slot(sizes.groupBy("stream").agg(F.sum("size").alias("rank")))
     horizon = ends.agg(F.min("slot")).first()[0]
 
     block, slot = F.when(weight.isNotNull(), F.col("block")), F.col("slot")
-    position = slot * block_documents + F.col("rank") % block_documents
+    position = slot * block_size + F.col("rank") % block_size
     on_target = F.coalesce(slot < horizon, F.lit(False))
     added = weight / period, block, *_window(block, weight, period), slot, position, on_target
     return with_slot(_shuffled_ranks(rows)).select(
@@ -175,12 +218,12 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_documents: int = 4, seed: int = 0
+    docs: DataFrame, weights: Weights, block_size: int = 4, seed: int = 0, size: str | None = None
 ) -> DataFrame:
     """The longest training order that keeps to the weights without repeats, sorted by position.
 
     It ends at the first slot that cannot be filled, so a source that has a weight but no documents
     leaves it nearly or wholly empty.
     """
-    scheduled = schedule_sources(docs, weights, block_documents, seed)
+    scheduled = schedule_sources(docs, weights, block_size, seed, size)
     return scheduled.where("on_target").drop("on_target").orderBy("position")

@@ -6,11 +6,12 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm import mixing, queries
 from candlewick.settings import overridden
 from tests.llm.corpus import frame, ids, with_clashes
-from tests.support import assert_same_rows, plan_of
+from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, plan_of
 
 DOCS = "doc_id long, source string"
 
@@ -33,7 +34,7 @@ def earliest_deadline_first(weights, slots):
 def test_every_prefix_is_within_one_block_of_the_weights(spark, parts):
     weights = {f"s{n}": part / 10 for n, part in enumerate(parts)}
     docs = corpus(spark, dict.fromkeys(weights, 41) | {"s0": 400})
-    mixed = mixing.mix_sources(docs, weights, block_documents=3).collect()
+    mixed = mixing.mix_sources(docs, weights, block_size=3).collect()
     assert [row.position for row in mixed] == list(range(len(mixed)))
     assert len(set(ids(mixed))) == len(mixed) > 100
     assert all(row.release <= row.slot < row.deadline for row in mixed)
@@ -55,6 +56,37 @@ def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark):
     assert sorted(mixing.schedule_sources(docs, weights, seed=1).collect()) != sorted(first)
 
 
+def test_weights_can_count_tokens_instead_of_documents(spark):
+    rows = [(n, "books", 40 + n % 21) for n in range(60)]
+    rows += [(n, "posts", [None, 0, 3, 7][n % 4]) for n in range(100, 900)]
+    docs = frame(spark, rows, f"{DOCS}, tokens int")
+    mixed = mixing.mix_sources(docs, {"books": 1, "posts": 1}, 100, size="tokens").collect()
+    assert len({row.position for row in mixed}) == len(mixed)
+
+    served = Counter()
+    for row in mixed:
+        assert (row.block, row.position % 100) == divmod(served[row.source], 100)
+        served[row.source] += row.tokens or 1
+        assert abs(served["books"] - served["posts"]) < 100 + 60
+    assert served["posts"] == 2400
+    assert mixing.tempered_weights(docs, exponent=1, size="tokens") == {"books": 553, "posts": 447}
+
+
+def test_rows_that_share_an_id_are_spread_over_tasks_and_move_no_other_row(spark):
+    rows = [([None, 7, n][n % 3], "ab"[n % 5 == 0]) for n in range(3000)]
+    docs, weights = frame(spark, rows, DOCS), {"a": 3, "b": 1}
+    plain = mixing.schedule_sources(docs, weights).collect()
+    many_tasks = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with overridden(spark, LARGE_TABLE_STRATEGIES | many_tasks):
+        schedule = mixing.schedule_sources(docs, weights)
+        spread = schedule.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in spread], plain)
+    assert max(Counter(row[-1] for row in spread).values()) < 0.2 * len(rows)
+
+
 def test_odd_rows_are_all_placed_or_marked(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unlisted"), (4, "muted"), (5, "")]
     docs = with_clashes(frame(spark, rows, DOCS), "slot", "rank", "stream", "offset")
