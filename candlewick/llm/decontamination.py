@@ -189,15 +189,19 @@ def _judged(docs: DataFrame, benchmark: DataFrame, method: Tiling) -> DataFrame:
     suspects = rows.where("excerpt IS NOT NULL")
     excerpts = materialize(suspects.select("excerpt", "excerpt_tokens", "seeds").distinct())
 
-    candidates = (
-        excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(_seed_index(item_seeds, method), "seed")
+    # A stock phrase or a widely quoted item may be in much of the corpus, so both joins are salted.
+    seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = Lookup(materialize(_seed_index(item_seeds, method)), "seed").onto(seeds)
+    pairs = materialize(
+        shared.where("item IS NOT NULL")
         .groupBy("excerpt", "item")
         .agg(F.sum("credit").alias("credit"))
         .where(F.round("credit", 9) >= 1)
+        .drop("credit")
     )
+    candidates = Lookup(items.drop("seeds"), "item").onto(pairs)
     best = F.min(F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id"))["item_id"]
-    leaks = _tile(candidates.join(items, "item"), excerpts, method).groupBy("excerpt")
+    leaks = _tile(candidates, excerpts, method).groupBy("excerpt")
     leaks = leaks.agg(
         F.sum("n_items").alias("n_items"),
         best.alias("item_id"),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from candlewick.llm import decontamination, queries
 from candlewick.llm.tiling import greedy_tiles
+from candlewick.settings import overridden
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     read_rows,
     words,
 )
+from tests.support import LARGE_TABLE_STRATEGIES
 
 BENCHMARK = "item_id long, text string"
 
@@ -112,6 +114,16 @@ def test_shared_templates_and_a_full_filter_change_no_result(spark, monkeypatch)
     assert flagged(found.collect()) == expected
 
 
+def test_a_widely_quoted_item_of_a_benchmark_too_large_to_broadcast(spark):
+    items = [(n, prose(20, n)) for n in range(60)]
+    rows = [(n, f"{items[0][1]} And {' '.join(text.split()[: n % 16])}") for n, text in items]
+    with overridden(spark, LARGE_TABLE_STRATEGIES | {"spark.sql.shuffle.partitions": 24}):
+        found = decontamination.find_leaks(documents(spark, rows), frame(spark, items, BENCHMARK))
+        leaks = flagged(found.collect())
+    assert leaks == plain_leaks(rows, items)
+    assert {n_items for n_items, *_ in leaks.values()} == {1, 2}
+
+
 def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
     items = [(n, prose(20, n)) for n in range(1500)]
     dump = documents(spark, [(1, "\n".join(text for _, text in items))])
