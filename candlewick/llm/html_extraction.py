@@ -5,7 +5,7 @@ in the same order, are that template. Two checks follow, where the markup allows
 within an article may be a coincidence, so it goes only if most of the host's pages share it with
 their neighbours. And furniture that changes from page to page, such as adverts, goes as well.
 
-Only line hashes are sorted and compared. The text itself is shuffled once, compressed.
+Only line hashes are sorted and compared. The text itself is shuffled at most once, compressed.
 """
 
 import json
@@ -25,6 +25,7 @@ from candlewick.llm.documents import annotate
 from candlewick.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, visible_lines
 from candlewick.llm.url_filter import host_and_path
 from candlewick.operators.lookup import Lookup
+from candlewick.operators.skew import find_hot_keys
 from candlewick.sources.scratch import materialize
 
 # A neighbour that would leave less than this share of a page's text is a copy, not a sibling.
@@ -102,22 +103,24 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(_PAGE).append_column("shared", pa.array(shared, _SHARED))
 
 
-def _differences(outlines: DataFrame) -> DataFrame:
-    """For the pages that have any, their ``shared`` lines, and which of those are ``host_wide``."""
-    schema = f"{outlines.select(*_PAGE).schema.toDDL()}, shared array<struct<line int, hash long>>"
-    aligned = materialize(_with_neighbours(outlines).mapInArrow(_align, schema))
-
+def _templates(aligned: DataFrame) -> Lookup:
+    """Each host's ``template``, which has at most twice as many lines as its average page."""
     votes = aligned.select("host", F.explode(F.array_distinct("shared.hash")).alias("hash"))
     votes = votes.groupBy("host", "hash").count().where(F.col("count") >= _LEAST_TEMPLATE_PAGES)
     sizes = aligned.groupBy("host").agg(F.count("*").alias("pages"))
-    # A template has at most twice as many lines as its host's average page.
-    templates = votes.join(sizes, "host").where("2 * count >= pages").groupBy("host")
-    templates = Lookup(materialize(templates.agg(F.collect_list("hash").alias("template"))), "host")
+    sizes = Lookup(materialize(sizes.where(F.col("pages") >= _LEAST_TEMPLATE_PAGES)), "host")
+    lines = sizes.onto(materialize(votes)).where("2 * count >= pages").groupBy("host")
+    return Lookup(materialize(lines.agg(F.collect_list("hash").alias("template"))), "host")
+
 
+def _differences(outlines: DataFrame) -> Lookup:
+    """For the pages that have any, their ``shared`` lines, and which of those are ``host_wide``."""
+    schema = f"{outlines.select(*_PAGE).schema.toDDL()}, shared array<struct<line int, hash long>>"
+    aligned = materialize(_with_neighbours(outlines).mapInArrow(_align, schema))
     host_wide = F.filter("shared", lambda line: F.array_contains("template", line["hash"]))["line"]
-    return templates.onto(aligned.where(F.size("shared") > 0)).select(
-        *_PAGE, F.col("shared.line").alias("shared"), host_wide.alias("host_wide")
-    )
+    sharing = _templates(aligned).onto(aligned.where(F.size("shared") > 0))
+    found = sharing.select(F.struct(*_PAGE), "shared.line", host_wide)
+    return Lookup(found.toDF("page", "shared", "host_wide"), "page")
 
 
 def main_text(
@@ -156,8 +159,11 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
         each = zip(parsed, *(numbers.fill_null([]).to_pylist() for numbers in (shared, host_wide)))
         return pa.array((main_text(*page, trust_markup) for page in each), "string")
 
+    rows = rows.select("page_id", "url", "html", F.struct(*_PAGE).alias("page"))
+    differences = _differences(outlines)
+    much_copied = not differences.fits_broadcast and find_hot_keys(rows, "page")
     texts = annotate(rows, _packed_lines, "packed binary", text="html").drop("html")
-    return texts.join(_differences(outlines), _PAGE, "left").select(
+    return differences.onto(texts, much_copied).select(
         "page_id",
         "url",
         remaining("packed", "shared", "host_wide").alias("text"),

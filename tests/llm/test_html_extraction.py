@@ -14,7 +14,7 @@ from candlewick.llm.html_extraction import extract_main_text, main_text
 from candlewick.llm.html_lines import visible_lines
 from candlewick.settings import overridden
 from tests.llm.corpus import LONG_TEXT, frame, read_rows, with_clashes
-from tests.support import assert_same_rows
+from tests.support import LARGE_TABLE_STRATEGIES, assert_same_rows, plan_of
 
 PAGES = "page_id long, url string, html string"
 LINES = st.lists(st.integers(0, 4), max_size=14)
@@ -94,6 +94,21 @@ def test_differencing_alone_removes_each_sections_template(spark):
         assert_same_rows(found.drop("n_shared_lines"), expected)
 
 
+def test_a_page_with_very_many_copies_is_joined_with_salt(spark):
+    numbers = [*range(20), *[3] * 300]
+    rows = [
+        (page_id, f"http://a.example/{n}", unmarked_page("x", n * "la "))
+        for page_id, n in enumerate(numbers)
+    ]
+    pages = frame(spark, [*rows, *((n, None, None) for n in range(400, 600))], PAGES).coalesce(2)
+    plain = extract_main_text(pages).collect()
+    with overridden(spark, LARGE_TABLE_STRATEGIES | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        salted = extract_main_text(pages)
+        assert re.search(r"SortMergeJoin .*page#.*_salt", plan_of(salted))
+        assert_same_rows(salted, plain)
+    assert sum(row.text == "la la la" for row in plain) == 301
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_corpus):
     def article(page):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
