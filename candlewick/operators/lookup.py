@@ -1,5 +1,6 @@
 """Joining a large, skewed table to a lookup table of any size."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,22 +26,37 @@ def _bytes_of(field: StructField) -> Column:
     return F.lit(8)
 
 
+def bytes_per_row(schema: StructType) -> Column:
+    """About what each row takes up in memory."""
+    return sum(map(_bytes_of, schema), F.lit(_ROW_OVERHEAD_BYTES))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, whatever their names. Spark hashes maps and variants only as text."""
+    row, types = F.struct("*"), rows.schema.simpleString()
+    return F.hash(row.cast("string") if "map<" in types or "variant" in types else row)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row, or a few, per ``key``. Its size is measured once for all its joins."""
+    """A table with one row, or a few, per ``key``. Its size is measured once for all its joins.
+
+    A caller that knows a bound on its bytes can spare that pass by giving it as ``at_most``.
+    """
 
     table: DataFrame
     key: str
+    at_most: float = math.inf
 
     @cached_property
     def size(self) -> int:
         """The table's uncompressed bytes; 0 if it has no rows."""
-        row_bytes = sum(map(_bytes_of, self.table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-        return self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        return self.table.agg(F.sum(bytes_per_row(self.table.schema))).first()[0] or 0
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size <= settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
+        limit = settings.BROADCAST_MAX_BYTES.get(self.table.sparkSession)
+        return self.at_most <= limit or self.size <= limit
 
     def onto(self, rows: DataFrame, skewed: bool | HotKeys = True) -> DataFrame:
         """Add the table's columns to ``rows``; nulls where it has no match. Null matches null.
@@ -55,7 +71,7 @@ class Lookup:
         elif hot := (find_hot_keys(rows, self.key) if skewed is True else skewed):
             salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
             table = hot.with_pieces(table).withColumn("_table_salt", salts).drop("_pieces")
-            salt = F.pmod(F.hash(*rows.columns), F.col("_pieces"))
+            salt = F.pmod(_row_hash(rows), F.col("_pieces"))
             rows = hot.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
             same.append(F.col("_salt") == F.col("_table_salt"))
         joined = rows.join(table.withColumnRenamed(self.key, "_table_key"), same, "left")

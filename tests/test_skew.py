@@ -87,3 +87,12 @@ def test_a_large_lookup_table_is_joined_with_salt(spark):
         assert largest_task_share(salted) < 0.2
         assert_same_rows(salted, broadcast)
     assert broadcast.where("key IS NULL AND found = 1").count() == 3000
+
+
+def test_salting_takes_maps_and_columns_of_any_name(spark):
+    rows = spark.range(3000).selectExpr("0L AS key", "struct(map('id', id)) AS `a.b`")
+    table = spark.range(10).selectExpr("id AS key", "id + 1 AS found")
+    with settings.overridden(spark, AS_ON_A_CLUSTER):
+        salted = Lookup(table, "key").onto(rows)
+        assert largest_task_share(salted) < 0.2
+        assert salted.where("found = 1").count() == 3000
