@@ -7,14 +7,17 @@ Rows with a null or repeated id are judged by their own text.
 """
 
 import argparse
+import json
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from candlewick.llm.secret_examples import starter_findings
+from candlewick.sources import filesystem
 from candlewick.sources.scratch import scratch_folder, scratch_scope
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, table_path
 
 # With one document to a block, even a short batch has the target weights.
 _DOCUMENTS_PER_BLOCK = 1
@@ -60,23 +63,45 @@ STAGES = [
 ]
 
 
+def _unused_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The stage's name, numbered if an attempt that was cut short has left files under it."""
+    folders = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
+    return next(each for each in folders if not filesystem.list_names(spark, f"{output}/{each}"))
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored as ``<output>/<stage>`` and read back.
+    """Apply all stages to ``documents``. Each is stored under ``output`` and read back.
 
-    Without an ``output`` they go to the shared scratch folder, and last as long as the application.
+    A stage ends by publishing ``<output>/<stage>.json``, with its folder and how many documents it
+    read and kept. Running again skips the stages that have one, and is refused if the input tables
+    have changed since. Without an ``output`` all this goes to the shared scratch folder, and lasts
+    as long as the application.
     """
     output = output or scratch_folder(spark, "corpus")
+    inputs = {
+        table: filesystem.describe(spark, table_path(sf_dir, table))._asdict()
+        for table in ("documents", "benchmark")
+    }
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        record_path = f"{output}/{name}.json"
+        if not filesystem.exists(spark, record_path):
+            folder = _unused_folder(spark, output, name)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.mode("append").parquet(f"{output}/{folder}")
+            kept = spark.read.parquet(f"{output}/{folder}").count()
+            record = {"folder": folder, "read": docs.count(), "kept": kept, "inputs": inputs}
+            filesystem.publish_text(spark, record_path, json.dumps(record))
+        record = json.loads(filesystem.read_text(spark, record_path))
+        if record["inputs"] != inputs:
+            raise FileExistsError(f"{output} holds a run over other inputs")
+        docs = spark.read.parquet(f"{output}/{record['folder']}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the Parquet tables")
-    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
     args = parser.parse_args()
     run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
