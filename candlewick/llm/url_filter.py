@@ -31,6 +31,26 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return _ascii_lower(host).alias("host"), path.alias("path")
 
 
+def canonical_host_and_path(url: str = "url") -> tuple[Column, Column]:
+    """As ``host_and_path``, but the same for the spellings of a URL that lead to one page.
+
+    The host loses its user, port and closing dot. The path is percent-decoded, unless an escape
+    is broken, and its empty, ``.`` and ``..`` segments are resolved. It is ``/`` at least.
+    """
+    host, path = host_and_path(url)
+    host = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, "/[^/]*+$", "")
+        child = F.when(segment.isin("", "."), so_far).otherwise(F.concat_ws("/", so_far, segment))
+        return F.when(segment == "..", parent).otherwise(child)
+
+    ends_in_folder = F.when(decoded.rlike(r"(^|/\.{0,2})$") & (host != ""), "/").otherwise("")
+    resolved = F.concat(F.aggregate(F.split(decoded, "/"), F.lit(""), follow), ends_in_folder)
+    return host.alias("host"), resolved.alias("path")
+
+
 def _digest(host: Column, path: Column) -> Column:
     # A host holds no "#", so no other host and path give the same text.
     return F.unhex(F.sha2(F.concat_ws("#", host, path), 256))
@@ -67,7 +87,11 @@ def _expressions(compiled: DataFrame) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """One row per input row: ``(page_id, host, path, rule, verdict)``.
 
@@ -77,12 +101,15 @@ def judge_urls(
     ``rule`` is null and the verdict is the ``default``. A null rule path fits every path, and a
     rule without a host or a known action is ignored. Other columns of ``pages`` play no part,
     and an empty table gives no rows.
+
+    URLs are judged as written. With ``canonical``, they are judged by the page that they lead to,
+    so that neither a port nor a path such as ``/x/../%65s/`` slips past a rule.
     """
     compiled = materialize(_compile(rules))
     prefix = F.substring("digest", 1, prefix_bytes).alias("prefix")
     listed = compiled.select(prefix, F.lit(True).alias("listed")).distinct()
 
-    urls = pages.select("page_id", *host_and_path())
+    urls = pages.select("page_id", *(canonical_host_and_path() if canonical else host_and_path()))
     expressions = urls.withColumn("digest", F.explode(_expressions(compiled)))
     hits = Lookup(listed, "prefix").onto(expressions.select("*", prefix)).where("listed")
     confirmed = Lookup(compiled, "digest").onto(hits).where("rule IS NOT NULL")

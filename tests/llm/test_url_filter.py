@@ -38,6 +38,22 @@ def test_hosts_paths_and_precedence(spark):
     assert_same_rows(found, [(n, *verdict) for n, (_, *verdict) in numbered])
 
 
+def test_other_spellings_of_a_blocked_page_are_blocked_in_canonical_form(spark):
+    cases = [
+        ("http://me:x@Example.org.:8080/es/a", "example.org", "/es/a", "block"),
+        ("http://example.org/x/../%65s//./a+b/", "example.org", "/es/a+b/", "block"),
+        ("http://example.org/../../es/a/..", "example.org", "/es/", "block"),
+        ("http://example.org/es/%2e%2e/fr", "example.org", "/fr", "allow"),
+        ("http://example.org/es/100%", "example.org", "/es/100%", "block"),
+        ("http://example.org@[::1]:80/es/", "[::1]", "/es/", "allow"),
+        ("http://example.org", "example.org", "/", "allow"),
+        (None, "", "", "allow"),
+    ]
+    pages = frame(spark, [(n, url) for n, (url, *_) in enumerate(cases)], PAGES)
+    found = judge_urls(pages, frame(spark, queries.URL_RULES, RULES), canonical=True)
+    assert_same_rows(found.drop("rule"), [(n, *verdict) for n, (_, *verdict) in enumerate(cases)])
+
+
 def test_colliding_prefixes_and_a_hot_host_without_broadcasts(spark):
     rng = random.Random(2)
 
