@@ -1,12 +1,13 @@
 """The built-in catalogue: short licences in full, standard file headers and one-line notices.
 
-Licences go by their SPDX identifiers. Longer texts can be added as rows of the same table.
+Licences go by their SPDX identifiers. Longer texts can be read from a folder of licence files.
 """
 
 from collections.abc import Iterator
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.sources.tables import local_table
 
@@ -175,3 +176,18 @@ def _entries() -> Iterator[tuple[str, str, str]]:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The catalogue as a table of ``(license_id, category, text)``."""
     return local_table(spark, _entries(), "license_id", "category", "text")
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from one text file per licence, named by its identifier as in the SPDX list.
+
+    The category is that of the built-in licence with the same identifier, or else null. A licence
+    with an appendix after the end of its terms is listed both with and without it.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    categories = F.create_map(*(F.lit(part) for entry in _licenses() for part in entry[:2]))
+    category = F.try_element_at(categories, F.regexp_replace(name, "-(only|or-later)$", ""))
+    terms = F.regexp_replace("value", "(?s)(?<=END OF TERMS AND CONDITIONS).*", "")
+    forms = F.explode(F.array_distinct(F.array("value", terms)))
+    texts = spark.read.text(folder, wholetext=True).select(name, category, forms)
+    return texts.toDF("license_id", "category", "text")

@@ -1,10 +1,10 @@
 """Recognising licences by the digest of their canonical text.
 
-The canonical text has no case, white space, punctuation, list numbers or copyright lines, and one
-spelling for each set of equivalent words. A licence therefore matches however it is wrapped,
-commented out or attributed, and no longer matches once a word of its terms is changed. The digest
-of each entire text is looked up, and so is that of each passage of whole lines that could be a
-licence, which finds a header or a notice within a longer document.
+The canonical text has no case, white space, punctuation, list numbers, copyright lines or names of
+holders, and one spelling for each set of equivalent words. A licence therefore matches however it
+is wrapped, commented out or attributed, and no longer matches once a word of its terms is changed.
+The digest of each entire text is looked up, and so is that of each passage of whole lines that
+could be a licence, which finds a header or a notice within a longer document.
 """
 
 import hashlib
@@ -64,6 +64,26 @@ _COPYRIGHT_LINE = r"(?i)^[^\pL\pN]*(copyright[\s:]*(©|\(c\)|[\d<\[{])|©|\(c\)\
 _RESERVATION_LINE = r"(?i)^[^\pL\pN]*all\s+rights\s+reserved[^\pL\pN]*$"
 _LIST_NUMBER = r"^\(?\d[.)]$"
 
+# A comment marker or the end of a clause, but not an abbreviation such as the "v." of a version.
+_BEFORE_LIST_ITEM = r"^[^\pL\pN]+$|\pL\pL[^\pL\pN]*[.:;]$"
+
+# The clauses in which a licence names its holder, each with the words that stand for it.
+_NAMING_CLAUSES = {
+    "neither the names? of NAME may be used to endorse": "no name may be used to endorse",
+    "the names? of NAME may not be used to endorse": "no name may be used to endorse",
+    "software is provided by NAME as is": "software is provided by the holder as is",
+    "no event shall NAME be liable": "no event shall the holder be liable",
+}
+
+
+def _without_holders(texts: pa.Array) -> pa.Array:
+    naming = pa.array(matches(texts, "(?i)endorse|liable|provided"))
+    edited = texts.filter(naming)
+    for clause, plain in _NAMING_CLAUSES.items():
+        pattern = clause.replace(" ", r"\W+").replace("NAME", ".{1,120}?")
+        edited = pc.replace_substring_regex(edited, f"(?is){pattern}", plain)
+    return pc.replace_with_mask(texts, naming, edited)
+
 
 def _canonical_words(vocabulary: pa.Array) -> pa.Array:
     spelled = pc.if_else(pc.equal(vocabulary, "&"), "and", pc.ascii_lower(vocabulary))
@@ -80,11 +100,20 @@ def _attribution_lines(words: Words) -> np.ndarray:
     return notices
 
 
+def _list_numbers(words: Words) -> np.ndarray:
+    """The words such as "2." that open a line with more on it, or that follow a clause."""
+    found = np.flatnonzero(matches(words.vocabulary, _LIST_NUMBER)[words.ids])
+    line = words.line_of[found]
+    opens_line = (words.first_word[line] == found) & (words.per_line[line] > 1)
+    opens_text = words.first_word[words.first_line[words.text_of_line[line]]] == found
+    follows_clause = matches(words.vocabulary.take(words.ids[found - 1]), _BEFORE_LIST_ITEM)
+    return found[opens_line | (follows_clause & ~opens_text)]
+
+
 def _canonical_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The canonical text of a whole batch, and the offset in it of every line."""
     kept = ~_attribution_lines(words)[words.line_of]
-    leading = words.first_word[:-1][words.per_line > 1]
-    kept[leading[matches(words.vocabulary.take(words.ids[leading]), _LIST_NUMBER)]] = False
+    kept[_list_numbers(words)] = False
     data, offsets = utf8_of(_canonical_words(words.vocabulary).take(words.ids[kept]))
     return data, offsets[offsets_of(kept)[words.first_word]]
 
@@ -96,7 +125,7 @@ def _openings(canonical: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _digests(texts: pa.Array, openings: np.ndarray, sizes: np.ndarray) -> dict:
     """Each text's digest, and those of its passages that have a known opening and size."""
-    words = Words(texts)
+    words = Words(_without_holders(texts))
     canonical, offsets = _canonical_lines(words)
     bounds = offsets[words.first_line]
 
