@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick import settings
 from candlewick.operators.prices import type_prices
 from candlewick.operators.returns import daily_returns
-from candlewick.sources.tables import table_path
 from tests import markets
 
 # Makes a small table take the paths that are meant for a very large one.
@@ -75,8 +75,8 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, as Spark writes them, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for name in markets.SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
         return types, connection.sql(sql).fetchall()
