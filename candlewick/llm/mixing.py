@@ -5,8 +5,11 @@ released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Eve
 released block with the earliest deadline. After any ``t`` slots each source has then had ``w * t``
 blocks, give or take less than one, so every stretch of training sees the target mixture.
 
-Rational weights make the schedule repeat. One period is worked out, at a cost that depends on
-the weights alone, and each block finds its slot by a join. All of it is DataFrame functions.
+Weights and blocks are tables, so there may be any number of sources. The slots are cut into spans.
+The length of the queue of released blocks does not depend on which are served, and it tells which
+of them wait past the end of a span, so each span is filled by itself. When sources outnumber the
+slots of a span, those of equal weight and length take turns in one stream of their summed weight,
+which keeps each block within its own window. All of it is DataFrame functions.
 """
 
 import math
@@ -18,14 +21,26 @@ from pyspark.sql import functions as F
 
 from candlewick import settings
 from candlewick.llm.documents import columns_except
+from candlewick.operators.lookup import Lookup
+from candlewick.operators.running import Running, with_running_totals
 from candlewick.sources.scratch import materialize
 
-# Relative weights by source. None stands for the pool of null and unlisted sources.
-Weights = Mapping[str | None, float]
+# Relative weights by source. In a mapping, None stands for the pool of null and unlisted sources.
+# A table has one row of ``(source, weight)`` per source, and null is a source like any other.
+Weights = Mapping[str | None, float] | DataFrame
 
-# The weights must be whole parts of a period of at most this many slots.
+# The weights of a mapping must be whole parts of a period of at most this many slots.
 MAX_PERIOD = 10_000
 
+# Those of a table are rounded up to parts as fine as a double's digits.
+_TABLE_PARTS = 2**52
+
+# The slots in a span, unless there are more streams than that.
+_SPAN = 256
+
+# Blocks are listed in batches of this many, and fewer are not worth a task.
+_BLOCKS_PER_BATCH = 5000
+
 _ADDED = "target_weight", "block", "release", "deadline", "slot", "position", "on_target"
 
 
@@ -36,29 +51,29 @@ def _size(column: str | None) -> Column:
 
 
 def tempered_weights(
-    docs: DataFrame,
-    exponent: float = 0.5,
-    max_boost: float = 2.0,
-    resolution: int = 1000,
-    size: str | None = None,
-) -> dict[str | None, int]:
-    """Weights in proportion to each source's documents, or total ``size``, raised to ``exponent``.
+    docs: DataFrame, exponent: float = 0.5, max_boost: float = 2.0, size: str | None = None
+) -> DataFrame:
+    """``(source, weight)``, in proportion to its documents, or total ``size``, to the ``exponent``.
 
     An exponent below 1 keeps a large source from drowning the rest. No source gets more than
-    ``max_boost`` times its natural share, lest it run out early. Weights are in parts of
-    ``resolution``; sources smaller than one part are pooled, which bounds the number of entries.
+    ``max_boost`` times its natural share, lest it run out early; the others divide the excess.
+    Every source that has documents, null too, gets a positive weight of its own.
     """
     rows = docs.select(F.col("source").cast("string").alias("source"), _size(size))
-    total = rows.agg(F.sum("size")).first()[0]
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("size"))
-    pooled = F.when(F.col("size") * resolution >= total, F.col("source"))
-    shares = {name: n / total for name, n in sizes.groupBy(pooled).agg(F.sum("size")).collect()}
-    norm = sum(share**exponent for share in shares.values())
-    parts = {
-        name: round(resolution * min(share**exponent / norm, max_boost * share))
-        for name, share in shares.items()
-    }
-    return {name: part for name, part in parts.items() if part} or {None: 1}
+    sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("size")))
+    share = F.col("size") / (sizes.agg(F.sum("size")).first()[0] or 1)
+    tempered, most = share**exponent, max_boost * share
+
+    # Dividing the excess may lift more sources to their limit.
+    scale, limited = 0.0, -1
+    while True:
+        at_limit = scale * tempered >= most
+        count, spent, rest = sizes.agg(
+            F.count_if(at_limit), F.sum(F.when(at_limit, most)), F.sum(F.when(~at_limit, tempered))
+        ).first()
+        if count <= limited or not rest:
+            return sizes.select("source", F.least(scale * tempered, most).alias("weight"))
+        scale, limited = (1 - (spent or 0)) / rest, count
 
 
 def _whole_parts(weights: list[float]) -> list[int]:
@@ -73,46 +88,162 @@ def _whole_parts(weights: list[float]) -> list[int]:
     return [int(weight / total * period) for weight in exact]
 
 
+def _lane(source: Column) -> Column:
+    """A key for a source that is never null, and that sorts by name with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1")).alias("lane")
+
+
+def _parts(spark: SparkSession, weights: Weights) -> DataFrame:
+    """``(lane, part)``: the positive weights as whole numbers."""
+    if isinstance(weights, Mapping):
+        names = [name for name in weights if weights[name]]
+        parts = _whole_parts([weights[name] for name in names])
+        listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(parts)))
+        name = F.get(F.lit(names), F.col("pos"))
+        return listed.select(_lane(name), F.col("col").cast("long").alias("part"))
+
+    weight = F.col("weight").cast("double")
+    repeated = F.count("*") - F.count_distinct(_lane(F.col("source")))
+    total, least, repeats = weights.agg(F.sum(weight), F.min(weight), repeated).first()
+    if repeats or (total is not None and (least < 0 or not 0 < total < math.inf)):
+        raise ValueError("weights must be one per source, finite, not negative, and not all 0")
+    part = F.ceil(weight / F.lit(total) * _TABLE_PARTS)
+    return weights.where(weight > 0).select(_lane(F.col("source")), part.alias("part"))
+
+
 def _divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
 def _window(block: Column, weight: Column, period: int) -> tuple[Column, Column]:
     """A block's release slot, and the slot before which it is due."""
-    start = block.cast("long") * period
+    start = block.cast("decimal(19, 0)") * period
     return _divide(start, weight), _divide(start + period + weight - 1, weight)
 
 
-def one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """``(stream, turn, offset)``: the slot within a period of each stream's every turn.
+def _streams(lanes: DataFrame, take_turns: bool) -> DataFrame:
+    """Add each lane's ``stream``, how many ``members`` that has, and which ``member`` it is."""
+    if not take_turns:
+        return lanes.withColumns({"stream": F.col("lane"), "member": F.lit(0), "members": F.lit(1)})
+    lanes = lanes.withColumn("stream", F.concat_ws(":", "part", "last"))
+    sizes = Lookup(lanes.groupBy("stream").agg(F.count("*").alias("members")), "stream")
+    by_name = Running("lane", ["lane"], lambda so_far: {"member": so_far.count - 1})
+    return materialize(sizes.onto(with_running_totals(lanes, "stream", by_name)))
+
+
+def _blocks(streams: DataFrame, period: int, tasks: int) -> DataFrame:
+    """Each lane's blocks up to its ``last``, with the window of their turn in the stream."""
+    first, last = F.col("first"), F.col("last")
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_BATCH)))
+    batches = streams.withColumn("first", firsts).repartition(tasks, "lane", "first")
+    block = F.explode(F.sequence(first, F.least(first + _BLOCKS_PER_BATCH - 1, last)))
+    turn = F.col("block") * F.col("members") + F.col("member")
+    release, deadline = _window(turn, F.col("part") * F.col("members"), period)
+    item = F.struct("lane", "block", "part", (F.col("block") == last).alias("unfilled"))
+    blocks = batches.withColumn("block", block).select(item, "stream", release, deadline)
+    return blocks.toDF("item", "stream", "release", "deadline")
+
 
-    Streams are numbered as ``weights`` lists them, and equal deadlines go to the lower number.
+def _queued(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Add each block's ``number`` in order of release, and the ``idle`` slots before its release.
+
+    A slot is idle if no block waits for it, which happens only once a source has run out.
     """
-    period = sum(weights)
+    ordered = blocks.repartitionByRange(tasks, "release", "stream")
+    in_slice = Window.partitionBy("slice").orderBy("release", "stream")
+    sliced = materialize(ordered.withColumn("slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("index", F.row_number().over(in_slice) - 1)
+    gap, before = F.max(F.col("release") - F.col("index")), F.col("before")
+
+    # This table has one row per slice.
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy("slice")
+        .agg(F.count("*").alias("blocks"), gap.alias("gap"))
+        .withColumn("before", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)))
+        .select("slice", before, F.max(F.col("gap") - before).over(earlier).alias("idle"))
+    )
+    return sliced.join(F.broadcast(offsets), "slice").select(
+        *blocks.columns,
+        (before + F.col("index")).alias("number"),
+        F.greatest("idle", gap.over(in_slice) - before).alias("idle"),
+    )
 
-    def give_slot(state: Column, slot: Column) -> Column:
-        def claim(served: Column, stream: Column) -> Column:
-            release, deadline = _window(served, F.get("weights", stream), period)
-            return F.when(release <= slot, F.struct(deadline, stream.alias("stream")))
 
-        def serve(stream: Column) -> Column:
-            served = F.transform(state.served, lambda n, index: n + (index == stream).cast("int"))
-            order = F.array_append(state.order, stream)
-            return F.struct(served.alias("served"), order.alias("order"))
+def _first_fit(claims: DataFrame, places: int, tasks: int, urgent_first: bool) -> DataFrame:
+    """By deadline, give each claim its span's first free ``place`` from ``earliest`` on, or -1."""
 
-        earliest = F.array_min(F.transform(state.served, claim))["stream"]
-        return F.transform(F.array(earliest), serve)[0]
+    def take(state: Column, earliest: Column) -> Column:
+        def taken(at: Column) -> Column:
+            free = F.when(at > 0, F.overlay(state.free, F.lit("x"), at)).otherwise(state.free)
+            return F.struct(free.alias("free"), F.array_append(state.given, at - 1).alias("given"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(weights)), F.array())
-    start = start.cast("struct<served: array<int>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_slot)["order"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
+        return F.transform(F.array(F.position(F.lit("."), state.free, earliest + 1)), taken)[0]
+
+    start = F.struct(F.repeat(F.lit("."), places), F.array())
+    start = start.cast("struct<free: string, given: array<int>>")
+    claim = F.struct("deadline", "stream", *columns_except(claims, "deadline", "stream", "span"))
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(weights).alias("weights"))
-        .select(F.posexplode(order).alias("offset", "stream"))
-        .withColumn("turn", turn)
+        claims.repartition(tasks, "span")
+        .groupBy("span")
+        .agg(F.sort_array(F.collect_list(claim), urgent_first).alias("claim"))
+        .withColumn("place", F.aggregate("claim.earliest", start, take)["given"])
+        .select("span", F.inline(F.arrays_zip("claim", "place")))
+        .select("span", "claim.*", "place")
+    )
+
+
+def _waits(queue: DataFrame, width: int, count: int, tasks: int) -> DataFrame:
+    """``(number, waits)``: the blocks still queued at the end of a span, and at how many.
+
+    The queue always keeps its least urgent blocks. So a block is still in it if, whenever it was
+    shortest since the block's release, it had room for it beside the less urgent ones.
+    """
+    length = F.min(F.col("number") - F.col("start"))
+    left = F.max("number") + 1 - (F.col("span") + 1) * width
+    spans = queue.groupBy("span").agg(length.alias("shortest"), left.alias("left"))
+
+    later = Window.partitionBy("span").orderBy(F.desc("number"))
+    since = length.over(later.rowsBetween(Window.unboundedPreceding, -1))
+    due = _divide(F.least(F.col("deadline") - F.col("idle"), F.lit(count)) - 1, width)
+    crossed = F.posexplode(F.sequence("span", due - 1)).alias("passed", "span")
+    crossings = (
+        queue.withColumn("since", since)
+        .where(due > F.col("span"))
+        .select("number", "deadline", "stream", "since", crossed)
+        .join(spans, "span")
     )
+    in_span = F.when(F.col("passed") == 0, F.col("since")).otherwise(F.col("shortest"))
+    room = F.min(F.least("left", in_span)).over(Window.partitionBy("number").orderBy("span"))
+    earliest = (width - room).alias("earliest")
+    claims = crossings.select("span", "deadline", "stream", "number", earliest)
+    kept = _first_fit(claims.where(F.col("earliest") < width), width, tasks, urgent_first=False)
+    return kept.where("place >= 0").groupBy("number").agg(F.count("*").alias("waits"))
+
+
+def _slots(lanes: DataFrame) -> tuple[DataFrame, int]:
+    """``(lane, block, part, unfilled, slot)`` for every block, and the sum of the lanes' parts."""
+    totals = lanes.agg(F.count("*"), F.sum("part"), F.sum(F.col("last") + 1)).first()
+    sources, period, count = (total or 1 for total in totals)
+    streams = _streams(lanes, take_turns=sources > _SPAN)
+    tasks = min(settings.shuffle_partitions(lanes.sparkSession), count // _BLOCKS_PER_BATCH + 1)
+
+    # At most one block per stream waits, so some are released in every full span of this width.
+    width = max(_SPAN, streams.select("stream").distinct().count() + 1)
+    start, span = F.col("start"), F.col("span")
+    queue = _queued(_blocks(streams, period, tasks), tasks)
+    queue = queue.withColumn("start", F.col("release") - F.col("idle"))
+    queue = materialize(queue.withColumn("span", _divide(start, width)))
+
+    earliest = F.greatest(start - span * width, F.lit(0)).alias("earliest")
+    claims = (
+        queue.join(_waits(queue, width, count, tasks), "number", "left")
+        .withColumn("span", span + F.coalesce("waits", F.lit(0)))
+        .select("span", "deadline", "stream", "item", "idle", earliest)
+    )
+    slot = (span * width + F.col("place") + F.col("idle")).alias("slot")
+    placed = _first_fit(claims, width, tasks, urgent_first=True)
+    return materialize(placed.select("item.*", slot)), period
 
 
 def _with_ranges(rows: DataFrame) -> DataFrame:
@@ -140,17 +271,17 @@ def _with_ranges(rows: DataFrame) -> DataFrame:
 
 
 def _shuffled_ranks(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank``: the size of the rows of its ``stream`` that are drawn before it.
+    """Add each row's ``rank``: the size of the rows of its ``lane`` that are drawn before it.
 
-    Each part of a stream is summed up by itself and then moved up by the parts before it.
+    Each part of a lane is summed up by itself and then moved up by the parts before it.
     """
-    rows, part = _with_ranges(rows), ["stream", "range", "piece"]
+    rows, part = _with_ranges(rows), ["lane", "range", "piece"]
 
     def size_before(window: WindowSpec) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
-    earlier = size_before(Window.partitionBy("stream").orderBy("range", "piece"))
+    earlier = size_before(Window.partitionBy("lane").orderBy("range", "piece"))
     sizes = rows.groupBy(*part).agg(F.sum("size").alias("size"))
     within = rows.withColumn("within", size_before(Window.partitionBy(*part).orderBy("draw")))
     joined = within.join(sizes.select(*part, earlier.alias("earlier")), part)
@@ -173,46 +304,34 @@ def schedule_sources(
     the rest of one document more. A size that is null or below 1 counts as 1.
 
     Nothing is dropped or repeated. A source of weight 0 gets nulls and is not on target, and so
-    do null and unlisted sources unless ``weights`` has an entry for None. Texts play no part. Rows
-    with equal or null ids take neighbouring places, in no set order. An empty table gives no rows.
+    does an unlisted one, unless ``weights`` is a mapping with an entry for None. Texts play no
+    part. Rows with equal or null ids take neighbouring places, in no set order. An empty table
+    gives no rows.
     """
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    parts = _whole_parts([weights[name] for name in names])
-    period, weight = sum(parts), F.get(F.lit(parts), F.col("stream"))
-
-    source = F.col("source").cast("string")
-    named = F.lit([name for name in names if name is not None]).cast("array<string>")
-    stream = F.when(
-        source.isin([name for name in weights if name is not None]),
-        F.array_position(named, source).cast("int") - 1,
-    ).otherwise(names.index(None) if None in names else -1)
+    parts, source = _parts(docs.sparkSession, weights), F.col("source").cast("string")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
     rows = docs.select(
         F.struct(*columns_except(docs, *_ADDED)).alias("row"),
-        stream.alias("stream"),
+        _lane(source),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
         _size(size),
     )
 
-    # The broadcast holds at most MAX_PERIOD rows.
-    turns = F.broadcast(one_period(docs.sparkSession, parts))
-
-    def with_slot(ranked: DataFrame) -> DataFrame:
-        blocks = ranked.withColumn("block", _divide(F.col("rank"), block_size))
-        placed = blocks.withColumn("turn", F.col("block") % weight)
-        slot = _divide(F.col("block"), weight) * period + F.col("offset")
-        return placed.join(turns, ["stream", "turn"], "left").withColumn("slot", slot)
-
-    # The rank after a stream's last document lies in the first block that it cannot fill.
-    streams = docs.sparkSession.range(len(parts), numPartitions=1).select(F.col("id").cast("int"))
-    sizes = rows.select("stream", "size").union(streams.withColumn("size", F.lit(0)))
-    ends = with_slot(sizes.groupBy("stream").agg(F.sum("size").alias("rank")))
-    horizon = ends.agg(F.min("slot")).first()[0]
+    # The rank after a lane's last document lies in the first block that it cannot fill.
+    sizes = rows.groupBy("lane").agg(F.sum("size").alias("size"))
+    last = _divide(F.coalesce("size", F.lit(0)), block_size).alias("last")
+    lanes = materialize(parts.join(sizes, "lane", "left").select("lane", "part", last))
+    slots, period = _slots(lanes)
+    horizon = slots.where("unfilled").agg(F.min("slot")).first()[0]
 
-    block, slot = F.when(weight.isNotNull(), F.col("block")), F.col("slot")
+    weight, slot = F.col("part"), F.col("slot")
+    block = F.when(weight.isNotNull(), F.col("block"))
     position = slot * block_size + F.col("rank") % block_size
-    on_target = F.coalesce(slot < horizon, F.lit(False))
+    on_target = F.coalesce(slot < F.lit(horizon), F.lit(False))
     added = weight / period, block, *_window(block, weight, period), slot, position, on_target
-    return with_slot(_shuffled_ranks(rows)).select(
+    ranked = _shuffled_ranks(rows).withColumn("block", _divide(F.col("rank"), block_size))
+    return ranked.join(slots, ["lane", "block"], "left").select(
         "row.*", *(column.alias(name) for column, name in zip(added, _ADDED))
     )
 

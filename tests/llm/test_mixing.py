@@ -1,9 +1,11 @@
 """Pfair mixing against a slot-by-slot schedule."""
 
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +71,8 @@ def test_weights_can_count_tokens_instead_of_documents(spark):
         served[row.source] += row.tokens or 1
         assert abs(served["books"] - served["posts"]) < 100 + 60
     assert served["posts"] == 2400
-    assert mixing.tempered_weights(docs, exponent=1, size="tokens") == {"books": 553, "posts": 447}
+    weights = dict(mixing.tempered_weights(docs, exponent=1, size="tokens").collect())
+    assert weights == pytest.approx({"books": 2973 / 5373, "posts": 2400 / 5373})
 
 
 def test_rows_that_share_an_id_are_spread_over_tasks_and_move_no_other_row(spark):
@@ -102,9 +105,48 @@ def test_odd_rows_are_all_placed_or_marked(spark):
             mixing.schedule_sources(docs, unusable)
 
 
-def test_tempered_weights_pool_small_sources_and_limit_their_boost(spark):
+def test_tempered_weights_keep_small_sources_apart_and_limit_their_boost(spark):
     docs = corpus(spark, {"hot": 6400, "warm": 1600, "x": 4, "y": 3, None: 1})
-    assert mixing.tempered_weights(docs) == {"hot": 651, "warm": 326, None: 2}
+    parts = {"hot": 5328, "warm": 2664, "x": 8, "y": 6, None: 2}
+    expected = {source: part / 8008 for source, part in parts.items()}
+    assert dict(mixing.tempered_weights(docs).collect()) == pytest.approx(expected)
+
+
+def test_a_hot_source_beside_thousands_of_small_ones(spark):
+    sizes = {"hot": 6000} | {f"s{n}": 3 + n % 3 for n in range(3000)}
+    docs, norm = corpus(spark, sizes), sum(map(math.sqrt, sizes.values()))
+    found = mixing.schedule_sources(docs, mixing.tempered_weights(docs), 1).collect()
+    assert len({row.slot for row in found}) == len(found) == 18_000
+    for row in found:
+        weight = math.sqrt(sizes[row.source]) / norm
+        assert math.isclose(row.target_weight, weight)
+        assert row.release == math.floor(row.block / weight) <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / weight) > row.slot
+
+    mixed = [row for row in found if row.on_target]
+    assert sorted(row.slot for row in mixed) == list(range(len(mixed)))
+    served = Counter(row.source for row in mixed)
+    assert all(abs(served[s] - len(mixed) * math.sqrt(n) / norm) < 1 for s, n in sizes.items())
+    assert min(served[source] for source in sizes) == 3
+
+
+@pytest.mark.parametrize("sources", [3, 12, 60])
+def test_every_slot_goes_to_the_earliest_deadline_across_spans(spark, sources):
+    rng = random.Random(sources)
+    parts = {f"s{n:02}": 1 + int(rng.random() ** 4 * 9000 / sources) for n in range(sources)}
+    period = sum(parts.values())
+    sizes = {s: 1 + rng.randint(2000, 5000) * part // period for s, part in parts.items()}
+    blocks = sorted(
+        (math.ceil(Fraction((k + 1) * period, part)), source, k, k * period // part)
+        for source, part in parts.items()
+        for k in range(sizes[source] + 1)
+    )
+    served = {}
+    for _, source, block, release in blocks:
+        served[next(slot for slot in count(release) if slot not in served)] = source, block
+    expected = {slot: (source, k) for slot, (source, k) in served.items() if k < sizes[source]}
+    found = mixing.schedule_sources(corpus(spark, sizes), parts, 1).collect()
+    assert {row.slot: (row.source, row.block) for row in found} == expected
 
 
 def test_the_query_places_every_document_without_python(spark, sample_corpus):
