@@ -149,6 +149,15 @@ def test_every_slot_goes_to_the_earliest_deadline_across_spans(spark, sources):
     assert {row.slot: (row.source, row.block) for row in found} == expected
 
 
+def test_one_rare_and_one_null_source_row_among_very_many_are_mixed(spark):
+    docs = corpus(spark, {"hot": 49_998, "rare": 1, None: 1})
+    schedule = mixing.schedule_sources(docs, mixing.tempered_weights(docs), 1)
+    found = schedule.toArrow().to_pylist()
+    assert len({row["position"] for row in found} - {None}) == 50_000
+    rare = [(row["target_weight"], row["on_target"]) for row in found if row["source"] != "hot"]
+    assert rare == [(pytest.approx(2 / 50_000), True)] * 2
+
+
 def test_the_query_places_every_document_without_python(spark, sample_corpus):
     schedule = queries.mixing_schedule(spark, sample_corpus)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan_of(schedule))
