@@ -5,12 +5,15 @@ in the same order, are that template. Two checks follow, where the markup allows
 within an article may be a coincidence, so it goes only if most of the host's pages share it with
 their neighbours. And furniture that changes from page to page, such as adverts, goes as well.
 
+A copy tells nothing about the template. A run of neighbouring copies, however long, therefore
+stands as one page: all of them are differenced against the nearest page outside the run.
+
 Only line hashes are sorted and compared. The text itself is shuffled at most once, compressed.
 """
 
 import json
 import os.path
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import compress
 
 import numpy as np
@@ -19,6 +22,8 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from candlewick.llm.alignment import in_common_subsequence
 from candlewick.llm.documents import annotate
@@ -38,7 +43,14 @@ _LEAST_TEMPLATE_PAGES = 5
 _PAGE = ["host", "path", "version"]
 
 _OUTLINE = "hashes array<long>, sizes array<int>"
-_SHARED = pa.list_(pa.struct({"line": pa.int32(), "hash": pa.int64()}))
+_SHARED = "shared array<struct<line int, hash long>>"
+
+# A run is neighbours that are copies of each other. A chain also goes on where only one of two is
+# a copy, because the other holds all of it and more. These name the pages just outside them.
+_SIDES, _FAR_SIDES = ("before", "after"), ("far_before", "far_after")
+_PAIRED = f"{_SHARED}, votes boolean, chained boolean, {_OUTLINE}, " + ", ".join(
+    f"{side} struct<nearness int, hashes array<long>>" for side in _SIDES + _FAR_SIDES
+)
 
 
 def _outlines(pages: pa.Array) -> dict:
@@ -60,7 +72,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Add the pages ``before`` and ``after`` each page of a host, in the order of their paths.
 
     All pages are sorted into even slices, so a large host spans many. Each slice also sees the
-    last page of the slice before and the first of the next, so the cuts change no result.
+    last page of the slice before and the first of the next, so the cuts change no result. Each
+    page keeps the number of its ``slice``.
     """
     ordered = outlines.repartitionByRange(*_PAGE)
     sliced = materialize(ordered.select(F.spark_partition_id().alias("slice"), "*"))
@@ -71,36 +84,107 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     guests = ends.select("slice", across.alias("across")).select("slice", F.inline("across"))
 
     by_path = Window.partitionBy("slice", "host").orderBy("path", "version")
-    neighbour = F.struct("path", "hashes")
+    neighbour = F.struct("path", "hashes", "sizes")
     return (
         sliced.withColumn("guest", F.lit(False))
         .unionByName(guests.withColumn("guest", F.lit(True)))
         .withColumn("before", F.lag(neighbour).over(by_path))
         .withColumn("after", F.lead(neighbour).over(by_path))
         .where(~F.col("guest"))
-        .drop("slice", "guest")
+        .drop("guest")
     )
 
 
-def _shared_lines(page: dict) -> list[tuple[int, int]]:
-    """The numbers and hashes of the lines shared with the nearest neighbour that is not a copy.
+def _difference(page: dict, other: dict) -> list[tuple[int, int]] | None:
+    """The numbers and hashes of the lines shared with ``other``, or None for a copy of it."""
+    sizes, shared = np.array(page["sizes"]), in_common_subsequence(page["hashes"], other["hashes"])
+    if sizes[~shared].sum() < _LEAST_OWN_SHARE * sizes.sum():
+        return None
+    return list(compress(enumerate(page["hashes"]), shared))
+
+
+def _is_copy(page: dict, other: dict) -> bool:
+    """Most pages have enough lines that ``other`` lacks to need no alignment."""
+    known = set(other["hashes"])
+    own = sum(size for line, size in zip(page["hashes"], page["sizes"]) if line not in known)
+    return own < _LEAST_OWN_SHARE * sum(page["sizes"]) and _difference(page, other) is None
 
-    The nearer of the two has more of the path in common; on a tie it is the one before.
+
+def _shared_lines(page: dict) -> dict:
+    """The lines ``shared`` with the nearest page outside the run, or chain, that is not a copy.
+
+    The nearer of two has more of the path in common; on a tie it is the one before.
     """
-    neighbours = [page[side] for side in ("before", "after") if page[side]]
-    neighbours.sort(key=lambda other: -len(os.path.commonprefix([page["path"], other["path"]])))
-    sizes = np.array(page["sizes"])
-    for other in neighbours:
-        shared = in_common_subsequence(page["hashes"], other["hashes"])
-        if sizes[~shared].sum() >= _LEAST_OWN_SHARE * sizes.sum():
-            return list(compress(enumerate(page["hashes"]), shared))
-    return []
+    for sides in _SIDES, _FAR_SIDES:
+        partners = [page[side] for side in sides if page[side]["hashes"]]
+        for other in sorted(partners, key=lambda other: -other["nearness"]):
+            if (shared := _difference(page, other)) is not None:
+                return {"shared": shared}
+    return {"shared": []}
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shared = [_shared_lines(page.as_py()) for page in batch.to_struct_array()]
-        yield batch.select(_PAGE).append_column("shared", pa.array(shared, _SHARED))
+def _pair(page: dict) -> dict:
+    """Difference a page that stands alone; for a ``chained`` one, give the partners it borders on.
+
+    Where the host ends, the partner has no hashes.
+    """
+    partners = {}
+    for side, far_side in zip(_SIDES, _FAR_SIDES):
+        partner, copies = {"nearness": 0, "hashes": []}, [False]
+        if other := page[side]:
+            nearness = len(os.path.commonprefix([page["path"], other["path"]]))
+            partner = {"nearness": nearness, "hashes": other["hashes"]}
+            copies = _is_copy(page, other), _is_copy(other, page)
+        partners[side] = None if all(copies) else partner
+        partners[far_side] = None if any(copies) else partner
+    if all(partners.values()):
+        return _shared_lines(page | partners) | {"votes": True, "chained": False}
+    return page | partners | {"votes": bool(partners["before"]), "chained": True}
+
+
+def _each_page(pages: DataFrame, work: Callable, kept: list[str], fields: str) -> DataFrame:
+    """The ``kept`` columns of each page, and the ``fields`` that ``work`` gives for it."""
+    schema = StructType([*pages.select(*kept).schema, *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (page.as_py() for page in batch.to_struct_array())
+            results = [{name: page[name] for name in kept} | work(page) for page in rows]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return pages.mapInArrow(apply, schema)
+
+
+def _with_partners(chained: DataFrame) -> DataFrame:
+    """Hand the partners at the ends of each run and chain to all its pages, across slices too."""
+    filled = chained
+    for *sides, order, last_by in zip(_SIDES, _FAR_SIDES, (F.asc, F.desc), (F.max_by, F.min_by)):
+        passed = Window.orderBy(order("slice")).rowsBetween(Window.unboundedPreceding, -1)
+        in_slice = Window.partitionBy("slice").orderBy(*map(order, _PAGE))
+        ends, carried, partners = [], [], {}
+        for side in sides:
+            at_end = F.when(F.col(side).isNotNull(), F.struct(*_PAGE))
+            latest = F.last(side, ignorenulls=True)
+            ends.append(last_by(side, at_end).alias(side))
+            carried.append(latest.over(passed).alias(f"carried_{side}"))
+            partners[side] = F.coalesce(latest.over(in_slice), f"carried_{side}")
+
+        # The broadcast holds one row per slice.
+        slices = chained.groupBy("slice").agg(*ends).select("slice", *carried)
+        filled = filled.join(F.broadcast(slices), "slice").withColumns(partners)
+    return filled.select(*chained.columns)
+
+
+def _aligned(outlines: DataFrame) -> DataFrame:
+    """Each page's ``shared`` lines, and whether it ``votes``, as only the first of a run does."""
+    paired = materialize(_each_page(_with_neighbours(outlines), _pair, ["slice", *_PAGE], _PAIRED))
+    alone = paired.where("NOT chained").select(*_PAGE, "votes", "shared")
+    chained = paired.where("chained")
+    if chained.isEmpty():
+        return alone
+    copies = _each_page(_with_partners(chained), _shared_lines, [*_PAGE, "votes"], _SHARED)
+    return alone.unionByName(materialize(copies))
 
 
 def _templates(aligned: DataFrame) -> Lookup:
@@ -115,10 +199,9 @@ def _templates(aligned: DataFrame) -> Lookup:
 
 def _differences(outlines: DataFrame) -> Lookup:
     """For the pages that have any, their ``shared`` lines, and which of those are ``host_wide``."""
-    schema = f"{outlines.select(*_PAGE).schema.toDDL()}, shared array<struct<line int, hash long>>"
-    aligned = materialize(_with_neighbours(outlines).mapInArrow(_align, schema))
+    aligned = _aligned(outlines)
     host_wide = F.filter("shared", lambda line: F.array_contains("template", line["hash"]))["line"]
-    sharing = _templates(aligned).onto(aligned.where(F.size("shared") > 0))
+    sharing = _templates(aligned.where("votes")).onto(aligned.where(F.size("shared") > 0))
     found = sharing.select(F.struct(*_PAGE), "shared.line", host_wide)
     return Lookup(found.toDF("page", "shared", "host_wide"), "page")
 

@@ -94,6 +94,39 @@ def test_differencing_alone_removes_each_sections_template(spark):
         assert_same_rows(found.drop("n_shared_lines"), expected)
 
 
+def test_every_page_in_a_run_of_copies_is_differenced_against_a_sibling(spark):
+    story = " ".join(["A story that is told again and again."] * 9)
+    copied, other = unmarked_page("x", story), unmarked_page("x", "Another story.")
+    ending, sequel = " Write to us Goodbye", "And here is what happened in the years after."
+    whole = f"Welcome to the site All about x {story}{ending}"
+    article = "<article><p>Both say this.</p><p>{}</p></article>"
+    cases = [
+        ("http://paths.example/a", other, "Another story."),
+        ("http://versions.example/z", other, "Another story."),
+        ("http://near.example/a", other, "Another story."),
+        ("http://near.example/z", other, "Another story."),
+        ("http://bare.example/a", unmarked_page("x"), "Welcome to the site All about x" + ending),
+        ("http://longer.example/a", other, "Another story."),
+        ("http://longer.example/aa", unmarked_page("x", story, sequel), f"{story} {sequel}"),
+        ("http://blog.example/a", article.format("One."), "Both say this. One."),
+    ]
+    for n in range(40):
+        cases += [
+            (f"http://paths.example/b/{n}", copied, story),
+            ("http://versions.example/b", f"{copied}<!-- {n} -->", story),
+            ("http://versions.example/b", f"{copied}<script>{n}</script>", story),
+            (f"http://near.example/b/{n}", unmarked_page("x", story, n), f"{story} {n}"),
+            (f"http://bare.example/b/{n}", copied, story),
+            (f"http://longer.example/b/{n}", copied, story),
+            (f"http://only.example/{n}", copied, whole),
+            (f"http://blog.example/b/{n}", article.format("Two."), "Both say this. Two."),
+        ]
+    pages = frame(spark, [(n, url, page) for n, (url, page, _) in enumerate(cases)], PAGES)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = extract_main_text(pages.coalesce(2)).drop("n_shared_lines")
+        assert_same_rows(found, [(n, url, text) for n, (url, _, text) in enumerate(cases)])
+
+
 def test_a_page_with_very_many_copies_is_joined_with_salt(spark):
     numbers = [*range(20), *[3] * 300]
     rows = [
