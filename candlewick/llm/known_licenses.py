@@ -1,9 +1,12 @@
-"""The built-in catalogue: short licences in full, standard file headers and one-line notices.
+"""The built-in catalogue: licences in full, standard file headers and one-line notices.
 
-Licences go by their SPDX identifiers. Longer texts can be read from a folder of licence files.
+Licences go by their SPDX identifiers. The long texts lie in ``license_texts``, and further ones
+can be read from a folder of licence files.
 """
 
+import re
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 # What a licence lets a user do, from the most to the least.
 CATEGORIES = ["public-domain", "permissive", "copyleft", "restricted", "proprietary"]
 
+_APPENDIX = "(?s)(?<=END OF TERMS AND CONDITIONS).*"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -171,6 +176,10 @@ def _entries() -> Iterator[tuple[str, str, str]]:
         if license_id in TEXTS:
             for title in ("", *names, *(f"The {name}" for name in names)):
                 yield license_id, category, f"{title}\n\n{TEXTS[license_id]}"
+        if (file := resources.files(__package__) / "license_texts" / f"{license_id}.txt").is_file():
+            text = file.read_text(encoding="utf-8")
+            for form in dict.fromkeys([text, re.sub(_APPENDIX, "", text)]):
+                yield license_id, category, form
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -187,7 +196,7 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     categories = F.create_map(*(F.lit(part) for entry in _licenses() for part in entry[:2]))
     category = F.try_element_at(categories, F.regexp_replace(name, "-(only|or-later)$", ""))
-    terms = F.regexp_replace("value", "(?s)(?<=END OF TERMS AND CONDITIONS).*", "")
+    terms = F.regexp_replace("value", _APPENDIX, "")
     forms = F.explode(F.array_distinct(F.array("value", terms)))
     texts = spark.read.text(folder, wholetext=True).select(name, category, forms)
     return texts.toDF("license_id", "category", "text")
