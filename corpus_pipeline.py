@@ -48,8 +48,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by the root of their size, for as long as all of them last.
 
-    The result is in training order, with each document's slot and position. Null sources and very
-    small ones are mixed as one.
+    The result is in training order, with each document's slot and position. Every source has a
+    weight of its own, however small it is, and null counts as one source.
     """
     return mixing.mix_sources(docs, mixing.tempered_weights(docs), _DOCUMENTS_PER_BLOCK)
 
