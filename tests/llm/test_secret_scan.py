@@ -29,10 +29,10 @@ ASSIGN = rf"""(?ai){KEYWORD}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 TOKEN = "ghp_" + "Zx81QmPa7LrT0vKe5NcW3hJd9YbU2sGf6Ai4"
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     rules = [(ASSIGN, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     spans = [
-        (found.start(group), rank, found.end(group))
+        (found.start(0 if whole_matches else group), rank, found.end(group))
         for rank, (pattern, group, shortest) in enumerate(rules)
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -125,8 +125,22 @@ def test_the_sample_corpus(spark, sample_corpus):
     found = queries.secret_findings(spark, sample_corpus).collect()
     assert ids(found) == sorted(texts)
     for row in found:
-        spans = base_spans(texts[row.doc_id])
+        spans = base_spans(texts[row.doc_id], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
+
+
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    expected = {
+        '😀 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "0123456789abcdefapi_key:AKIA0123456789ABCD": "hex:0:17,assign:16:42,access:24:42",
+        "token=abc": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, listed in zip(found, expected.values(), strict=True):
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(row.spans.split(","))
