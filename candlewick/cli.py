@@ -32,6 +32,7 @@ _OPTIONS = {
         "help": "report the lowest cumulative returns of tickers with this text (%(default)s)",
     },
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "compress": {"action": "store_true", "help": "gzip the files of the return-history CSV"},
     "stop-after": {"choices": JOBS, "default": JOBS[-1], "help": "the last job to run"},
     "bars": {"required": True, "help": "a batch of landed price bars, as Parquet"},
     "corrections": {"required": True, "help": "a batch of landed corrections, as Parquet"},
@@ -45,9 +46,8 @@ _OPTIONS = {
 
 def _returns(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the return reports, the market-day exports and the return history."""
-    run_returns_job(
-        spark, args.prices, args.output, args.watchlist, args.ticker_text, args.multiline
-    )
+    options = args.watchlist, args.ticker_text, args.multiline, args.compress
+    run_returns_job(spark, args.prices, args.output, *options)
 
 
 def _volume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,9 +64,8 @@ def _regression(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the three jobs in turn, or resume a run that stopped."""
-    run = MarketRun(
-        args.prices, args.output, args.companies, args.watchlist, args.ticker_text, args.multiline
-    )
+    options = args.watchlist, args.ticker_text, args.multiline, args.compress
+    run = MarketRun(args.prices, args.output, args.companies, *options)
     run.run(spark, args.stop_after)
     if args.stop_after == JOBS[-1]:
         run.row_counts(spark).show(truncate=False)
@@ -101,10 +100,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "returns": (_returns, "prices output watchlist ticker-text multiline"),
+    "returns": (_returns, "prices output watchlist ticker-text multiline compress"),
     "volume": (_volume, "history companies output multiline"),
     "regression": (_regression, "history prices output multiline"),
-    "all": (_all, "prices companies output watchlist ticker-text multiline stop-after"),
+    "all": (_all, "prices companies output watchlist ticker-text multiline compress stop-after"),
     "validate": (_validate, "bars output"),
     "upsert": (_upsert, "bars table days"),
     "correct": (_correct, "corrections table days"),
