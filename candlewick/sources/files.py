@@ -16,7 +16,8 @@ CSV_OPTIONS = {
 }
 
 # Snappy, Spark's default, leaves columns of prices and feature vectors at nearly their full size.
-PARQUET_OPTIONS = {"compression": "zstd"}
+# The second format version stores ids and running volume figures as their small differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 # Higher levels are much slower on digits and save little more.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
