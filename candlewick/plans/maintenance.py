@@ -2,23 +2,50 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators import versions
 from candlewick.operators.lookup import Lookup
 from candlewick.operators.returns import return_history, with_daily_return
-from candlewick.schema import HISTORY_INPUTS
+from candlewick.schema import BAR_KEY, HISTORY_INPUTS
 from candlewick.sources import files
 from candlewick.sources.scratch import materialize, scratch_scope
-from candlewick.sources.stored_table import StoredTable
+from candlewick.sources.stored_table import MAX_FOLDERS, StoredTable
 
 log = logging.getLogger(__name__)
 
 
+def _set_aside(
+    table: StoredTable, stored: DataFrame, new: DataFrame, key: Column, skewed: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key occurs in ``new``, and all others, ready to be written back.
+
+    A few late rows can touch every partition, so the others go from file to file. They are gathered
+    only if the keys are too many to broadcast, or to compact partitions that have many files.
+    """
+    parts = stored.inputFiles()
+    if not parts:
+        return stored, stored
+    keys = table.in_stored_partitions(new).select(key.alias("_key"), F.lit(True).alias("_changed"))
+    changed = Lookup(materialize(keys.distinct()), "_key")
+    marked = changed.onto(stored.withColumn("_key", key), skewed).drop("_key")
+    others = marked.where(F.col("_changed").isNull()).drop("_changed")
+    folders = {part.rpartition("/")[0] for part in parts}
+    in_place = changed.fits_broadcast and len(parts) < MAX_FOLDERS * len(folders)
+    return marked.where("_changed").drop("_changed"), others if in_place else table.gathered(others)
+
+
+@scratch_scope()
 def merge_versions(table: StoredTable, changes: DataFrame) -> None:
     """Merge bar versions into a table that keeps the latest one per ticker and date."""
-    table.merge(changes, lambda stored, new: versions.latest_versions(stored.unionByName(new)))
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        # A bar that only shares its hash with a changed one has no rival, and so stays as it is.
+        rivals, others = _set_aside(table, stored, new, F.xxhash64(*BAR_KEY), skewed=False)
+        return table.gathered(versions.latest_versions(rivals.unionByName(new))).unionByName(others)
+
+    table.merge(changes, combine, gather=False)
 
 
 def upsert_bars(table: StoredTable, raw_bars: DataFrame) -> None:
