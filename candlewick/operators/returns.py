@@ -55,10 +55,13 @@ def cumulative_returns(returns: DataFrame) -> DataFrame:
     return with_running_totals(returns, "ticker", OLDEST_TO_NEWEST)
 
 
-def return_history(returns: DataFrame) -> DataFrame:
-    """Each bar with its ranked statistics and cumulative return: the input of the other jobs."""
+def return_history(returns: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Each bar with its ranked statistics and cumulative return: the input of the other jobs.
+
+    ``bucket``, a function of the ticker, arranges the rows for a table that is divided by it.
+    """
     bars = returns.select(*HISTORY_INPUTS, "daily_return")
-    history = with_running_totals(bars, "ticker", BEST_TO_WORST, OLDEST_TO_NEWEST)
+    history = with_running_totals(bars, "ticker", BEST_TO_WORST, OLDEST_TO_NEWEST, bucket=bucket)
     return history.select(*HISTORY_COLUMNS)
 
 

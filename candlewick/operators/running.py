@@ -48,12 +48,17 @@ class Running:
     largest_first: str | None = None
 
 
-def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, key: str | None, *walks: Running, bucket: Column | None = None
+) -> DataFrame:
     """Add each walk's figures, within each value of ``key``, or over all rows if it is None.
 
     Walks passed together share one shuffle of the ordinary groups. ``rows`` is scanned more than
     once and its hot rows are stored with their slice numbers, so it should be a projection of a
     table with no more columns than are needed.
+
+    ``bucket`` is a function of the key. That shuffle then leaves a bucket's ordinary groups in one
+    task, so that writing them by bucket needs no second one.
     """
     if key is None:
         whole = rows.withColumn("_whole", F.lit(0))
@@ -61,8 +66,13 @@ def with_running_totals(rows: DataFrame, key: str | None, *walks: Running) -> Da
 
     hot = find_hot_keys(rows, key)
     ordinary = rows.where(~hot.matches()) if hot else rows
+    keys = [key]
+    if bucket is not None:
+        ordinary = ordinary.withColumn("_bucket", bucket).repartition("_bucket")
+        keys = ["_bucket", key]
     for walk in walks:
-        ordinary = _finish(_within(ordinary, [key], walk), walk, _totals("own"))
+        ordinary = _finish(_within(ordinary, keys, walk), walk, _totals("own"))
+    ordinary = ordinary.drop("_bucket")
     if not hot:
         return ordinary
 

@@ -77,15 +77,18 @@ def refresh_history(table: StoredTable, new_prices: DataFrame) -> None:
     those tickers are recomputed from the history's own rows, and the rest are carried over.
     """
 
+    def history_of(bars: DataFrame) -> DataFrame:
+        bucket = table.shuffle_key(bars.select("ticker"))
+        history = return_history(with_daily_return(bars), bucket)
+        return table.gathered(history) if bucket is None else history
+
     def recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
-        changed = new.select("ticker", F.lit(True).alias("_changed")).distinct()
-        marked = Lookup(changed, "ticker").onto(stored)
-        earlier = marked.where("_changed").join(new.select("bar_id"), "bar_id", "left_anti")
+        changed, unchanged = _set_aside(table, stored, new, F.col("ticker"))
+        earlier = changed.join(new.select("bar_id"), "bar_id", "left_anti")
         bars = materialize(earlier.select(*HISTORY_INPUTS).unionByName(new))
-        unchanged = marked.where(F.col("_changed").isNull()).drop("_changed")
-        return unchanged.unionByName(return_history(with_daily_return(bars)))
+        return unchanged.unionByName(history_of(bars))
 
     if table.exists():
-        table.merge(materialize(new_prices.select(*HISTORY_INPUTS)), recompute)
+        table.merge(materialize(new_prices.select(*HISTORY_INPUTS)), recompute, gather=False)
     else:
-        table.replace(return_history(with_daily_return(new_prices)))
+        table.replace(history_of(new_prices), gather=False)
