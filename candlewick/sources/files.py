@@ -28,8 +28,8 @@ _FILES_LOOKED_AT = 32
 # Fails on a record with too few or too many fields, which shows only if all are parsed.
 _WHOLE_RECORDS = {"mode": "FAILFAST", "columnPruning": False}
 
-# Keeps each CSV file small enough for one task to read.
-_CSV_ROWS_PER_FILE = 1_000_000
+# Keeps each file small enough for one task to read.
+_ROWS_PER_FILE = 1_000_000
 
 # The names of the data files, markers, checksums and staging folders that Spark writes.
 _EXPORT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,__magic*}"
@@ -56,7 +56,7 @@ def _overwriting(rows: DataFrame, path: str, single_file: bool) -> DataFrameWrit
 
 
 def _save_csv(writer: DataFrameWriter, path: str, single_file: bool, compress: bool) -> None:
-    rows_per_file = 0 if single_file else _CSV_ROWS_PER_FILE
+    rows_per_file = 0 if single_file else _ROWS_PER_FILE
     writer = writer.options(**_GZIP) if compress else writer
     writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
@@ -84,8 +84,8 @@ def append_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:
-    """Add Parquet files to a folder."""
-    rows.write.mode("append").parquet(path)
+    """Add Parquet files to a folder, of a size that lets many tasks share a large batch."""
+    rows.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -58,23 +58,30 @@ def maintain_market_days(
     return progress.for_each_batch(days, table.replace, "complete", cache=False)
 
 
-def maintain_ticker_totals(
-    raw_bars: DataFrame, table: StoredTable, progress: Progress
-) -> StreamingQuery:
-    """Keep each ticker's return statistics and latest close, storing only those that changed."""
+def ticker_totals(raw_bars: DataFrame) -> DataFrame:
+    """Each ticker's return statistics and latest close, over a table or a stream."""
     has_close = F.col("date").isNotNull() & F.col("close").isNotNull()
-    last_bar = F.max(F.when(has_close, F.struct("date", "bar_id", "close")))
-    totals = (
+    # Date and id make one exact number. To compare them as a struct, Spark would sort every bar.
+    recency = F.expr(f"unix_date(date) * {2**65}BD + coalesce(bar_id, {-(2**64)}BD)")
+    return (
         _returns(raw_bars)
+        .withColumn("recency", F.when(has_close, recency))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bar_count"),
             *stats("daily_return", "average", "max", "min"),
             F.sum("daily_return").alias("cumulative_return"),
-            last_bar["date"].alias("last_date"),
-            last_bar["close"].alias("last_close"),
+            F.max(F.when(has_close, F.col("date"))).alias("last_date"),
+            F.max_by("close", "recency").alias("last_close"),
         )
     )
+
+
+def maintain_ticker_totals(
+    raw_bars: DataFrame, table: StoredTable, progress: Progress
+) -> StreamingQuery:
+    """Keep each ticker's return statistics and latest close, storing only those that changed."""
+    totals = ticker_totals(raw_bars)
     return progress.for_each_batch(totals, lambda batch: table.upsert(batch, ["ticker"]), "update")
 
 
