@@ -41,6 +41,9 @@ _SPAN = 256
 # Blocks are listed in batches of this many, and fewer are not worth a task.
 _BLOCKS_PER_BATCH = 5000
 
+# A section is a stretch of one lane's shuffled order that is fit for one task.
+_SECTION = "lane", "range", "piece"
+
 _ADDED = "target_weight", "block", "release", "deadline", "slot", "position", "on_target"
 
 
@@ -131,16 +134,21 @@ def _streams(lanes: DataFrame, take_turns: bool) -> DataFrame:
     return materialize(sizes.onto(with_running_totals(lanes, "stream", by_name)))
 
 
-def _blocks(streams: DataFrame, period: int, tasks: int) -> DataFrame:
-    """Each lane's blocks up to its ``last``, with the window of their turn in the stream."""
+def _each_block(runs: DataFrame, start: Column, tasks: int) -> DataFrame:
+    """Repeat each row of a ``lane`` for every ``block`` from ``start`` up to its ``last``."""
     first, last = F.col("first"), F.col("last")
-    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCKS_PER_BATCH)))
-    batches = streams.withColumn("first", firsts).repartition(tasks, "lane", "first")
+    firsts = F.explode(F.sequence(start, last, F.lit(_BLOCKS_PER_BATCH)))
+    batches = runs.withColumn("first", firsts).repartition(tasks, "lane", "first")
     block = F.explode(F.sequence(first, F.least(first + _BLOCKS_PER_BATCH - 1, last)))
+    return batches.withColumn("block", block)
+
+
+def _blocks(streams: DataFrame, period: int, tasks: int) -> DataFrame:
+    """Each lane's blocks up to its ``last``, with the window of their turn in the stream."""
     turn = F.col("block") * F.col("members") + F.col("member")
     release, deadline = _window(turn, F.col("part") * F.col("members"), period)
-    item = F.struct("lane", "block", "part", (F.col("block") == last).alias("unfilled"))
-    blocks = batches.withColumn("block", block).select(item, "stream", release, deadline)
+    item = F.struct("lane", "block", "part", (F.col("block") == F.col("last")).alias("unfilled"))
+    blocks = _each_block(streams, F.lit(0), tasks).select(item, "stream", release, deadline)
     return blocks.toDF("item", "stream", "release", "deadline")
 
 
@@ -270,22 +278,50 @@ def _with_ranges(rows: DataFrame) -> DataFrame:
     return rows.withColumn("range", start)
 
 
-def _shuffled_ranks(rows: DataFrame) -> DataFrame:
-    """Add each row's ``rank``: the size of the rows of its ``lane`` that are drawn before it.
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    Each part of a lane is summed up by itself and then moved up by the parts before it.
-    """
-    rows, part = _with_ranges(rows), ["lane", "range", "piece"]
 
-    def size_before(window: WindowSpec) -> Column:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(so_far) - F.col("size")
+def _size_before(window: WindowSpec) -> Column:
+    return F.sum("size").over(_so_far(window)) - F.col("size")
+
 
-    earlier = size_before(Window.partitionBy("lane").orderBy("range", "piece"))
-    sizes = rows.groupBy(*part).agg(F.sum("size").alias("size"))
-    within = rows.withColumn("within", size_before(Window.partitionBy(*part).orderBy("draw")))
-    joined = within.join(sizes.select(*part, earlier.alias("earlier")), part)
-    return joined.withColumn("rank", F.col("earlier") + F.col("within"))
+def _marks(rows: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
+    """A ``mark`` for every block that overlaps a section, and where ``within`` that it begins."""
+    earlier, in_lane = F.col("earlier"), Window.partitionBy("lane").orderBy("range", "piece")
+    sections = (
+        rows.groupBy(*_SECTION)
+        .agg(F.sum("size").alias("size"))
+        .withColumn("earlier", _size_before(in_lane))
+        .withColumn("last", _divide(earlier + F.col("size") - 1, block_size))
+    )
+    tasks = settings.shuffle_partitions(rows.sparkSession)
+    blocks = _each_block(sections, _divide(earlier, block_size), tasks)
+
+    # Spark takes the blocks to be as few as the sections, so an inner join would broadcast them.
+    return blocks.join(slots, ["lane", "block"], "left").select(
+        *_SECTION,
+        (F.col("block") * block_size - earlier).alias("within"),
+        F.struct("earlier", "block", "part", "slot").alias("mark"),
+    )
+
+
+def _placed(rows: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
+    """Each ``row`` with its ``block``, ``part``, ``slot`` and ``rank``.
+
+    The rank is the size of the rows of its ``lane`` that are drawn before it. Each section is
+    summed up by itself and then moved up by the sections before it. Marks are sorted in among the
+    rows, and a row reads the last one before it: a join by block would shuffle the texts again.
+    """
+    rows, in_section = _with_ranges(rows), Window.partitionBy(*_SECTION)
+    marks_first = in_section.orderBy("within", F.asc_nulls_first("size"))
+    return (
+        rows.unionByName(_marks(rows, slots, block_size), allowMissingColumns=True)
+        .withColumn("within", F.coalesce("within", _size_before(in_section.orderBy("draw"))))
+        .withColumn("mark", F.last("mark", ignorenulls=True).over(_so_far(marks_first)))
+        .where(F.col("size").isNotNull())
+        .select("row", "mark.*", (F.col("mark.earlier") + F.col("within")).alias("rank"))
+    )
 
 
 def schedule_sources(
@@ -330,8 +366,7 @@ def schedule_sources(
     position = slot * block_size + F.col("rank") % block_size
     on_target = F.coalesce(slot < F.lit(horizon), F.lit(False))
     added = weight / period, block, *_window(block, weight, period), slot, position, on_target
-    ranked = _shuffled_ranks(rows).withColumn("block", _divide(F.col("rank"), block_size))
-    return ranked.join(slots, ["lane", "block"], "left").select(
+    return _placed(rows, slots, block_size).select(
         "row.*", *(column.alias(name) for column, name in zip(added, _ADDED))
     )
 

@@ -32,6 +32,13 @@ def earliest_deadline_first(weights, slots):
         yield chosen
 
 
+def exchanges_holding(rows, column):
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return sum("Exchange" in n.nodeName() and column in n.schema().catalogString() for n in nodes)
+
+
 @pytest.mark.parametrize("parts", [[1], [5, 3, 2], [12, 1, 1, 1, 1, 1, 1, 1]])
 def test_every_prefix_is_within_one_block_of_the_weights(spark, parts):
     weights = {f"s{n}": part / 10 for n, part in enumerate(parts)}
@@ -158,6 +165,22 @@ def test_one_rare_and_one_null_source_row_among_very_many_are_mixed(spark):
     assert rare == [(pytest.approx(2 / 50_000), True)] * 2
 
 
+def test_texts_move_once_to_be_placed_and_once_to_be_sorted(spark, tmp_path):
+    rows = [(n, "ab"[n % 3 == 0], f"text {n}") for n in range(300)]
+    frame(spark, rows, f"{DOCS}, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    no_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with overridden(spark, no_broadcasts):
+        mixed = mixing.mix_sources(docs, {"a": 2, "b": 1}, 1)
+        assert exchanges_holding(mixed, "text") == 2
+        found = mixed.collect()
+    assert [row.position for row in found] == list(range(300))
+    assert sorted(row[:3] for row in found) == rows
+
+
 def test_the_query_places_every_document_without_python(spark, sample_corpus):
     schedule = queries.mixing_schedule(spark, sample_corpus)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan_of(schedule))
