@@ -1,5 +1,6 @@
 """Returns, volumes and their reports on seven made-up bars, worked out by hand."""
 
+import math
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from candlewick.operators.lookup import describe_tickers
 from candlewick.queries import inputs
 from candlewick.queries.returns import yearly_pivot_all_tickers
 from candlewick.sources.companies import SAMPLE_DESCRIPTIONS, read_companies
-from tests.support import assert_same_rows, column, returns_of
+from tests.support import assert_same_rows, column, plan_of, returns_of
 
 
 @pytest.fixture(scope="module")
@@ -169,3 +170,25 @@ def test_a_wide_market_is_pivoted_whole(spark):
     many = spark.range(2100).selectExpr(*keys, *figures)
     [year] = pivot.yearly_ticker_pivot(many).collect()
     assert (len(year), year.year, year.T2099_sum_volume) == (6 * 2100 + 1, 2021, 2099)
+
+
+@pytest.mark.parametrize("tickers", [None, ["GOOG", "AAPL"]])
+def test_the_wide_rows_come_from_a_scan_with_no_expression_per_column(bars, tickers):
+    wide = pivot.yearly_ticker_pivot(bars, tickers)
+    assert plan_of(wide).startswith("FileScan")
+    found = [(row.year, row.AAPL_sum_volume, row.GOOG_average_open) for row in wide.collect()]
+    assert found == [(2015, 5003, 450), (2016, 2000, None)]
+
+
+def test_the_pivot_keeps_extreme_figures_and_an_empty_null_year(spark):
+    rows = [
+        ("A", date(2021, 1, 4), -math.inf, 0.1 + 0.2, math.nan, 2**63 - 1),
+        ("B", None, 1.0, 1.0, 0.0, 1),
+    ]
+    figures = "open double, close double, daily_return double, volume long"
+    odd = spark.createDataFrame(rows, f"ticker string, date date, {figures}")
+    undated, year = pivot.yearly_ticker_pivot(odd, ["A"]).collect()
+    assert undated == (None,) * 7
+    assert (*year[:3], year.A_sum_volume) == (2021, -math.inf, 0.1 + 0.2, 2**63 - 1)
+    assert math.isnan(year.A_sum_daily_return)
+    assert pivot.yearly_ticker_pivot(odd, []).collect() == [(None,), (2021,)]
